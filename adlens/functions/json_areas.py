@@ -29,8 +29,8 @@ def _is_array_text(c: Column) -> Column:
 def areas_from_response(response: Column, missing_name: str = "null") -> Column:
     """Comma-joined area names of one answer; never NULL."""
     top = F.from_json(response, _TOP)
-    status_code = F.trim(top["status"]).try_cast("int")
-    status_ok = top["status"].isNotNull() & F.coalesce(status_code != 0, F.lit(True))
+    status_zero = top["status"].rlike(r"\A\s*[+-]?0+\s*\z")
+    status_ok = top["status"].isNotNull() & ~F.coalesce(status_zero, F.lit(False))
 
     regeocode = top["regeocode"]
     component = F.from_json(regeocode, _REGEOCODE)["addressComponent"]

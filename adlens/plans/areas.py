@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import geo
+from adlens.plans import sql_text
 from adlens.plans.common import output_folder, tables
 from adlens.schema import AREA_CACHE_DDL
 from adlens.sources.readers import read_ad_log
@@ -73,3 +74,45 @@ def refresh_area_cache(spark: SparkSession, folder: str) -> DataFrame:
     store = area_cache_store(output_folder(spark, "area_cache"))
     return run_refresh_areas(spark, _log(spark, folder), _cache(spark, folder),
                              _responses(spark, folder), store)
+
+
+# ---- expected results as SQL over the same tables --------------------------------
+
+EVENT_CELLS_SQL = f"""
+WITH {sql_text.event_cells_cte()}
+SELECT sessionid, lon_v AS lon, lat_v AS lat, geohash FROM cells
+"""
+EXTRACT_AREAS_SQL = sql_text.extracted_areas()
+UNRESOLVED_CELLS_SQL = f"""
+WITH {sql_text.event_cells_cte()}, pending AS (
+  SELECT * FROM cells c
+  WHERE NOT EXISTS (SELECT 1 FROM area_cache a WHERE a.geohash = c.geohash AND a.areas <> '')
+), lowest AS (SELECT geohash, min(lon_v) AS lon FROM pending GROUP BY geohash)
+SELECT p.geohash, l.lon, min(p.lat_v) AS lat
+FROM pending p JOIN lowest l ON p.geohash = l.geohash AND p.lon_v = l.lon
+GROUP BY p.geohash, l.lon
+"""
+RESOLVE_CELLS_SQL = f"""
+WITH {sql_text.event_cells_cte()}, pending AS (
+  SELECT DISTINCT geohash FROM cells c
+  WHERE NOT EXISTS (SELECT 1 FROM area_cache a WHERE a.geohash = c.geohash AND a.areas <> '')
+)
+SELECT r.geohash, r.response FROM pending p JOIN geo_responses r ON p.geohash = r.geohash
+"""
+EVENT_AREAS_SQL = f"""
+WITH {sql_text.event_cells_cte()}
+SELECT c.sessionid, c.geohash, a.areas FROM cells c LEFT JOIN area_cache a ON c.geohash = a.geohash
+"""
+AREA_CACHE_COVERAGE_SQL = f"""
+WITH {sql_text.event_cells_cte()}, classed AS (
+  SELECT c.geohash, CASE WHEN a.areas IS NULL THEN 'miss' WHEN a.areas = '' THEN 'empty'
+                         ELSE 'hit' END AS status
+  FROM cells c LEFT JOIN area_cache a ON c.geohash = a.geohash
+)
+SELECT status, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT geohash) AS BIGINT) AS cells
+FROM classed GROUP BY status
+"""
+REFRESH_AREA_CACHE_SQL = f"""
+WITH {sql_text.event_cells_cte()}, {sql_text.refreshed_cache_cte()}
+SELECT geohash, areas FROM refreshed
+"""

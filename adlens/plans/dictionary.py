@@ -59,3 +59,29 @@ def app_lookup_function(spark: SparkSession, folder: str) -> DataFrame:
 def load_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """The stop-word list as a set of exact words."""
     return spark.read.parquet(tables(folder).path(STOP_WORDS)).select("word").distinct()
+
+
+# ---- expected results as SQL over the same tables --------------------------------
+
+_PARSED = """parsed AS (
+  SELECT string_split(regexp_replace(value, '\\t+$', ''), chr(9)) AS f, line_no
+  FROM app_dict_lines
+), entries AS (
+  SELECT f[5] AS appid, f[2] AS appname, line_no AS seq FROM parsed WHERE len(f) >= 5
+), dict AS (
+  SELECT appid, arg_max(appname, seq) AS appname FROM entries GROUP BY appid
+)"""
+
+PARSE_APP_DICTIONARY_SQL = f"WITH {_PARSED} SELECT appid, appname, seq FROM entries"
+DEDUPE_APP_DICTIONARY_SQL = f"WITH {_PARSED} SELECT appid, appname FROM dict"
+PUBLISH_APP_DICTIONARY_SQL = f"""
+WITH {_PARSED}
+SELECT appid, appname FROM dict
+UNION ALL
+SELECT appid, appname FROM app_names n WHERE NOT EXISTS (SELECT 1 FROM dict d WHERE d.appid = n.appid)
+"""
+APP_LOOKUP_FUNCTION_SQL = f"""
+WITH {_PARSED}, ids AS (SELECT DISTINCT appid FROM ad_log)
+SELECT i.appid, coalesce(d.appname, '暂无') AS name FROM ids i LEFT JOIN dict d ON i.appid = d.appid
+"""
+LOAD_STOP_WORDS_SQL = "SELECT DISTINCT word FROM stop_words"

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from adlens.operators import audits, ingest, reports
+from adlens.plans import sql_text
 from adlens.plans.common import output_folder, tables
+from adlens.schema import AD_LOG_FIELD_COUNT, AD_LOG_SCHEMA, NUMERIC_COLUMNS, STRING_COLUMNS
 from adlens.sources.readers import read_ad_log, read_numbered_lines
 from adlens.sources.tables import AD_LOG, AD_LOG_LINES
 from adlens.sources.writers import write_ad_log
@@ -49,3 +52,54 @@ def location_report_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def blank_field_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.blank_field_audit(read_ad_log(spark, tables(folder).path(AD_LOG)))
+
+
+# ---- expected results as SQL over the same tables --------------------------------
+
+_ACCEPTED = f"""accepted AS (
+  SELECT line_no, value, string_split(value, ',') AS pieces FROM ad_log_lines
+  WHERE {sql_text.line_field_count()} >= {AD_LOG_FIELD_COUNT}
+)"""
+
+VALIDATE_LOG_LINES_SQL = f"""
+SELECT line_no, CAST({sql_text.line_field_count()} AS INTEGER) AS n_fields,
+  {sql_text.line_field_count()} >= {AD_LOG_FIELD_COUNT} AS accepted
+FROM ad_log_lines
+"""
+INGEST_AD_LOGS_SQL = f"""
+WITH {_ACCEPTED}
+SELECT {sql_text.typed_log_columns()}
+FROM accepted
+"""
+LOCATION_REPORT_FROM_LINES_SQL = f"""
+WITH {_ACCEPTED}, ad_log AS (
+  SELECT {sql_text.typed_log_columns()} FROM accepted
+)
+SELECT provincename, cityname,
+  {sql_text.measure_sums()}
+FROM ad_log GROUP BY provincename, cityname
+"""
+
+
+def _numeric_audit_sql() -> str:
+    parts = []
+    for i, f in enumerate(AD_LOG_SCHEMA.fields):
+        if f.name not in NUMERIC_COLUMNS:
+            continue
+        text = sql_text.line_field(i)
+        valid = sql_text.int_valid(text) if isinstance(f.dataType, T.IntegerType) \
+            else sql_text.double_valid(text)
+        parts.append(
+            f"SELECT {sql_text.q(f.name)} AS column_name, "
+            f"CAST(count(*) FILTER (WHERE {text} = '') AS BIGINT) AS empty, "
+            f"CAST(count(*) FILTER (WHERE {text} <> '' AND NOT {valid}) AS BIGINT) AS invalid "
+            f"FROM accepted")
+    return f"WITH {_ACCEPTED}\n" + "\nUNION ALL\n".join(parts)
+
+
+NUMERIC_FIELD_AUDIT_SQL = _numeric_audit_sql()
+BLANK_FIELD_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT {sql_text.q(c)} AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) "
+    f"AS nulls, CAST(count(*) FILTER (WHERE {sql_text.blank(c)}) AS BIGINT) AS blanks FROM ad_log"
+    for c in STRING_COLUMNS
+)

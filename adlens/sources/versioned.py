@@ -25,18 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlens.sources.files import filesystem as _filesystem
+
 MARKER = "_COMMITTED"
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
 _SAFE_VALUE = re.compile(r"^[0-9A-Za-z_.-]+$")
 
 
-def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    if "://" not in uri:
-        local = uri[len("file:"):] if uri.startswith("file:") else uri
-        return pafs.LocalFileSystem(), local
-    return pafs.FileSystem.from_uri(uri)
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """A table under ``root``, optionally partitioned by one string column."""
