@@ -30,7 +30,20 @@ lomarkrate double, adxrate double, title string, keywords string, tagid string,
 callbackdate string, channelid string, mediatype int
 """
 
-AD_LOG_SCHEMA: T.StructType = T.StructType.fromDDL(AD_LOG_DDL)
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+          "double": T.DoubleType(), "boolean": T.BooleanType()}
+
+
+def struct_of(ddl: str) -> T.StructType:
+    """A schema from ``name type, ...`` text with simple types, built without a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name.lower()], True))
+    return T.StructType(fields)
+
+
+AD_LOG_SCHEMA: T.StructType = struct_of(AD_LOG_DDL)
 AD_LOG_FIELD_COUNT = len(AD_LOG_SCHEMA.fields)
 
 STRING_COLUMNS = [f.name for f in AD_LOG_SCHEMA.fields if isinstance(f.dataType, T.StringType)]

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlens.schema import struct_of
 from adlens.sources.files import filesystem as _filesystem
 
 MARKER = "_COMMITTED"
@@ -100,7 +101,7 @@ class VersionedTable:
 
     def read(self, spark: SparkSession, partitions: list[str] | None = None) -> DataFrame:
         """The current table; ``partitions`` limits a partitioned table to some values."""
-        schema = T.StructType.fromDDL(self.schema)
+        schema = struct_of(self.schema)
         current = self.current_versions()
         if partitions is not None:
             current = {k: v for k, v in current.items() if k in set(partitions)}
@@ -120,7 +121,7 @@ class VersionedTable:
         here come from it, all other partition values from ``base``."""
         if self.partition is None:
             raise ValueError("an overlay needs a partitioned table")
-        columns = [f.name for f in T.StructType.fromDDL(self.schema).fields]
+        columns = [f.name for f in struct_of(self.schema).fields]
         overlaid = sorted(k for k in self.current_versions() if k is not None)
         rest = base.where(~F.col(self.partition).isin(overlaid)) if overlaid else base
         return self.read(spark).unionByName(rest.select(*columns))
@@ -130,7 +131,7 @@ class VersionedTable:
         """One partition: its current version here, else its rows in ``base`` (if any)."""
         if value in self.current_versions() or base is None:
             return self.read(spark, [value])
-        columns = [f.name for f in T.StructType.fromDDL(self.schema).fields]
+        columns = [f.name for f in struct_of(self.schema).fields]
         return base.where(F.col(self.partition) == value).select(*columns)
 
     # -- writing ---------------------------------------------------------------------
@@ -144,7 +145,7 @@ class VersionedTable:
         """
         version = self._next_version()
         fs, base = self._fs()
-        columns = [f.name for f in T.StructType.fromDDL(self.schema).fields]
+        columns = [f.name for f in struct_of(self.schema).fields]
         if self.partition is None:
             path = self._version_path(version)
             df.select(*columns).write.mode("errorifexists").parquet(path)
