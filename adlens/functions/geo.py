@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adlens.functions.text import ident
 from adlens.schema import GEOHASH_PRECISION, LAT_RANGE, LON_RANGE
 
 # Base-32 alphabet of geohash text.
@@ -33,28 +34,42 @@ def geohash_bits(precision: int = GEOHASH_PRECISION) -> tuple[int, int]:
     return (total + 1) // 2, total // 2
 
 
-def geohash_from_indexes(x: Column, y: Column, precision: int = GEOHASH_PRECISION) -> Column:
+def geohash_from_indexes_sql(x: str, y: str, precision: int = GEOHASH_PRECISION) -> str:
     """Geohash text from longitude and latitude slice indexes (see :func:`cell_index`).
 
-    Bit j of the interleaved code, counted from the top, is longitude bit for even j and
-    latitude bit for odd j; every character spells five consecutive bits.
+    Bit j of the interleaved code, counted from the top, is a longitude bit for even j
+    and a latitude bit for odd j; every character spells five consecutive bits.
     """
     lon_bits, lat_bits = geohash_bits(precision)
     chars = []
     for k in range(precision):
-        value = None
+        bits = []
         for i in range(5):
             j = 5 * k + i
-            src, width, pos = (x, lon_bits, j // 2) if j % 2 == 0 else (y, lat_bits, j // 2)
-            bit = F.shiftleft(F.shiftright(src, width - 1 - pos).bitwiseAND(F.lit(1)), 4 - i)
-            value = bit if value is None else value.bitwiseOR(bit)
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (value + 1).cast("int"), 1))
-    return F.concat(*chars)
+            src, width = (x, lon_bits) if j % 2 == 0 else (y, lat_bits)
+            bits.append(f"shiftleft(shiftright({src}, {width - 1 - j // 2}) & 1, {4 - i})")
+        chars.append(f"substring('{GEOHASH_ALPHABET}', CAST(({' | '.join(bits)}) + 1 AS INT), 1)")
+    return "concat(" + ", ".join(chars) + ")"
+
+
+def geohash_from_indexes(x: str, y: str, precision: int = GEOHASH_PRECISION) -> Column:
+    """Geohash text from two columns of slice indexes."""
+    return F.expr(geohash_from_indexes_sql(ident(x), ident(y), precision))
 
 
 def geohash(lon: Column, lat: Column, precision: int = GEOHASH_PRECISION) -> Column:
     """Standard geohash text of a point: longitude and latitude bits interleaved,
     longitude first. Prefer columns (not expressions) for ``lon`` and ``lat``."""
     lon_bits, lat_bits = geohash_bits(precision)
-    return geohash_from_indexes(cell_index(lon, -180.0, 360.0, lon_bits),
-                                cell_index(lat, -90.0, 180.0, lat_bits), precision)
+    x = cell_index(lon, -180.0, 360.0, lon_bits)
+    y = cell_index(lat, -90.0, 180.0, lat_bits)
+    chars = []
+    for k in range(precision):
+        value = None
+        for i in range(5):
+            j = 5 * k + i
+            src, width = (x, lon_bits) if j % 2 == 0 else (y, lat_bits)
+            bit = F.shiftleft(F.shiftright(src, width - 1 - j // 2).bitwiseAND(F.lit(1)), 4 - i)
+            value = bit if value is None else value.bitwiseOR(bit)
+        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (value + 1).cast("int"), 1))
+    return F.concat(*chars)

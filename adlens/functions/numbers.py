@@ -4,6 +4,8 @@ Integers accept an optional sign and ASCII digits within the 32-bit range. Doubl
 Java's decimal syntax: surrounding characters up to U+0020 are ignored, an optional
 sign, digits with optional fraction and exponent, an optional type suffix (f, F, d, D),
 or NaN / Infinity. Anything else, '' and NULL become 0.
+
+Helpers take a column name or a Spark SQL operand and return one parsed expression.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adlens.functions.text import operand
+
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
 _EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 _DOUBLE_TEXT = (
@@ -18,38 +22,44 @@ _DOUBLE_TEXT = (
 )
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def int_text_is_valid_sql(c: str) -> str:
+    t = operand(c)
+    return f"coalesce({t} rlike r'{_INT_TEXT}' AND try_cast({t} AS INT) IS NOT NULL, false)"
 
 
-def int_text_is_valid(c: Column | str) -> Column:
-    """True when the text is an ASCII integer that fits in 32 bits; never NULL."""
-    text = _col(c)
-    ok = text.rlike(_INT_TEXT) & text.try_cast("int").isNotNull()
-    return F.coalesce(ok, F.lit(False))
+def parse_int_text_sql(c: str) -> str:
+    return f"(CASE WHEN {int_text_is_valid_sql(c)} THEN try_cast({operand(c)} AS INT) ELSE 0 END)"
 
 
-def parse_int_text(c: Column | str) -> Column:
-    """Integer value of the text, or 0 when it is not a valid integer."""
-    text = _col(c)
-    return F.when(int_text_is_valid(text), text.try_cast("int")).otherwise(F.lit(0))
+def _trimmed_sql(c: str) -> str:
+    return f"regexp_replace({operand(c)}, r'{_EDGE_CONTROL}', '')"
+
+
+def double_text_is_valid_sql(c: str) -> str:
+    return f"coalesce({_trimmed_sql(c)} rlike r'{_DOUBLE_TEXT}', false)"
 
 
-def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+def parse_double_text_sql(c: str) -> str:
+    digits = f"regexp_replace({_trimmed_sql(c)}, r'[fFdD]\\z', '')"
+    return (f"(CASE WHEN {double_text_is_valid_sql(c)} "
+            f"THEN coalesce(try_cast({digits} AS DOUBLE), 0.0D) ELSE 0.0D END)")
+
+
+def int_text_is_valid(c: str) -> Column:
+    """True when the text is an ASCII integer that fits in 32 bits; never NULL."""
+    return F.expr(int_text_is_valid_sql(c))
+
+
+def parse_int_text(c: str) -> Column:
+    """Integer value of the text, or 0 when it is not a valid integer."""
+    return F.expr(parse_int_text_sql(c))
 
 
-def double_text_is_valid(c: Column | str) -> Column:
+def double_text_is_valid(c: str) -> Column:
     """True when the text reads as a double under the rule above; never NULL."""
-    return F.coalesce(_trimmed(_col(c)).rlike(_DOUBLE_TEXT), F.lit(False))
+    return F.expr(double_text_is_valid_sql(c))
 
 
-def parse_double_text(c: Column | str) -> Column:
+def parse_double_text(c: str) -> Column:
     """Double value of the text, or 0.0 when it does not read as a number."""
-    trimmed = _trimmed(_col(c))
-    digits = F.regexp_replace(trimmed, r"[fFdD]\z", "")
-    value = digits.try_cast("double")
-    return (
-        F.when(trimmed.rlike(_DOUBLE_TEXT), F.coalesce(value, F.lit(0.0)))
-        .otherwise(F.lit(0.0))
-    )
+    return F.expr(parse_double_text_sql(c))

@@ -1,4 +1,9 @@
-"""Text predicates and measures."""
+"""Text predicates and measures.
+
+Each helper takes a column name (or a Spark SQL operand) and returns a Column parsed
+from one SQL expression, so building wide projections stays cheap; the ``*_sql`` forms
+return the expression text for composing larger expressions.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +16,29 @@ from pyspark.sql import functions as F
 _HAS_NON_WHITESPACE = r"\P{javaWhitespace}"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def ident(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def operand(c: str) -> str:
+    """Plain column names are quoted; anything else is taken as SQL text."""
+    return ident(c) if c.isidentifier() else c
+
+
+def not_blank_sql(c: str) -> str:
+    return f"coalesce({operand(c)} rlike r'{_HAS_NON_WHITESPACE}', false)"
+
+
+def is_blank_sql(c: str) -> str:
+    return f"(NOT {not_blank_sql(c)})"
 
 
 def not_blank(c: Column | str) -> Column:
     """True when the text has at least one non-white-space character; never NULL."""
-    return F.coalesce(_col(c).rlike(_HAS_NON_WHITESPACE), F.lit(False))
+    if isinstance(c, str):
+        return F.expr(not_blank_sql(c))
+    return F.coalesce(c.rlike(_HAS_NON_WHITESPACE), F.lit(False))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -25,14 +46,26 @@ def is_blank(c: Column | str) -> Column:
     return ~not_blank(c)
 
 
+def utf16_length_sql(c: str) -> str:
+    return f"(octet_length(encode({operand(c)}, 'UTF-16BE')) div 2)"
+
+
 def utf16_length(c: Column | str) -> Column:
     """Length in UTF-16 code units, so a character outside the BMP (an emoji) counts two."""
-    return (F.octet_length(F.encode(_col(c), "UTF-16BE")) / 2).cast("int")
+    if isinstance(c, str):
+        return F.expr(utf16_length_sql(c)).cast("int")
+    return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
+
+
+def strip_trailing_sql(c: str, char: str) -> str:
+    return f"regexp_replace({operand(c)}, r'(?:{_quote(char)})+\\z', '')"
 
 
 def strip_trailing(c: Column | str, char: str) -> Column:
     """Removes every trailing occurrence of one literal character."""
-    return F.regexp_replace(_col(c), "(?:" + _quote(char) + r")+\z", "")
+    if isinstance(c, str):
+        return F.expr(strip_trailing_sql(c, char))
+    return F.regexp_replace(c, "(?:" + _quote(char) + r")+\z", "")
 
 
 def _quote(s: str) -> str:

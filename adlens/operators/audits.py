@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.functions.text import is_blank
+from adlens.functions.text import ident, is_blank_sql
 from adlens.schema import STRING_COLUMNS
 
 # Relative standard deviation of the distinct-user sketches: 1% keeps nearly every
@@ -19,18 +19,15 @@ def blank_field_audit(log: DataFrame, columns: list[str] | None = None) -> DataF
     One aggregation over one scan, then unpivoted to one row per column.
     """
     columns = columns or [c for c in STRING_COLUMNS if c in log.columns]
-    aggs = []
+    aggs, rows = [], []
     for c in columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
-        aggs.append(F.count_if(is_blank(c)).alias(f"{c}__blanks"))
-    wide = log.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"{c}__nulls").cast("long").alias("nulls"),
-                 F.col(f"{c}__blanks").cast("long").alias("blanks"))
-        for c in columns
-    ])
-    return wide.select(F.inline(rows))
+        aggs.append(f"count_if({ident(c)} IS NULL) AS {ident(c + '__nulls')}")
+        aggs.append(f"count_if({is_blank_sql(c)}) AS {ident(c + '__blanks')}")
+        rows.append(f"named_struct('column_name', '{c}', "
+                    f"'nulls', CAST({ident(c + '__nulls')} AS BIGINT), "
+                    f"'blanks', CAST({ident(c + '__blanks')} AS BIGINT))")
+    wide = log.groupBy().agg(*[F.expr(a) for a in aggs])
+    return wide.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def approx_distinct_users(rows: DataFrame, keys: list[str], rsd: float = APPROX_RSD) -> DataFrame:

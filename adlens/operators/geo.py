@@ -13,9 +13,7 @@ from adlens.operators.joins import bounded_broadcast, lookup
 
 def with_position(log: DataFrame) -> DataFrame:
     """Adds ``lon``/``lat`` read from the text columns ``longer``/``lat`` (bad text is 0)."""
-    return log.withColumn("lon", parse_double_text("longer")).withColumn(
-        "lat", parse_double_text(F.col("lat"))
-    )
+    return log.withColumns({"lon": parse_double_text("longer"), "lat": parse_double_text("lat")})
 
 
 def with_cell(log: DataFrame) -> DataFrame:
@@ -26,10 +24,12 @@ def with_cell(log: DataFrame) -> DataFrame:
     """
     lon_bits, lat_bits = geohash_bits()
     placed = with_position(log)
-    indexed = placed.withColumn("_cell_x", cell_index(F.col("lon"), -180.0, 360.0, lon_bits)) \
-        .withColumn("_cell_y", cell_index(F.col("lat"), -90.0, 180.0, lat_bits))
+    indexed = placed.withColumns({
+        "_cell_x": cell_index(F.col("lon"), -180.0, 360.0, lon_bits),
+        "_cell_y": cell_index(F.col("lat"), -90.0, 180.0, lat_bits),
+    })
     inside = in_country_box(F.col("lon"), F.col("lat"))
-    code = geohash_from_indexes(F.col("_cell_x"), F.col("_cell_y"))
+    code = geohash_from_indexes("_cell_x", "_cell_y")
     return indexed.withColumn("geohash", F.when(inside, code)).drop("_cell_x", "_cell_y")
 
 

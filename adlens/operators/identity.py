@@ -5,27 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.text import not_blank
+from adlens.functions.text import ident, not_blank_sql
 from adlens.schema import USER_ID_PRIORITY, USER_ID_SEPARATOR
 
 
+def user_id_sql(priority: list[tuple[str, str]] = USER_ID_PRIORITY) -> str:
+    parts = [f"CASE WHEN {not_blank_sql(col)} THEN concat('{prefix}{USER_ID_SEPARATOR}', {ident(col)}) END"
+             for col, prefix in priority]
+    return "coalesce(" + ", ".join(parts) + ")"
+
+
+def has_any_id_sql(priority: list[tuple[str, str]] = USER_ID_PRIORITY) -> str:
+    return "(" + " OR ".join(not_blank_sql(col) for col, _ in priority) + ")"
+
+
 def user_id_column(priority: list[tuple[str, str]] = USER_ID_PRIORITY) -> Column:
     """Prefix, ': ' and the first non-blank id in priority order; NULL when all are blank.
 
     The id itself is neither trimmed nor case-folded.
     """
-    return F.coalesce(*[
-        F.when(not_blank(col), F.concat(F.lit(prefix + USER_ID_SEPARATOR), F.col(col)))
-        for col, prefix in priority
-    ])
+    return F.expr(user_id_sql(priority))
 
 
 def has_any_id(priority: list[tuple[str, str]] = USER_ID_PRIORITY) -> Column:
     """True when some device id is not blank."""
-    cond = None
-    for col, _ in priority:
-        cond = not_blank(col) if cond is None else cond | not_blank(col)
-    return cond
+    return F.expr(has_any_id_sql(priority))
 
 
 def with_user_id(log: DataFrame) -> DataFrame:

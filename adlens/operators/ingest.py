@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.functions.numbers import (
-    double_text_is_valid,
-    int_text_is_valid,
-    parse_double_text,
-    parse_int_text,
+    double_text_is_valid_sql,
+    int_text_is_valid_sql,
+    parse_double_text_sql,
+    parse_int_text_sql,
 )
+from adlens.functions.text import ident
 from adlens.schema import AD_LOG_FIELD_COUNT, AD_LOG_SCHEMA, NUMERIC_COLUMNS
 
 
@@ -50,18 +51,18 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return split_log_lines(lines).where(F.col("n_fields") < AD_LOG_FIELD_COUNT).drop("fields")
 
 
-def _typed(field: T.StructField, text: Column) -> Column:
+def _typed_sql(field: T.StructField, text: str) -> str:
     if isinstance(field.dataType, T.IntegerType):
-        return parse_int_text(text).cast("int")
+        return parse_int_text_sql(text)
     if isinstance(field.dataType, T.DoubleType):
-        return parse_double_text(text).cast("double")
+        return parse_double_text_sql(text)
     return text
 
 
 def project_ad_log(fields: DataFrame) -> DataFrame:
     """Names and types positions 0-84 of ``fields``: one projection of 85 expressions."""
-    return fields.select(*[
-        _typed(f, F.get(F.col("fields"), i)).alias(f.name)
+    return fields.selectExpr(*[
+        f"{_typed_sql(f, f'get(fields, {i})')} AS {ident(f.name)}"
         for i, f in enumerate(AD_LOG_SCHEMA.fields)
     ])
 
@@ -76,21 +77,17 @@ def numeric_field_audit(lines: DataFrame) -> DataFrame:
 
     All 37 columns are counted in one aggregation over one scan, then unpivoted.
     """
-    fields = accepted_lines(lines)
-    aggs = []
+    aggs, rows = [], []
     for i, f in enumerate(AD_LOG_SCHEMA.fields):
         if f.name not in NUMERIC_COLUMNS:
             continue
-        text = F.get(F.col("fields"), i)
-        valid = int_text_is_valid(text) if isinstance(f.dataType, T.IntegerType) \
-            else double_text_is_valid(text)
-        aggs.append(F.count_if(text == "").alias(f"{f.name}__empty"))
-        aggs.append(F.count_if((text != "") & ~valid).alias(f"{f.name}__invalid"))
-    wide = fields.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"{c}__empty").cast("long").alias("empty"),
-                 F.col(f"{c}__invalid").cast("long").alias("invalid"))
-        for c in NUMERIC_COLUMNS
-    ])
-    return wide.select(F.inline(rows))
+        text = f"get(fields, {i})"
+        valid = int_text_is_valid_sql(text) if isinstance(f.dataType, T.IntegerType) \
+            else double_text_is_valid_sql(text)
+        aggs.append(f"count_if({text} = '') AS {ident(f.name + '__empty')}")
+        aggs.append(f"count_if({text} <> '' AND NOT {valid}) AS {ident(f.name + '__invalid')}")
+        rows.append(f"named_struct('column_name', '{f.name}', "
+                    f"'empty', CAST({ident(f.name + '__empty')} AS BIGINT), "
+                    f"'invalid', CAST({ident(f.name + '__invalid')} AS BIGINT))")
+    wide = accepted_lines(lines).groupBy().agg(*[F.expr(a) for a in aggs])
+    return wide.selectExpr(f"inline(array({', '.join(rows)}))")

@@ -1,22 +1,38 @@
-"""Lookup joins against side tables whose size is checked before broadcasting."""
+"""Lookup joins against side tables whose size is checked before broadcasting.
+
+A side table is shipped to every task only when its input files add up to at most
+``max_bytes``. Every lookup side in this library is built from its inputs by
+projections, filters, de-duplicating aggregations and unions or joins on unique keys,
+so it never holds more rows than its inputs: the file size bounds it. Larger sides
+are joined by shuffle, where adaptive execution splits skewed keys of the log side.
+Sides with no input files (built in memory) are bounded by a short row count instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Side tables at or under this many rows are shipped to every task; larger ones are
-# joined by shuffle, where adaptive execution splits skewed keys of the log side.
+from adlens.sources.files import total_size
+
+# Compressed input size up to which a side table is broadcast.
+DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Row bound for in-memory sides.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks ``side`` for broadcast only when it holds at most ``max_rows`` rows.
+def fits_broadcast(side: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+                   max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
+    """True when ``side`` is provably small enough to broadcast."""
+    files = side.inputFiles()
+    if files:
+        return total_size(files) <= max_bytes
+    return side.limit(max_rows + 1).count() <= max_rows
+
 
-    Counting stops as soon as the bound is passed, so a large table costs one short scan.
-    """
-    over = side.limit(max_rows + 1).count() > max_rows
-    return side if over else F.broadcast(side)
+def bounded_broadcast(side: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
+    """Marks ``side`` for broadcast only when :func:`fits_broadcast` proves it small."""
+    return F.broadcast(side) if fits_broadcast(side, max_bytes) else side
 
 
 def lookup(
@@ -24,7 +40,7 @@ def lookup(
     side: DataFrame,
     on: str | list[str],
     how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Equi-join of a large table to a keyed side table, broadcasting it when small."""
-    return big.join(bounded_broadcast(side, max_rows), on=on, how=how)
+    return big.join(bounded_broadcast(side, max_bytes), on=on, how=how)

@@ -13,53 +13,45 @@ from pyspark.sql import functions as F
 from adlens.schema import COUNT_MEASURES, MEASURE_NAMES, MONEY_MEASURES
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
-
-
-def _won() -> Column:
-    return (_c("iseffective") == 1) & (_c("isbilling") == 1) & (_c("iswin") == 1)
-
-
-def measure_conditions() -> dict[str, Column]:
-    """Condition of each counted measure, keyed by output name."""
-    request = _c("requestmode") == 1
-    return {
-        "originalNumber": request & (_c("processnode") >= 1),
-        "effectiveNumber": request & (_c("processnode") >= 2),
-        "AdNumber": request & (_c("processnode") == 3),
-        "haveNumber": (_c("iseffective") == 1) & (_c("isbilling") == 1) & (_c("isbid") == 1),
-        "sucessNumber": _won() & (_c("adorderid") != 0),
-        "showNumber": (_c("requestmode") == 2) & (_c("iseffective") == 1),
-        "clickNumber": (_c("requestmode") == 3) & (_c("iseffective") == 1),
-    }
-
-
-def money_amounts() -> dict[str, Column]:
-    """Amount of each money measure in units, keyed by output name."""
-    return {"winprice": _c("winprice") / 1000.0, "adpay": _c("adpayment") / 1000.0}
+_WON = "iseffective = 1 AND isbilling = 1 AND iswin = 1"
+
+# Condition of each counted measure, in report order.
+MEASURE_CONDITIONS = {
+    "originalNumber": "requestmode = 1 AND processnode >= 1",
+    "effectiveNumber": "requestmode = 1 AND processnode >= 2",
+    "AdNumber": "requestmode = 1 AND processnode = 3",
+    "haveNumber": "iseffective = 1 AND isbilling = 1 AND isbid = 1",
+    "sucessNumber": f"{_WON} AND adorderid <> 0",
+    "showNumber": "requestmode = 2 AND iseffective = 1",
+    "clickNumber": "requestmode = 3 AND iseffective = 1",
+}
+# Amount of each money measure, in units, counted only for a won bid.
+MONEY_AMOUNTS = {"winprice": "winprice / 1000.0D", "adpay": "adpayment / 1000.0D"}
+
+
+def measure_sql() -> list[str]:
+    """Per-event measure expressions in report order: seven 0/1 longs, then two doubles."""
+    counts = [f"CAST(CASE WHEN {MEASURE_CONDITIONS[n]} THEN 1 ELSE 0 END AS BIGINT) AS {n}"
+              for n in COUNT_MEASURES]
+    money = [f"CASE WHEN {_WON} THEN {MONEY_AMOUNTS[n]} ELSE 0.0D END AS {n}"
+             for n in MONEY_MEASURES]
+    return counts + money
 
 
 def measure_columns() -> list[Column]:
-    """Per-event measure columns in report order: seven 0/1 longs, then two doubles."""
-    conds = measure_conditions()
-    amounts = money_amounts()
-    counts = [F.when(conds[n], F.lit(1)).otherwise(F.lit(0)).cast("long").alias(n)
-              for n in COUNT_MEASURES]
-    money = [F.when(_won(), amounts[n]).otherwise(F.lit(0.0)).alias(n) for n in MONEY_MEASURES]
-    return counts + money
+    return [F.expr(e) for e in measure_sql()]
 
 
 def event_measures(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per event: the ``keep`` columns (default ``sessionid``) and nine measures."""
     keep = ["sessionid"] if keep is None else keep
-    return log.select(*keep, *measure_columns())
+    return log.selectExpr(*[f"`{k}`" for k in keep], *measure_sql())
 
 
 def measure_sums() -> list[Column]:
     """Aggregate expressions summing the per-event measures of :func:`event_measures`."""
-    counts = [F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in COUNT_MEASURES]
-    money = [F.sum(n).alias(n) for n in MONEY_MEASURES]
+    counts = [F.expr(f"CAST(coalesce(sum({n}), 0) AS BIGINT) AS {n}") for n in COUNT_MEASURES]
+    money = [F.expr(f"sum({n}) AS {n}") for n in MONEY_MEASURES]
     return counts + money
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.text import not_blank, strip_trailing, utf16_length
+from adlens.functions.text import ident, not_blank_sql, strip_trailing_sql, utf16_length_sql
 from adlens.operators.dictionary import resolve_app_name
 from adlens.operators.geo import with_cell
 from adlens.operators.identity import with_user_id
@@ -32,100 +32,96 @@ from adlens.schema import (
 TAG_DDL = "user_id string, tag string, weight bigint"
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
+def _prefixed_unless_blank(prefix: str, col: str) -> str:
+    return f"CASE WHEN {not_blank_sql(col)} THEN concat('{prefix}', {ident(col)}) END"
 
 
-def _prefixed_unless_blank(prefix: str, col: str) -> Column:
-    return F.when(not_blank(col), F.concat(F.lit(prefix), _c(col)))
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-# ---- single-valued generators: a nullable tag per event ---------------------------
+# ---- single-valued generators: SQL of a nullable tag per event ---------------------
 
-def ad_slot_type_tag() -> Column:
+def ad_slot_type_tag() -> str:
     """'LC' and the slot type on two digits at least (LC03, LC12, LC123); none for <= 0."""
-    c = _c("adspacetype")
-    return F.when(c >= 1, F.format_string("LC%02d", c))
+    return "CASE WHEN adspacetype >= 1 THEN format_string('LC%02d', adspacetype) END"
 
 
-def ad_slot_name_tag() -> Column:
+def ad_slot_name_tag() -> str:
     """'LN' and the slot name, unless blank."""
     return _prefixed_unless_blank("LN", "adspacetypename")
 
 
-def app_tag(app_col: str = "app") -> Column:
+def app_tag(app_col: str = "app") -> str:
     """'APP' and the app name resolved by :func:`resolve_app_name`; none without one."""
-    return F.when(_c(app_col).isNotNull(), F.concat(F.lit("APP"), _c(app_col)))
+    return f"CASE WHEN {ident(app_col)} IS NOT NULL THEN concat('APP', {ident(app_col)}) END"
 
 
-def channel_tag() -> Column:
+def channel_tag() -> str:
     """'CN' and the ad platform provider id; NULL reads as 0, so always one tag."""
-    provider = F.coalesce(_c("adplatformproviderid"), F.lit(0))
-    return F.concat(F.lit("CN"), provider.cast("string"))
+    return "concat('CN', CAST(coalesce(adplatformproviderid, 0) AS STRING))"
 
 
-def os_tag() -> Column:
+def os_tag() -> str:
     """Operating system by client code; always one tag."""
-    expr = None
-    for code, text in OS_TAGS.items():
-        cond = _c("client") == code
-        expr = F.when(cond, F.lit(text)) if expr is None else expr.when(cond, F.lit(text))
-    return expr.otherwise(F.lit(OS_TAG_OTHER))
+    cases = " ".join(f"WHEN {code} THEN {_lit(text)}" for code, text in OS_TAGS.items())
+    return f"CASE client {cases} ELSE {_lit(OS_TAG_OTHER)} END"
 
 
-def network_tag() -> Column:
+def network_tag() -> str:
     """Network type, compared exactly; other non-blank names share one tag."""
-    name = _c("networkmannername")
-    expr = None
-    for value, text in NETWORK_TAGS.items():
-        cond = name == value
-        expr = F.when(cond, F.lit(text)) if expr is None else expr.when(cond, F.lit(text))
-    return expr.when(not_blank(name), F.lit(NETWORK_TAG_OTHER))
+    cases = " ".join(f"WHEN networkmannername = {_lit(v)} THEN {_lit(t)}"
+                     for v, t in NETWORK_TAGS.items())
+    other = f"WHEN {not_blank_sql('networkmannername')} THEN {_lit(NETWORK_TAG_OTHER)}"
+    return f"CASE {cases} {other} END"
 
 
-def carrier_tag() -> Column:
+def carrier_tag() -> str:
     """The carrier name without prefix, unless blank."""
-    return F.when(not_blank("ispname"), _c("ispname"))
+    return f"CASE WHEN {not_blank_sql('ispname')} THEN ispname END"
 
 
-def province_tag() -> Column:
+def province_tag() -> str:
     return _prefixed_unless_blank("ZP", "provincename")
 
 
-def city_tag() -> Column:
+def city_tag() -> str:
     return _prefixed_unless_blank("ZC", "cityname")
 
 
-# ---- multi-valued generators: arrays of pieces ------------------------------------
+# ---- multi-valued generators: SQL of an array of pieces -----------------------------
 
-def keyword_pieces(lo: int = KEYWORD_MIN_LENGTH, hi: int = KEYWORD_MAX_LENGTH) -> Column:
+def keyword_pieces(lo: int = KEYWORD_MIN_LENGTH, hi: int = KEYWORD_MAX_LENGTH) -> str:
     """Untrimmed '|'-separated keywords of ``lo`` to ``hi`` UTF-16 units, repeats kept."""
-    words = F.split(F.coalesce(_c("keywords"), F.lit("")), r"\|", -1)
-    return F.filter(words, lambda w: utf16_length(w).between(lo, hi))
+    return (f"filter(split(coalesce(keywords, ''), r'\\|', -1), "
+            f"w -> {utf16_length_sql('w')} BETWEEN {lo} AND {hi})")
 
 
-def area_pieces(areas_col: str = "areas") -> Column:
+def area_pieces(areas_col: str = "areas") -> str:
     """Business-area names of the event's cell: trailing commas stripped, split on commas.
 
     A missing, blank or comma-only entry gives none.
     """
-    areas = _c(areas_col)
-    stripped = strip_trailing(areas, ",")
-    usable = not_blank(areas) & (stripped != "")
-    return F.when(usable, F.split(stripped, ",", -1)).otherwise(F.array().cast("array<string>"))
+    stripped = strip_trailing_sql(areas_col, ",")
+    return (f"CASE WHEN {not_blank_sql(areas_col)} AND {stripped} <> '' "
+            f"THEN split({stripped}, ',', -1) ELSE CAST(array() AS ARRAY<STRING>) END")
 
 
 @dataclass(frozen=True)
 class Generator:
-    """One tag generator: its name, what the events need, and its tags as a column."""
+    """One tag generator: its name, what the events need, and its tags as SQL."""
 
     name: str
-    tags: Callable[[], Column]
+    tags: Callable[[], str]
     multi: bool = False
     keyword: bool = False
     needs_app: bool = False
     needs_areas: bool = False
 
+    def column(self) -> Column:
+        """The generator's tag (or array of tags) as a column."""
+        return F.expr(self.tags())
+
 
 GENERATORS: dict[str, Generator] = {
     g.name: g
@@ -144,21 +140,21 @@ GENERATORS: dict[str, Generator] = {
     ]
 }
 
-_ENTRY = "struct<tag:string, stop:string>"
+_ENTRY = "STRUCT<tag: STRING, stop: STRING>"
 
 
-def _entries(gen: Generator) -> Column:
+def _entries_sql(gen: Generator) -> str:
     """The generator's tags as ``array<struct<tag, stop>>``; ``stop`` is the raw keyword
     that the stop-word filter tests, NULL for every other tag."""
     if gen.keyword:
-        return F.transform(gen.tags(), lambda w: F.struct(
-            F.concat(F.lit("K"), w).alias("tag"), w.alias("stop")))
+        return (f"transform({gen.tags()}, "
+                f"w -> named_struct('tag', concat('K', w), 'stop', w))")
     if gen.multi:
-        return F.transform(gen.tags(), lambda t: F.struct(
-            t.alias("tag"), F.lit(None).cast("string").alias("stop")))
-    single = F.struct(gen.tags().alias("tag"), F.lit(None).cast("string").alias("stop"))
-    return F.when(gen.tags().isNotNull(), F.array(single)).otherwise(
-        F.array().cast(f"array<{_ENTRY}>"))
+        return (f"transform({gen.tags()}, "
+                f"t -> named_struct('tag', t, 'stop', CAST(NULL AS STRING)))")
+    return (f"CASE WHEN ({gen.tags()}) IS NOT NULL "
+            f"THEN array(named_struct('tag', {gen.tags()}, 'stop', CAST(NULL AS STRING))) "
+            f"ELSE CAST(array() AS ARRAY<{_ENTRY}>) END")
 
 
 def effective_areas(cache: DataFrame, responses: DataFrame) -> DataFrame:
@@ -218,11 +214,9 @@ def generate_tags(
         app_names if any(g.needs_app for g in chosen) else None,
         areas if any(g.needs_areas for g in chosen) else None,
     )
-    arrays = [_entries(g) for g in chosen]
-    all_entries = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
-    exploded = events.select("user_id", F.explode(all_entries).alias("e")).select(
-        "user_id", F.col("e.tag").alias("tag"), F.col("e.stop").alias("stop")
-    )
+    arrays = [_entries_sql(g) for g in chosen]
+    all_entries = arrays[0] if len(arrays) == 1 else "concat(" + ", ".join(arrays) + ")"
+    exploded = events.selectExpr("user_id", f"inline({all_entries})")
     if stop_words is not None and any(g.keyword for g in chosen):
         stops = bounded_broadcast(stop_words.select(F.col("word").alias("stop")).distinct())
         exploded = exploded.join(stops, "stop", "left_anti")

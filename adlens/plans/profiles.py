@@ -148,7 +148,7 @@ def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
 def apply_tag_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The side-table-free generators run as caller rules through the extension point."""
     events = identity.with_user_id(_log(spark, folder))
-    rules = [tags.rule_from_tag(g.tags()) for g in tags.GENERATORS.values()
+    rules = [tags.rule_from_tag(g.column()) for g in tags.GENERATORS.values()
              if not (g.multi or g.needs_app or g.needs_areas)]
     return tags.apply_tag_rules(events, rules)
 

@@ -21,3 +21,15 @@ def is_file(uri: str) -> bool:
     """True when ``uri`` names a single file rather than a folder."""
     fs, path = filesystem(uri)
     return fs.get_file_info(path).type == pafs.FileType.File
+
+
+def total_size(uris: list[str]) -> int:
+    """Sum of the sizes of the given files, from one metadata request per file system."""
+    by_fs: dict[int, tuple[pafs.FileSystem, list[str]]] = {}
+    for uri in uris:
+        fs, path = filesystem(uri)
+        by_fs.setdefault(id(type(fs)), (fs, []))[1].append(path)
+    total = 0
+    for fs, paths in by_fs.values():
+        total += sum(max(info.size or 0, 0) for info in fs.get_file_info(paths))
+    return total
