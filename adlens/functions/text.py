@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A value is blank when it is NULL or holds only white space in Java's sense: Unicode
-# space, line and paragraph separators except the no-break spaces, plus the control
+# A value is blank when it is NULL or holds only white space: the Unicode space
+# separators except the no-break spaces U+00A0, U+2007 and U+202F, plus the control
 # characters U+0009-U+000D and U+001C-U+001F. So U+3000 is blank and U+00A0 is not.
-_HAS_NON_WHITESPACE = r"\P{javaWhitespace}"
+WHITESPACE_CLASS = (
+    r"\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}"
+)
+_HAS_NON_WHITESPACE = f"[^{WHITESPACE_CLASS}]"
 
 
 def ident(name: str) -> str:

@@ -22,11 +22,18 @@ def jdbc_url(spark: SparkSession) -> str:
     return spark.conf.get(JDBC_URL_CONF, LOCAL_JDBC_URL)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage, so a
-    result that is both written and returned is not computed twice, and survives the
-    loss of the executors that made it."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "result") -> DataFrame:
+    """Computes ``df`` once into a Parquet table under the shared folder and returns a
+    scan of it.
+
+    A result that is both stored and returned is then computed once, its lineage is cut,
+    and it survives the loss of the executors that made it. (An RDD checkpoint would run
+    the plan a second time to write it.)
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_folder(spark: SparkSession, name: str) -> str:

@@ -65,7 +65,8 @@ def run_build_profiles(
     areas = run_refresh_areas(spark, log, cache, responses, cache_store)
     weights = tags.user_tag_weights(tags.event_tags(log, app_names, areas, stop_words))
     profiles = materialize(
-        tags.format_profiles(weights).select("user_id", F.lit(day).alias("day"), "tags"))
+        tags.format_profiles(weights).select("user_id", F.lit(day).alias("day"), "tags"),
+        "profiles")
     run_upsert_profiles(spark, profiles, day, store, base)
     return profiles
 

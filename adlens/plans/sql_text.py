@@ -7,13 +7,11 @@ beside each job, which tests run in DuckDB over the same tables to check the job
 from __future__ import annotations
 
 from adlens.functions.geo import GEOHASH_ALPHABET
+from adlens.functions.text import WHITESPACE_CLASS
 from adlens.schema import AD_LOG_SCHEMA, USER_ID_PRIORITY, USER_ID_SEPARATOR
 
-# Java white space: what the blank test treats as empty.
-_WHITESPACE_CLASS = (
-    r"\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
-    r"\x{2028}\x{2029}\x{205F}\x{3000}"
-)
+# White space as the blank test defines it (same class as the DataFrame side).
+_WHITESPACE_CLASS = WHITESPACE_CLASS
 
 
 def q(text: str) -> str:

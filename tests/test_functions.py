@@ -125,3 +125,9 @@ def test_line_split_keeps_trailing_fields_and_limits_comma_lines(spark):
     lines = ["a,,b,", ",,,", "", ",".join(["x"] * 85), "," * 84, "," * 85]
     got = [r[0] for r in one_column(spark, lines).select(F.size(log_fields(F.col("v")))).collect()]
     assert got == [4, 3, 1, 85, 84, 85]
+
+
+def test_line_and_paragraph_separators_are_not_blank(spark):
+    values = ["\u2028", "\u2029", "\u2007", "\u205f"]
+    got = [r[0] for r in one_column(spark, values).select(is_blank("v")).collect()]
+    assert got == [False, False, False, True]
