@@ -19,3 +19,22 @@ def test_tagging_runs_without_python_and_broadcasts_side_tables(spark, data_dir)
     plan = plan_of(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_media_report_reduces_the_log_before_the_dictionary_join(spark, data_dir):
+    from adlens.operators import reports as report_ops
+    from adlens.operators.dictionary import dedupe_dictionary, parse_app_dictionary
+    from adlens.sources.readers import read_ad_log
+
+    folder = f"{data_dir}/sf0.001"
+    d = dedupe_dictionary(parse_app_dictionary(spark.read.parquet(f"{folder}/app_dict_lines.parquet")))
+    plan = plan_of(report_ops.media_report(read_ad_log(spark, f"{folder}/ad_log.parquet"), d))
+    join_at = plan.index("Join")
+    assert "HashAggregate" in plan[join_at:], "the log side is aggregated below the join"
+
+
+def test_preview_keeps_a_top_k_per_task(spark, data_dir):
+    from adlens.plans import reports as report_jobs
+
+    plan = plan_of(report_jobs.preview(spark, f"{data_dir}/sf0.001"))
+    assert "TakeOrderedAndProject" in plan
