@@ -26,7 +26,7 @@ def fits_broadcast(side: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES
     """True when ``side`` is provably small enough to broadcast."""
     files = side.inputFiles()
     if files:
-        return total_size(files) <= max_bytes
+        return total_size(files, stop_above=max_bytes) <= max_bytes
     return side.limit(max_rows + 1).count() <= max_rows
 
 

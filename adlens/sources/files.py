@@ -23,13 +23,18 @@ def is_file(uri: str) -> bool:
     return fs.get_file_info(path).type == pafs.FileType.File
 
 
-def total_size(uris: list[str]) -> int:
-    """Sum of the sizes of the given files, from one metadata request per file system."""
-    by_fs: dict[int, tuple[pafs.FileSystem, list[str]]] = {}
-    for uri in uris:
-        fs, path = filesystem(uri)
-        by_fs.setdefault(id(type(fs)), (fs, []))[1].append(path)
+def total_size(uris: list[str], stop_above: int | None = None, batch: int = 64) -> int:
+    """Sum of the sizes of the given files, asked in batches.
+
+    With ``stop_above``, stops as soon as the sum passes it, so proving that a side
+    derived from a large table is large costs a few metadata requests, not one per file.
+    """
     total = 0
-    for fs, paths in by_fs.values():
+    for start in range(0, len(uris), batch):
+        chunk = uris[start:start + batch]
+        fs, _ = filesystem(chunk[0])
+        paths = [filesystem(u)[1] for u in chunk]
         total += sum(max(info.size or 0, 0) for info in fs.get_file_info(paths))
+        if stop_above is not None and total > stop_above:
+            break
     return total

@@ -10,6 +10,7 @@ per batch, however large the state grows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from adlens.operators import measures, tags
 from adlens.operators.reports import LOCATION_KEYS
 from adlens.schema import AD_LOG_SCHEMA, MEASURE_NAMES
-from adlens.sources.files import is_file
+from pyarrow import fs as pafs
+
+from adlens.sources.files import filesystem, is_file
+from adlens.sources.versioned import MARKER
 
 BATCH_COLUMN = "batch_id"
 
@@ -63,15 +67,73 @@ def start_running_aggregate(
     return writer.start()
 
 
-def read_running_aggregate(spark: SparkSession, output: str, keys: list[str],
-                           values: list[str], schema: str) -> DataFrame:
-    """The current report: for each group, its values from the latest batch."""
+SNAPSHOTS = "_snapshots"
+
+
+def _snapshots(output: str) -> dict[int, str]:
+    """Committed snapshots: batch id covered -> folder (hidden from plain reads)."""
+    fs, base = filesystem(f"{output}/{SNAPSHOTS}")
+    found = {}
+    for entry in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        if entry.type != pafs.FileType.Directory or not entry.base_name.startswith("upto="):
+            continue
+        if fs.get_file_info(f"{base}/{entry.base_name}/{MARKER}").type == pafs.FileType.File:
+            upto = int(entry.base_name[len("upto="):].split("-", 1)[0])
+            found[upto] = f"{output}/{SNAPSHOTS}/{entry.base_name}"
+    return found
+
+
+def _batch_ids(output: str) -> list[int]:
+    fs, base = filesystem(output)
+    prefix = f"{BATCH_COLUMN}="
+    return [int(e.base_name[len(prefix):])
+            for e in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+            if e.type == pafs.FileType.Directory and e.base_name.startswith(prefix)]
+
+
+def _current(spark: SparkSession, output: str, keys: list[str], values: list[str],
+             schema: str, upto: int | None = None) -> DataFrame:
     rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(output)
+    if upto is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) <= upto)
+    usable = {k: v for k, v in _snapshots(output).items() if upto is None or k <= upto}
+    if usable:
+        last = max(usable)
+        snapshot = spark.read.schema(schema).parquet(usable[last])
+        rows = rows.where(F.col(BATCH_COLUMN) > last).unionByName(
+            snapshot.withColumn(BATCH_COLUMN, F.lit(last).cast("long")))
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
+def read_running_aggregate(spark: SparkSession, output: str, keys: list[str],
+                           values: list[str], schema: str) -> DataFrame:
+    """The current report: for each group, its values from the latest batch.
+
+    Reads the latest committed snapshot, if any, plus only the batches written after it.
+    """
+    return _current(spark, output, keys, values, schema)
+
+
+def compact_running_aggregate(spark: SparkSession, output: str, keys: list[str],
+                              values: list[str], schema: str) -> int | None:
+    """Writes the report as of the latest written batch as a snapshot, so later reads skip
+    every batch it covers. Safe while the stream keeps writing; returns the batch id."""
+    batches = _batch_ids(output)
+    if not batches:
+        return None
+    upto = max(batches)
+    if upto in _snapshots(output):
+        return upto
+    path = f"{output}/{SNAPSHOTS}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
+    _current(spark, output, keys, values, schema, upto).write.parquet(path)
+    fs, local = filesystem(path)
+    with fs.open_output_stream(f"{local}/{MARKER}") as out:
+        out.write(b"")
+    return upto
+
+
 LOCATION_REPORT_DDL = (
     "provincename string, cityname string, "
     + ", ".join(f"{m} bigint" for m in MEASURE_NAMES[:7]) + ", winprice double, adpay double"

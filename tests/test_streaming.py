@@ -49,3 +49,17 @@ def test_tag_weight_stream_matches_batch(spark, data_dir, scratch):
     got = rows_of(running.read_stream_user_tag_weights(spark, out))
     batch = tags.user_tag_weights(tags.event_tags(read_ad_log(spark, src), app_names, areas, stop))
     assert got == rows_of(batch)
+
+
+def test_compacted_report_equals_full_read(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001/ad_log.parquet"
+    incoming = f"{scratch}/incoming"
+    split_log(spark, src, incoming, 3)
+    ckpt, out = f"{scratch}/ckpt", f"{scratch}/out"
+    running.run_stream_location_report(spark, incoming, ckpt, out, max_files=1).awaitTermination()
+    before = rows_of(running.read_stream_location_report(spark, out))
+    upto = running.compact_running_aggregate(spark, out, reports.LOCATION_KEYS,
+                                             running.MEASURE_NAMES, running.LOCATION_REPORT_DDL)
+    assert upto is not None
+    assert rows_of(running.read_stream_location_report(spark, out)) == before
+    assert before == rows_of(reports.location_report(read_ad_log(spark, src)))
