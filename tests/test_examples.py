@@ -57,6 +57,7 @@ def dictionary_lines(spark, lines):
 
 
 def test_dictionary_parsing_and_last_line_wins(spark):
+    # Made-up dictionary lines, some deliberately short or padded with empty fields.
     lines = ["h0\tname\th2\th3\tid", "a\tOld\tx\ty\ta1", "a\tb\tc", "a\tNew\tx\ty\ta1\t\t",
              "a\t\tx\ty\ta2", ""]
     entries = dictionary.parse_app_dictionary(dictionary_lines(spark, lines))
@@ -173,6 +174,7 @@ def test_profile_does_not_depend_on_partitioning(spark):
 
 
 def test_explode_profiles_reads_pairs(spark):
+    # Made-up stored profiles, some deliberately malformed.
     store = spark.createDataFrame([
         ("u1", "d", "A,2,B b,1"), ("u2", "d", "A,x"), ("u3", "d", "A,1,B"), ("u4", "d", ""),
         ("u5", "d", "a,b,1"), ("u6", "d", ",3"),
@@ -182,6 +184,7 @@ def test_explode_profiles_reads_pairs(spark):
 
 
 def test_ingest_drops_short_lines_and_types_fields(spark):
+    # Made-up raw lines: one well formed, the others deliberately short or only commas.
     good = ["s1"] + ["7"] * 84
     good[8], good[9], good[24] = " 12", " 1.5 ", "North"
     lines = [",".join(good), ",".join(good[:84]), ",".join(good + ["extra"]), "," * 84, "," * 85]

@@ -102,6 +102,7 @@ def test_country_box_bounds(spark):
     assert got == [True, True, False, False, False, False]
 
 
+# Made-up geocoder answers, some deliberately truncated or oddly shaped.
 @pytest.mark.parametrize("response, expected", [
     ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"},{"name":"B"}]}}}', "A,B"),
     ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[[]]}}}', ""),

@@ -68,3 +68,33 @@ def test_utf16_length_matches_python(spark, words):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = [r[0] for r in df.select(utf16_length("w")).collect()]
     assert got == [len(w.encode("utf-16-le")) // 2 for w in words]
+
+
+WHITE = ["", " ", "\t", "\u3000", "\u2009"]
+NOT_WHITE = ["\u00a0", "x", " y", "Z\t", "\u2007"]
+
+
+def python_user_id(row):
+    from adlens.schema import USER_ID_PRIORITY
+
+    for col, prefix in USER_ID_PRIORITY:
+        value = row.get(col)
+        if value is not None and any(ch not in "".join(WHITE) for ch in value):
+            return f"{prefix}: {value}"
+    return None
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.dictionaries(
+    st.sampled_from(["imei", "mac", "openudid", "androidid", "idfa", "imeimd5", "macmd5",
+                     "openudidmd5", "androididmd5", "idfamd5", "imeisha1", "macsha1",
+                     "openudidsha1", "androididsha1", "idfasha1"]),
+    st.one_of(st.none(), st.sampled_from(WHITE + NOT_WHITE)), max_size=6), min_size=1, max_size=40))
+def test_user_id_matches_first_non_blank(spark, rows):
+    from adlens.operators.identity import with_user_id
+    from tests.conftest import make_log
+
+    log = make_log(spark, [dict(r, sessionid=str(i)) for i, r in enumerate(rows)])
+    got = {r.sessionid: r.user_id for r in with_user_id(log).select("sessionid", "user_id").collect()}
+    expected = {str(i): python_user_id(r) for i, r in enumerate(rows)}
+    assert got == {k: v for k, v in expected.items() if v is not None}
