@@ -1,10 +1,17 @@
 """Physical plans: pruned scans, pushed filters, no Python evaluation, broadcast lookups."""
 
+import contextlib
+import io
+
 from adlens.plans import profiles, reports
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_report_scan_reads_only_needed_columns(spark, data_dir):
