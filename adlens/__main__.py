@@ -51,6 +51,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--jdbc-url", default=LOCAL_JDBC_URL)
     p.add_argument("--table", default="procity")
 
+    p = sub.add_parser("dimension-reports",
+                       help="carrier, network, device and OS funnels from one scan, as Parquet")
+    p.add_argument("log")
+    p.add_argument("out")
+
     p = sub.add_parser("media-report", help="app funnel appended to a table")
     p.add_argument("dictionary")
     p.add_argument("log")
@@ -95,6 +100,9 @@ def main(argv: list[str] | None = None) -> int:
         reports.run_location_counts_json(spark, args.log, args.out)
     elif args.program == "location-report":
         reports.run_location_report(spark, args.log, args.jdbc_url, args.table)
+    elif args.program == "dimension-reports":
+        for name, report in reports.run_dimension_reports(spark, args.log).items():
+            report.write.mode("errorifexists").parquet(f"{args.out}/{name}")
     elif args.program == "media-report":
         reports.run_media_report(spark, args.dictionary, args.log, args.jdbc_url, args.table,
                                  key=args.key)

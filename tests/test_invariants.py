@@ -73,3 +73,15 @@ def test_lookups_keep_row_counts(spark, folder):
     assert resolve_media_name(log, d).count() == log.count()
     names = spark.read.parquet(f"{folder}/app_names.parquet")
     assert resolve_app_name(log, names).count() == log.count()
+
+
+def test_shared_scan_dimension_reports_equal_single_reports(spark, folder):
+    from adlens.plans.reports import run_dimension_reports
+    from tests.oracle import rows_of
+
+    log = read_ad_log(spark, f"{folder}/ad_log.parquet")
+    shared = run_dimension_reports(spark, f"{folder}/ad_log.parquet")
+    assert rows_of(shared["carrier"]) == rows_of(reports.carrier_report(log))
+    assert rows_of(shared["network"]) == rows_of(reports.network_report(log))
+    assert rows_of(shared["device_type"]) == rows_of(reports.device_type_report(log))
+    assert rows_of(shared["os"]) == rows_of(reports.os_report(log))

@@ -13,6 +13,8 @@ def test_ingest_then_report_programs(spark, data_dir, scratch):
     assert len(log.columns) == 85 and log.count() > 0
     assert main(["location-counts", f"{scratch}/log", f"{scratch}/counts"]) == 0
     assert spark.read.json(f"{scratch}/counts").count() > 0
+    assert main(["dimension-reports", f"{scratch}/log", f"{scratch}/dims"]) == 0
+    assert spark.read.parquet(f"{scratch}/dims/os").count() > 0
     assert main(["location-report", f"{scratch}/log", "--jdbc-url",
                  "jdbc:derby:memory:adlens_programs;create=true"]) == 0
 
