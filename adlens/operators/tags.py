@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.text import ident, not_blank_sql, strip_trailing_sql, utf16_length_sql
 from adlens.operators.dictionary import resolve_app_name
-from adlens.operators.geo import with_cell
+from adlens.operators.geo import extract_areas, with_cell
 from adlens.operators.identity import with_user_id
 from adlens.operators.joins import bounded_broadcast, lookup
 from adlens.schema import (
@@ -162,19 +162,24 @@ def effective_areas(cache: DataFrame, responses: DataFrame) -> DataFrame:
 
     A non-empty entry stays; a missing or empty entry takes the stored answer when there
     is one. Restricted to cells seen in the log this is exactly the refreshed cache, and
-    a lookup only ever asks about a seen cell.
+    a lookup only ever asks about a seen cell. Both inputs hold one row per cell; they
+    are combined with one aggregation by cell.
     """
-    from adlens.operators.geo import extract_areas
-
-    answered = extract_areas(responses).select("geohash", F.col("areas").alias("answer"),
+    none = F.lit(None).cast("string")
+    cached = cache.select("geohash", F.col("areas").alias("cached"), none.alias("answer"),
+                          F.lit(False).alias("answered"))
+    answered = extract_areas(responses).select("geohash", none.alias("cached"),
+                                               F.col("areas").alias("answer"),
                                                F.lit(True).alias("answered"))
-    both = cache.select("geohash", "areas").join(answered, "geohash", "full_outer")
+    per_cell = cached.unionByName(answered).groupBy("geohash").agg(
+        F.max("cached").alias("cached"), F.max("answer").alias("answer"),
+        F.max("answered").alias("answered"))
     areas = (
-        F.when(F.coalesce(F.col("areas") != "", F.lit(False)), F.col("areas"))
+        F.when(F.coalesce(F.col("cached") != "", F.lit(False)), F.col("cached"))
         .when(F.col("answered"), F.col("answer"))
-        .otherwise(F.col("areas"))
+        .otherwise(F.col("cached"))
     )
-    return both.select("geohash", areas.alias("areas"))
+    return per_cell.select("geohash", areas.alias("areas"))
 
 
 def prepare_events(
@@ -218,7 +223,9 @@ def generate_tags(
     all_entries = arrays[0] if len(arrays) == 1 else "concat(" + ", ".join(arrays) + ")"
     exploded = events.selectExpr("user_id", f"inline({all_entries})")
     if stop_words is not None and any(g.keyword for g in chosen):
-        stops = bounded_broadcast(stop_words.select(F.col("word").alias("stop")).distinct())
+        # Repeated stop words need no de-duplication: an anti-join only asks whether a
+        # match exists.
+        stops = bounded_broadcast(stop_words.select(F.col("word").alias("stop")))
         exploded = exploded.join(stops, "stop", "left_anti")
     return exploded.select("user_id", "tag", F.lit(1).cast("long").alias("weight"))
 
