@@ -85,3 +85,28 @@ def test_shared_scan_dimension_reports_equal_single_reports(spark, folder):
     assert rows_of(shared["network"]) == rows_of(reports.network_report(log))
     assert rows_of(shared["device_type"]) == rows_of(reports.device_type_report(log))
     assert rows_of(shared["os"]) == rows_of(reports.os_report(log))
+
+
+@pytest.mark.parametrize("build", [
+    lambda log, side: reports.location_report(log),
+    lambda log, side: reports.media_report(log, side["dict"]),
+    lambda log, side: reports.device_type_report(log),
+    lambda log, side: audits.blank_field_audit(log),
+    lambda log, side: tags.user_tag_weights(tags.event_tags(log, side["names"], side["areas"],
+                                                             side["stop"])),
+    lambda log, side: identity.user_id_source_mix(identity.user_ids(log)),
+])
+def test_results_do_not_depend_on_partitioning(spark, data_dir, build):
+    from tests.oracle import rows_of
+
+    folder = f"{data_dir}/odd"
+    log = read_ad_log(spark, f"{folder}/ad_log.parquet")
+    side = {
+        "dict": dedupe_dictionary(parse_app_dictionary(
+            spark.read.parquet(f"{folder}/app_dict_lines.parquet"))),
+        "names": spark.read.parquet(f"{folder}/app_names.parquet"),
+        "areas": tags.effective_areas(spark.read.parquet(f"{folder}/area_cache.parquet"),
+                                      spark.read.parquet(f"{folder}/geo_responses.parquet")),
+        "stop": spark.read.parquet(f"{folder}/stop_words.parquet"),
+    }
+    assert rows_of(build(log, side)) == rows_of(build(log.repartition(7), side))
