@@ -102,9 +102,20 @@ def merge_areas(cache: DataFrame, resolved_areas: DataFrame) -> DataFrame:
     return resolved_areas.select("geohash", "areas").unionByName(kept)
 
 
-def refresh_areas(cells: DataFrame, cache: DataFrame, responses: DataFrame) -> DataFrame:
-    """Read-through refresh: resolve the missing or empty cells seen in ``cells``."""
-    resolved = resolve_cells(unresolved_cells(cells, cache), responses)
+def refresh_areas(cells: DataFrame, cache: DataFrame, responses: DataFrame | None = None,
+                  resolver=None) -> DataFrame:
+    """Read-through refresh: resolve the missing or empty cells seen in ``cells``.
+
+    Answers come from stored ``responses`` or, when given, from ``resolver`` (see
+    :func:`resolve_cells_with`); store the result before reusing it.
+    """
+    pending = unresolved_cells(cells, cache)
+    if resolver is not None:
+        resolved = resolve_cells_with(pending, resolver)
+    elif responses is not None:
+        resolved = resolve_cells(pending, responses)
+    else:
+        raise ValueError("stored responses or a resolver is needed")
     return merge_areas(cache, extract_areas(resolved))
 
 

@@ -19,14 +19,16 @@ def area_cache_store(root: str) -> VersionedTable:
 
 
 def run_refresh_areas(spark: SparkSession, log: DataFrame, cache: DataFrame,
-                      responses: DataFrame, store: VersionedTable) -> DataFrame:
+                      responses: DataFrame | None, store: VersionedTable,
+                      resolver=None) -> DataFrame:
     """Resolves the missing or empty cells seen in ``log`` from ``responses`` and stores
     the whole cache as a new version of ``store``; returns that stored version.
 
     Each cell is asked once: cells are reduced to one row before the lookup, and the
-    answers are used from the stored version, never recomputed.
+    answers are used from the stored version, never recomputed. ``resolver`` replaces
+    the stored answers with a live service (see :func:`adlens.operators.geo.resolve_cells_with`).
     """
-    refreshed = geo.refresh_areas(geo.event_cells(log, keep=[]), cache, responses)
+    refreshed = geo.refresh_areas(geo.event_cells(log, keep=[]), cache, responses, resolver)
     store.commit(refreshed)
     return store.read(spark)
 

@@ -40,3 +40,20 @@ def test_resolver_service_fills_the_cache(spark):
     answered = geo.extract_areas(geo.resolve_cells_with(unresolved, stub_service))
     refreshed = dict(geo.merge_areas(cache, answered).collect())
     assert refreshed == {"ws000000": "Known", "wx4ew8qh": "area_wx,zone_w", "wx4ew8q1": ""}
+
+
+def test_refresh_with_a_service_stores_a_version(spark, data_dir, scratch):
+    from adlens.plans.areas import area_cache_store, run_refresh_areas
+    from adlens.sources.readers import read_ad_log
+
+    folder = f"{data_dir}/sf0.001"
+    log = read_ad_log(spark, f"{folder}/ad_log.parquet")
+    cache = spark.read.parquet(f"{folder}/area_cache.parquet")
+    store = area_cache_store(f"{scratch}/cache")
+    refreshed = run_refresh_areas(spark, log, cache, None, store, resolver=stub_service)
+    got = dict(refreshed.collect())
+    asked = [r.geohash for r in geo.unresolved_cells(geo.event_cells(log, keep=[]), cache).collect()]
+    assert asked
+    for cell in asked:
+        assert got[cell] == ("" if cell[-1].isdigit() else f"area_{cell[:2]},zone_{cell[:1]}")
+    assert set(got) == set(dict(cache.collect())) | set(asked)
