@@ -12,7 +12,8 @@ import sys
 
 from adlens.plans import areas, dictionary, ingest, profiles, reports
 from adlens.plans.common import LOCAL_JDBC_URL
-from adlens.schema import APP_NAMES_DDL
+from adlens.operators.reports import LOCATION_KEYS
+from adlens.schema import APP_NAMES_DDL, MEASURE_NAMES
 from adlens.session import build_session
 from adlens.sources.readers import read_ad_log, read_stop_words_text
 from adlens.streaming import running
@@ -88,6 +89,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--max-files", type=int)
+    p.add_argument("--compact", action="store_true",
+                   help="snapshot the report afterwards so later reads skip old batches")
 
     args = parser.parse_args(argv)
     spark = build_session(f"adlens-{args.program}")
@@ -124,6 +127,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.program == "stream-location-report":
         running.run_stream_location_report(spark, args.log_dir, args.checkpoint, args.output,
                                            args.max_files).awaitTermination()
+        if args.compact:
+            running.compact_running_aggregate(spark, args.output, LOCATION_KEYS, MEASURE_NAMES,
+                                              running.LOCATION_REPORT_DDL)
     return 0
 
 

@@ -36,3 +36,19 @@ def test_profile_programs_publish_refresh_and_build(spark, data_dir, scratch):
     assert main(args) == 0
     assert sorted(map(tuple, profile_store(store).read(spark).collect())) == first
     assert {r[1] for r in first} == {"20260501"}
+
+
+def test_stream_program_resumes_and_compacts(spark, data_dir, scratch):
+    from adlens.operators.reports import location_report
+    from adlens.sources.readers import read_ad_log
+    from adlens.streaming import running
+    from tests.oracle import rows_of
+
+    src = f"{data_dir}/sf0.001/ad_log.parquet"
+    read_ad_log(spark, src).repartition(2).write.parquet(f"{scratch}/incoming")
+    args = ["stream-location-report", f"{scratch}/incoming", "--checkpoint", f"{scratch}/ck",
+            "--output", f"{scratch}/out", "--max-files", "1", "--compact"]
+    assert main(args) == 0
+    assert main(args) == 0
+    got = rows_of(running.read_stream_location_report(spark, f"{scratch}/out"))
+    assert got == rows_of(location_report(read_ad_log(spark, src)))
