@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from adlens.functions.text import operand
 
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Java's decimal syntax with the characters up to U+0020 that it ignores at both ends.
 _DOUBLE_TEXT = (
-    r"\A[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)\z"
+    r"\A[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    r"[fFdD]?)[\x00-\x20]*\z"
 )
 
 
@@ -31,18 +32,14 @@ def parse_int_text_sql(c: str) -> str:
     return f"(CASE WHEN {int_text_is_valid_sql(c)} THEN try_cast({operand(c)} AS INT) ELSE 0 END)"
 
 
-def _trimmed_sql(c: str) -> str:
-    return f"regexp_replace({operand(c)}, r'{_EDGE_CONTROL}', '')"
-
-
 def double_text_is_valid_sql(c: str) -> str:
-    return f"coalesce({_trimmed_sql(c)} rlike r'{_DOUBLE_TEXT}', false)"
+    return f"coalesce({operand(c)} rlike r'{_DOUBLE_TEXT}', false)"
 
 
 def parse_double_text_sql(c: str) -> str:
-    digits = f"regexp_replace({_trimmed_sql(c)}, r'[fFdD]\\z', '')"
+    # Text that passes the check casts with Java's own parser (edges and suffix included).
     return (f"(CASE WHEN {double_text_is_valid_sql(c)} "
-            f"THEN coalesce(try_cast({digits} AS DOUBLE), 0.0D) ELSE 0.0D END)")
+            f"THEN coalesce(try_cast({operand(c)} AS DOUBLE), 0.0D) ELSE 0.0D END)")
 
 
 def int_text_is_valid(c: str) -> Column:

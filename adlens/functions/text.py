@@ -30,7 +30,9 @@ def operand(c: str) -> str:
 
 
 def not_blank_sql(c: str) -> str:
-    return f"coalesce({operand(c)} rlike r'{_HAS_NON_WHITESPACE}', false)"
+    # '' is decided without the regex: most device-id columns of an event are empty.
+    t = operand(c)
+    return f"coalesce({t} <> '' AND {t} rlike r'{_HAS_NON_WHITESPACE}', false)"
 
 
 def is_blank_sql(c: str) -> str:
@@ -50,7 +52,10 @@ def is_blank(c: Column | str) -> Column:
 
 
 def utf16_length_sql(c: str) -> str:
-    return f"(octet_length(encode({operand(c)}, 'UTF-16BE')) div 2)"
+    # Pure ASCII text (as many bytes as characters) needs no re-encoding.
+    t = operand(c)
+    return (f"(CASE WHEN octet_length({t}) = char_length({t}) THEN char_length({t}) "
+            f"ELSE octet_length(encode({t}, 'UTF-16BE')) div 2 END)")
 
 
 def utf16_length(c: Column | str) -> Column:
