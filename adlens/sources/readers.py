@@ -17,9 +17,21 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def spread_small(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads an input with fewer splits than the session has cores over all cores.
+
+    A table stored as a few large row groups is read by a few tasks; the per-event work
+    that follows (parsing, tagging) then runs on a few cores. A round-robin repartition
+    fixes that for small inputs; an input with at least ``min_partitions`` splits (any
+    large table) is returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
     """The typed 85-column log stored as Parquet."""
-    return spark.read.schema(AD_LOG_SCHEMA).parquet(path)
+    return spread_small(spark.read.schema(AD_LOG_SCHEMA).parquet(path))
 
 
 def read_text_with_position(spark: SparkSession, path: str) -> DataFrame:
@@ -48,5 +60,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, value)`` lines: a Parquet table of them, or a text file numbered in
     file order by :func:`read_text_with_position`."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("line_no", "value")
+        return spread_small(spark.read.parquet(path).select("line_no", "value"))
     return read_text_with_position(spark, path)
