@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from adlens.functions.text import ident, is_blank_sql
 from adlens.schema import STRING_COLUMNS
 
-# Relative standard deviation of the distinct-user sketches: 1% keeps nearly every
-# group within 5% of the exact count.
-APPROX_RSD = 0.01
+# Relative standard deviation of the distinct-user sketches. 2% (4,096 registers per
+# group) puts a 5% error at about 2.9 standard deviations, so well under 1% of groups
+# miss a 5% tolerance, at a quarter of the sketch size that 1% would need.
+APPROX_RSD = 0.02
 
 
 def blank_field_audit(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
