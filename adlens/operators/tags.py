@@ -44,7 +44,8 @@ def _lit(text: str) -> str:
 
 def ad_slot_type_tag() -> str:
     """'LC' and the slot type on two digits at least (LC03, LC12, LC123); none for <= 0."""
-    return "CASE WHEN adspacetype >= 1 THEN format_string('LC%02d', adspacetype) END"
+    return ("CASE WHEN adspacetype >= 10 THEN concat('LC', CAST(adspacetype AS STRING)) "
+            "WHEN adspacetype >= 1 THEN concat('LC0', CAST(adspacetype AS STRING)) END")
 
 
 def ad_slot_name_tag() -> str:

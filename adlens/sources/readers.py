@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.schema import AD_LOG_SCHEMA
+from adlens.sources.files import total_size
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -17,16 +18,26 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def spread_small(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads an input with fewer splits than the session has cores over all cores.
+# Inputs up to this size (compressed) may be spread over the cores; anything larger is
+# read as it is split, never shuffled for parallelism.
+SPREAD_MAX_BYTES = 1 << 30
 
-    A table stored as a few large row groups is read by a few tasks; the per-event work
-    that follows (parsing, tagging) then runs on a few cores. A round-robin repartition
-    fixes that for small inputs; an input with at least ``min_partitions`` splits (any
-    large table) is returned unchanged, so no shuffle is added at scale.
+
+def spread_small(df: DataFrame, min_partitions: int | None = None,
+                 max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spreads a small input with fewer splits than the session has cores over all cores.
+
+    A small table stored as one or a few row groups is read by a few tasks; the
+    per-event work that follows (parsing, tagging) then runs on a few cores. A round-robin
+    repartition fixes that. An input with at least ``min_partitions`` splits, or larger
+    than ``max_bytes``, is returned unchanged, so no shuffle is ever added at scale.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if total_size(df.inputFiles(), stop_above=max_bytes) > max_bytes:
+        return df
+    return df.repartition(target)
 
 
 def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
