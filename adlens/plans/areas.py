@@ -38,11 +38,11 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cache(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(tables(folder).path(AREA_CACHE))
+    return tables(folder).read(spark, AREA_CACHE)
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(tables(folder).path(GEO_RESPONSES))
+    return tables(folder).read(spark, GEO_RESPONSES)
 
 
 def event_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,7 @@ def publish_app_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(folder)
     store = app_name_store(output_folder(spark, "app_names"))
     return run_publish(spark, t.path(APP_DICT_LINES), store,
-                       current=spark.read.parquet(t.path(APP_NAMES)))
+                       current=t.read(spark, APP_NAMES))
 
 
 def app_lookup_function(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def app_lookup_function(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """The stop-word list as a set of exact words."""
-    return spark.read.parquet(tables(folder).path(STOP_WORDS)).select("word").distinct()
+    return tables(folder).read(spark, STOP_WORDS).select("word").distinct()
 
 
 # ---- expected results as SQL over the same tables --------------------------------

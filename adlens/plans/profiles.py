@@ -78,7 +78,7 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(tables(folder).path(name))
+    return tables(folder).read(spark, name)
 
 
 def _areas(spark: SparkSession, folder: str) -> DataFrame:

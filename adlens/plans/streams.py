@@ -23,10 +23,10 @@ def stream_user_tag_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the tag-weight stream over everything available, then reads the weights."""
     t = tables(folder)
     run = output_folder(spark, "stream_user_tag_weights")
-    areas = effective_areas(spark.read.parquet(t.path(AREA_CACHE)),
-                            spark.read.parquet(t.path(GEO_RESPONSES)))
+    areas = effective_areas(t.read(spark, AREA_CACHE),
+                            t.read(spark, GEO_RESPONSES))
     query = running.run_stream_user_tag_weights(
-        spark, t.path(AD_LOG), spark.read.parquet(t.path(APP_NAMES)), areas,
-        spark.read.parquet(t.path(STOP_WORDS)), f"{run}/checkpoint", f"{run}/weights")
+        spark, t.path(AD_LOG), t.read(spark, APP_NAMES), areas,
+        t.read(spark, STOP_WORDS), f"{run}/checkpoint", f"{run}/weights")
     query.awaitTermination()
     return running.read_stream_user_tag_weights(spark, f"{run}/weights")

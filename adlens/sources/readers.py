@@ -71,5 +71,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, value)`` lines: a Parquet table of them, or a text file numbered in
     file order by :func:`read_text_with_position`."""
     if path.rstrip("/").endswith(".parquet"):
-        return spread_small(spark.read.parquet(path).select("line_no", "value"))
+        return spread_small(spark.read.schema("line_no bigint, value string").parquet(path))
     return read_text_with_position(spark, path)
