@@ -32,8 +32,13 @@ def spread_small(df: DataFrame, min_partitions: int | None = None,
     repartition fixes that. An input with at least ``min_partitions`` splits, or larger
     than ``max_bytes``, is returned unchanged, so no shuffle is ever added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) read the input as it is split.
+        return df
+    if splits >= target:
         return df
     if total_size(df.inputFiles(), stop_above=max_bytes) > max_bytes:
         return df
