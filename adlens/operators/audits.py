@@ -49,7 +49,8 @@ def tag_reach(tags: DataFrame) -> DataFrame:
 def top_tags(reach: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` tags with the most rows, ties by tag text, ranked 1..k.
 
-    Each task keeps its own top ``k`` before the merge, so only ``k`` rows per task move.
+    Each task keeps its own top ``k`` before the merge, so only ``k`` rows per task move,
+    and the ranking window sees only the final ``k`` rows.
     """
     top = reach.orderBy(F.desc("events"), F.asc("tag")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("events"), F.asc("tag")))
