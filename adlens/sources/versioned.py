@@ -50,45 +50,54 @@ class VersionedTable:
         info = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
         return [i.base_name for i in info if i.type == pafs.FileType.Directory]
 
-    def _versions(self, fs: pafs.FileSystem, path: str, committed: bool) -> list[int]:
+    def _versions(self, fs: pafs.FileSystem, path: str) -> list[int]:
+        """All version numbers under ``path``, committed or not, newest first."""
         out = []
         for name in self._children(fs, path):
             m = _VERSION_DIR.match(name)
-            if not m:
-                continue
-            if committed:
-                marker = fs.get_file_info(f"{path}/{name}/{MARKER}")
-                if marker.type != pafs.FileType.File:
-                    continue
-            out.append(int(m.group(1)))
-        return sorted(out)
-
-    def _partition_dirs(self, fs: pafs.FileSystem, base: str) -> dict[str, str]:
+            if m:
+                out.append(int(m.group(1)))
+        return sorted(out, reverse=True)
+
+    def _latest_committed(self, fs: pafs.FileSystem, path: str) -> int | None:
+        """Newest committed version under ``path``; markers are checked newest first, so
+        this usually costs one listing and one metadata request."""
+        for version in self._versions(fs, path):
+            marker = fs.get_file_info(f"{path}/version={version:08d}/{MARKER}")
+            if marker.type == pafs.FileType.File:
+                return version
+        return None
+
+    def _partition_dirs(self, fs: pafs.FileSystem, base: str,
+                        values: list[str] | None = None) -> dict[str, str]:
         prefix = f"{self.partition}="
+        if values is not None:
+            return {v: f"{base}/{prefix}{v}" for v in values}
         return {n[len(prefix):]: f"{base}/{n}" for n in self._children(fs, base)
                 if n.startswith(prefix)}
 
-    def current_versions(self) -> dict[str | None, int]:
-        """Latest committed version per partition value (key ``None`` when unpartitioned)."""
+    def current_versions(self, partitions: list[str] | None = None) -> dict[str | None, int]:
+        """Latest committed version per partition value (key ``None`` when unpartitioned);
+        ``partitions`` limits the listing to some values."""
         fs, base = self._fs()
         if self.partition is None:
-            versions = self._versions(fs, base, committed=True)
-            return {None: versions[-1]} if versions else {}
+            latest = self._latest_committed(fs, base)
+            return {} if latest is None else {None: latest}
         out = {}
-        for value, path in self._partition_dirs(fs, base).items():
-            versions = self._versions(fs, path, committed=True)
-            if versions:
-                out[value] = versions[-1]
+        for value, path in self._partition_dirs(fs, base, partitions).items():
+            latest = self._latest_committed(fs, path)
+            if latest is not None:
+                out[value] = latest
         return out
 
-    def _next_version(self) -> int:
+    def _next_version(self, partitions: list[str] | None = None) -> int:
+        """One more than any version, committed or not, of the partitions written."""
         fs, base = self._fs()
-        seen = []
         if self.partition is None:
-            seen = self._versions(fs, base, committed=False)
+            seen = self._versions(fs, base)
         else:
-            for path in self._partition_dirs(fs, base).values():
-                seen += self._versions(fs, path, committed=False)
+            seen = [v for path in self._partition_dirs(fs, base, partitions).values()
+                    for v in self._versions(fs, path)]
         return (max(seen) + 1) if seen else 1
 
     def _version_path(self, version: int, value: str | None = None) -> str:
@@ -102,9 +111,7 @@ class VersionedTable:
     def read(self, spark: SparkSession, partitions: list[str] | None = None) -> DataFrame:
         """The current table; ``partitions`` limits a partitioned table to some values."""
         schema = struct_of(self.schema)
-        current = self.current_versions()
-        if partitions is not None:
-            current = {k: v for k, v in current.items() if k in set(partitions)}
+        current = self.current_versions(partitions)
         if not current:
             return spark.createDataFrame([], schema)
         paths = [self._version_path(v, k) for k, v in sorted(current.items(), key=lambda kv: str(kv[0]))]
@@ -129,7 +136,7 @@ class VersionedTable:
     def read_partition(self, spark: SparkSession, value: str,
                        base: DataFrame | None = None) -> DataFrame:
         """One partition: its current version here, else its rows in ``base`` (if any)."""
-        if value in self.current_versions() or base is None:
+        if value in self.current_versions([value]) or base is None:
             return self.read(spark, [value])
         columns = [f.name for f in struct_of(self.schema).fields]
         return base.where(F.col(self.partition) == value).select(*columns)
@@ -143,10 +150,10 @@ class VersionedTable:
         value it contains; ``partition_values`` names them (found with a distinct query
         on the partition column when omitted). Partitions absent from ``df`` are untouched.
         """
-        version = self._next_version()
         fs, base = self._fs()
         columns = [f.name for f in struct_of(self.schema).fields]
         if self.partition is None:
+            version = self._next_version()
             path = self._version_path(version)
             df.select(*columns).write.mode("errorifexists").parquet(path)
             self._mark(fs, path)
@@ -156,6 +163,7 @@ class VersionedTable:
         for value in partition_values:
             if value is None or not _SAFE_VALUE.match(value):
                 raise ValueError(f"unsupported {self.partition} value: {value!r}")
+        version = self._next_version(partition_values)
         (
             df.select(*columns)
             .withColumn("version", F.lit(f"{version:08d}"))
