@@ -88,7 +88,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("log_dir")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--output", required=True)
-    p.add_argument("--max-files", type=int)
+    p.add_argument("--max-files", type=int, default=running.DEFAULT_MAX_FILES)
     p.add_argument("--compact", action="store_true",
                    help="snapshot the report afterwards so later reads skip old batches")
 

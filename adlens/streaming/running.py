@@ -26,9 +26,13 @@ from adlens.sources.files import filesystem, is_file
 from adlens.sources.versioned import MARKER
 
 BATCH_COLUMN = "batch_id"
+# New files taken per micro-batch by default: a large backlog is worked off in bounded
+# batches (an available-now run keeps going until it has caught up).
+DEFAULT_MAX_FILES = 1000
 
 
-def read_log_stream(spark: SparkSession, log_path: str, max_files: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, log_path: str,
+                    max_files: int | None = DEFAULT_MAX_FILES) -> DataFrame:
     """The log folder as a stream with the fixed 85-column schema.
 
     A path naming a single Parquet file streams that file through its folder, filtered
@@ -142,7 +146,8 @@ TAG_WEIGHTS_DDL = "user_id string, tag string, weight bigint"
 
 
 def run_stream_location_report(spark: SparkSession, log_path: str, checkpoint: str,
-                               output: str, max_files: int | None = None) -> StreamingQuery:
+                               output: str,
+                               max_files: int | None = DEFAULT_MAX_FILES) -> StreamingQuery:
     """Processes all log files not yet seen, updating the running location funnel."""
     stream = read_log_stream(spark, log_path, max_files)
     return start_running_aggregate(measures.funnel_report(stream, LOCATION_KEYS),
@@ -156,7 +161,8 @@ def read_stream_location_report(spark: SparkSession, output: str) -> DataFrame:
 
 def run_stream_user_tag_weights(
     spark: SparkSession, log_path: str, app_names: DataFrame, areas: DataFrame,
-    stop_words: DataFrame, checkpoint: str, output: str, max_files: int | None = None,
+    stop_words: DataFrame, checkpoint: str, output: str,
+    max_files: int | None = DEFAULT_MAX_FILES,
 ) -> StreamingQuery:
     """Processes all log files not yet seen, updating running tag weights per user.
 
