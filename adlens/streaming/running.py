@@ -87,25 +87,38 @@ def _snapshots(output: str) -> dict[int, str]:
     return found
 
 
-def _batch_ids(output: str) -> list[int]:
+def _batch_ids(output: str, committed: bool = False) -> list[int]:
+    """Batch ids written under ``output``; with ``committed``, only batches whose write
+    job finished (Spark's ``_SUCCESS`` marker), so a batch caught mid-commit is skipped."""
     fs, base = filesystem(output)
     prefix = f"{BATCH_COLUMN}="
-    return [int(e.base_name[len(prefix):])
-            for e in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-            if e.type == pafs.FileType.Directory and e.base_name.startswith(prefix)]
+    ids = []
+    for e in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        if e.type != pafs.FileType.Directory or not e.base_name.startswith(prefix):
+            continue
+        if committed and fs.get_file_info(f"{base}/{e.base_name}/_SUCCESS").type != pafs.FileType.File:
+            continue
+        ids.append(int(e.base_name[len(prefix):]))
+    return sorted(ids)
 
 
 def _current(spark: SparkSession, output: str, keys: list[str], values: list[str],
              schema: str, upto: int | None = None) -> DataFrame:
-    rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(output)
-    if upto is not None:
-        rows = rows.where(F.col(BATCH_COLUMN) <= upto)
     usable = {k: v for k, v in _snapshots(output).items() if upto is None or k <= upto}
-    if usable:
-        last = max(usable)
-        snapshot = spark.read.schema(schema).parquet(usable[last])
-        rows = rows.where(F.col(BATCH_COLUMN) > last).unionByName(
-            snapshot.withColumn(BATCH_COLUMN, F.lit(last).cast("long")))
+    last = max(usable) if usable else None
+    batches = [b for b in _batch_ids(output, committed=True)
+               if (last is None or b > last) and (upto is None or b <= upto)]
+    parts = []
+    if batches:
+        paths = [f"{output}/{BATCH_COLUMN}={b:012d}" for b in batches]
+        parts.append(spark.read.schema(f"{schema}, {BATCH_COLUMN} long")
+                     .option("basePath", output).parquet(*paths))
+    if last is not None:
+        parts.append(spark.read.schema(schema).parquet(usable[last])
+                     .withColumn(BATCH_COLUMN, F.lit(last).cast("long")))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
@@ -124,7 +137,7 @@ def compact_running_aggregate(spark: SparkSession, output: str, keys: list[str],
                               values: list[str], schema: str) -> int | None:
     """Writes the report as of the latest written batch as a snapshot, so later reads skip
     every batch it covers. Safe while the stream keeps writing; returns the batch id."""
-    batches = _batch_ids(output)
+    batches = _batch_ids(output, committed=True)
     if not batches:
         return None
     upto = max(batches)
