@@ -98,3 +98,17 @@ def test_user_id_matches_first_non_blank(spark, rows):
     got = {r.sessionid: r.user_id for r in with_user_id(log).select("sessionid", "user_id").collect()}
     expected = {str(i): python_user_id(r) for i, r in enumerate(rows)}
     assert got == {k: v for k, v in expected.items() if v is not None}
+
+
+JSONISH = st.text(alphabet=list('{}[]":,0123 abnmesturlgoAdCpBiy'), max_size=60)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), JSONISH), min_size=1, max_size=50))
+def test_area_extraction_never_fails_or_returns_null(spark, responses):
+    from adlens.functions import areas_from_response
+
+    # Made-up, mostly malformed geocoder answers.
+    df = spark.createDataFrame([(r,) for r in responses], "r string")
+    got = [row[0] for row in df.select(areas_from_response(F.col("r"))).collect()]
+    assert all(v is not None for v in got)
