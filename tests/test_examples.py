@@ -232,3 +232,19 @@ def test_preview_is_the_smallest_session_ids(spark, data_dir):
                    key=lambda s: (s is not None, s.encode() if s is not None else b""))
     got = [r.sessionid for r in reports.preview(log).collect()]
     assert got == every[:20]
+
+
+def test_caller_rules_through_the_extension_point(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up events for the test.
+    log = make_log(spark, [{"imei": "u1", "provincename": "North", "keywords": "a|b"},
+                           {"imei": "u2", "provincename": ""}])
+    events = identity.with_user_id(log)
+    rules = [
+        tags.rule_from_tag(F.when(F.col("provincename") != "", F.concat(F.lit("P:"), "provincename")), 5),
+        F.transform(F.split("keywords", r"\|"), lambda w: F.struct(w.alias("tag"), F.lit(2).alias("weight"))),
+        F.lit(None).cast("array<struct<tag:string,weight:bigint>>"),
+    ]
+    got = sorted(tuple(r) for r in tags.apply_tag_rules(events, rules).collect())
+    assert got == [("IM: u1", "P:North", 5), ("IM: u1", "a", 2), ("IM: u1", "b", 2), ("IM: u2", "", 2)]
