@@ -35,12 +35,30 @@ def bounded_broadcast(side: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BY
     return F.broadcast(side) if fits_broadcast(side, max_bytes) else side
 
 
+# Salts of a streaming lookup whose side table is too large to broadcast.
+STREAM_SALTS = 16
+
+
 def lookup(
     big: DataFrame,
     side: DataFrame,
     on: str | list[str],
     how: str = "left",
     max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+    salts: int = STREAM_SALTS,
 ) -> DataFrame:
-    """Equi-join of a large table to a keyed side table, broadcasting it when small."""
-    return big.join(bounded_broadcast(side, max_bytes), on=on, how=how)
+    """Equi-join of a large table to a keyed side table, broadcasting it when small.
+
+    A batch join of a larger side is left to adaptive execution, which splits skewed
+    keys. A streaming join has no adaptive execution, so there the side is replicated
+    over ``salts`` salts and each row of ``big`` takes one by a hash of the whole row: a
+    key holding a large share of the events is spread over ``salts`` tasks.
+    """
+    if fits_broadcast(side, max_bytes):
+        return big.join(F.broadcast(side), on=on, how=how)
+    if not big.isStreaming or salts <= 1:
+        return big.join(side, on=on, how=how)
+    keys = [on] if isinstance(on, str) else list(on)
+    salted_big = big.withColumn("_salt", F.pmod(F.hash(*big.columns), F.lit(salts)))
+    salted_side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_side, on=keys + ["_salt"], how=how).drop("_salt")

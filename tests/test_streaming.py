@@ -63,3 +63,24 @@ def test_compacted_report_equals_full_read(spark, data_dir, scratch):
     assert upto is not None
     assert rows_of(running.read_stream_location_report(spark, out)) == before
     assert before == rows_of(reports.location_report(read_ad_log(spark, src)))
+
+
+def test_salted_stream_lookup_matches_batch(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from adlens.operators.joins import lookup
+
+    folder = f"{data_dir}/sf0.001"
+    incoming = f"{scratch}/incoming"
+    split_log(spark, f"{folder}/ad_log.parquet", incoming, 2)
+    names = spark.read.parquet(f"{folder}/app_names.parquet")
+    stream = running.read_log_stream(spark, incoming).select("sessionid", "appid")
+    joined = lookup(stream, names, "appid", how="left", max_bytes=0)
+    counts = joined.groupBy("appname").agg(F.count(F.lit(1)).alias("n"))
+    out = f"{scratch}/out"
+    running.start_running_aggregate(counts, f"{scratch}/ck", out).awaitTermination()
+    got = rows_of(running.read_running_aggregate(spark, out, ["appname"], ["n"],
+                                                 "appname string, n bigint"))
+    batch = read_ad_log(spark, f"{folder}/ad_log.parquet").select("sessionid", "appid") \
+        .join(names, "appid", "left").groupBy("appname").agg(F.count(F.lit(1)).alias("n"))
+    assert got == rows_of(batch)
