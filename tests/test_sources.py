@@ -57,3 +57,16 @@ def test_refresh_with_a_service_stores_a_version(spark, data_dir, scratch):
     for cell in asked:
         assert got[cell] == ("" if cell[-1].isdigit() else f"area_{cell[:2]},zone_{cell[:1]}")
     assert set(got) == set(dict(cache.collect())) | set(asked)
+
+
+def test_spread_small_only_touches_small_inputs(spark, data_dir, scratch):
+    from adlens.sources.readers import spread_small
+
+    small = spark.read.parquet(f"{data_dir}/sf0.001/ad_log.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_small(small).rdd.getNumPartitions() == max(cores, small.rdd.getNumPartitions())
+    assert spread_small(small, max_bytes=0).rdd.getNumPartitions() == small.rdd.getNumPartitions()
+    many = small.repartition(cores * 2)
+    many.write.parquet(f"{scratch}/many")
+    split = spark.read.parquet(f"{scratch}/many")
+    assert spread_small(split, min_partitions=1) is split
