@@ -1,0 +1,42 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adlens.llm.common import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Links every larger neighbour of a node to the least node next to it."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    return (both.join(least, "a").where("b > a")
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links every node and its smaller neighbours to the least of them."""
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("least"))
+    return (down.join(least, "a")
+            .select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                    F.col("least").alias("b"))
+            .unionByName(least.withColumnRenamed("least", "b")).distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for edges ``(a, b)`` of different nodes: the least node that can
+    be reached. Nodes that are the least of their component are not listed.
+
+    Alternates the two star steps until every component is a star around its least node,
+    which takes a number of steps that is logarithmic in practice. No step gathers the
+    neighbours of a node in one place.
+    """
+    while True:
+        edges = stored(_small_star(_large_star(edges)), "components")
+        inner = edges.select(F.col("b").alias("a")).distinct().join(edges, "a", "left_semi")
+        several = edges.groupBy("a").count().where("count > 1").select("a")
+        if inner.unionByName(several).isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
