@@ -280,7 +280,9 @@ def repeated_spans(docs: DataFrame, settings: Settings = Settings(), keep_first:
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     segments = stored(_segments(docs, settings), "repeat-segments")
-    anchors = segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored, so that the join below can split the segments of a hot anchor.
+    anchors = stored(segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+                     "repeat-anchors")
     again = stored(segments.join(anchors, "anchor"), "repeat-candidates")
     contents = stored(
         again.groupBy("anchor", "content")
