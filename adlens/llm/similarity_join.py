@@ -39,6 +39,7 @@ from adlens.llm.shingles import WordHashes, shingle_set
 BAND_RATIO = 1.5
 # Times that a set may be hashed anew before empty subsets are indexed too.
 SEEDS = 4
+COMMON = 0.02
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,7 @@ def allocation(low: int, high: int, percent: int, sets: int) -> tuple[int, int]:
 
     The cost is the number of index entries of a set and the number of unrelated sets that
     it meets by chance: those whose subset is, like its own, made of common shingles only.
+    COMMON is the share of such shingles that is assumed; it affects the cost alone.
     """
     need, size = most_differences(2 * high, percent) + 1, (low + high) / 2
     if need == 1:
@@ -74,7 +76,7 @@ def allocation(low: int, high: int, percent: int, sets: int) -> tuple[int, int]:
         # Room for the empty subsets to be expected.
         segments += math.ceil(2 * segments * math.exp(-size / segments))
         load = size / segments
-        cost = segments + deletion * load + segments * sets * math.exp(-1.8 * load)
+        cost = segments + deletion * load + segments * COMMON * sets * math.exp(-2 * (1 - COMMON) * load)
         if best is None or cost < best[0]:
             best = cost, segments - deletion, deletion
     return best[1], best[2]
