@@ -10,7 +10,9 @@ Empty subsets match far too often and are left out. Every set checks that the se
 has left still guarantee a match, and otherwise hashes its shingles anew; that keeps the
 guarantee for pairs, because both partners then do so or one of them has enough.
 
-Sets that share a subset are compared exactly. Equal sets are one class from the start. In
+Sets that share a subset are compared exactly, after a cheap test that never rejects a
+similar pair: how often shingles fall into each of 512 cells can differ by no more than the
+sets do. Equal sets are one class from the start. In
 a bucket, each class is first compared with the one before it and with the first; of what
 remains, only classes that are not connected yet are compared with each other.
 
@@ -40,6 +42,9 @@ BAND_RATIO = 1.5
 # Times that a set may be hashed anew before empty subsets are indexed too.
 SEEDS = 4
 COMMON = 0.02
+CELLS = 512
+# Sets sent to every task when they are picked out of the documents; more are joined by shuffle.
+MOST_SENT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -73,8 +78,9 @@ def allocation(low: int, high: int, percent: int, sets: int) -> tuple[int, int]:
     best = None
     for deletion in range(0, need // 2 + 1, max(1, need // 64)):
         segments = need - deletion
-        # Room for the empty subsets to be expected.
-        segments += math.ceil(2 * segments * math.exp(-size / segments))
+        # Room for the empty subsets that the smallest partner is likely to have.
+        empty = segments * math.exp(-low * percent / 100 / segments)
+        segments += math.ceil(empty + 1.5 * math.sqrt(empty))
         load = size / segments
         cost = segments + deletion * load + segments * COMMON * sets * math.exp(-2 * (1 - COMMON) * load)
         if best is None or cost < best[0]:
@@ -132,17 +138,40 @@ def index_entries(shingles: np.ndarray, percent: int, all_bands: tuple[Band, ...
 
 
 def _digests(docs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_id)``: equal sets have equal ids."""
+    """``(doc_id, n_shingles, set_id, cells)``: equal sets have equal ids; ``cells`` says how
+    many shingles, 255 at most, fall into each cell."""
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in blocks(batches, "text"):
             sets = [shingle_set(t, hashes, width) for t in bytes_of(batch, "text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()),
-                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())],
-                names=["doc_id", "n_shingles", "set_id"])
+                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                 pa.array([cells_of(s) for s in sets], pa.binary())],
+                names=["doc_id", "n_shingles", "set_id", "cells"])
 
-    return docs.mapInArrow(digest, "doc_id long, n_shingles long, set_id binary")
+    return docs.mapInArrow(digest, "doc_id long, n_shingles long, set_id binary, cells binary")
+
+
+def cells_of(shingles: np.ndarray) -> bytes:
+    cells = np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+    return np.minimum(cells, 255).astype(np.uint8).tobytes()
+
+
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose cells do not show that the sets differ too much."""
+    def test(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+                     for c in ("cells_a", "cells_b")]
+            sizes = batch.column("n").to_numpy() + batch.column("m").to_numpy()
+            close = np.abs(cells[0] - cells[1]).sum(axis=1) <= most_differences(sizes, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(close))
+
+    a = classes.select(F.col("class").alias("a"), "n", F.col("cells").alias("cells_a"))
+    b = classes.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("cells").alias("cells_b"))
+    return (pairs.join(a, "a").join(b, "b").select("a", "b", "n", "m", "cells_a", "cells_b")
+            .mapInArrow(test, "a long, b long"))
 
 
 def _entries(docs: DataFrame, width: int, percent: int, all_bands: tuple[Band, ...]) -> DataFrame:
@@ -184,14 +213,18 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(make, "doc_id long, shingles array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough, by exact comparison."""
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of documents whose sets are similar enough, by exact comparison."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "shingle-compared")
+    needed = F.broadcast(needed) if needed.count() <= MOST_SENT else needed
+    sets = stored(_sets(docs.join(needed, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "shingle-sets")
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(a, "a").join(b, "b")
-            .select("a", "b", F.size("of_a").alias("n"), F.size("of_b").alias("m"), shared.alias("both"))
-            .where(F.expr(f"100L * both >= {percent}L * (n + m - both)")).select("a", "b"))
+    found = (pairs.join(a, "a").join(b, "b")
+             .select("a", "b", F.size("of_a").alias("n"), F.size("of_b").alias("m"), shared.alias("both"))
+             .where(F.expr(f"100L * both >= {percent}L * (n + m - both)")).select("a", "b"))
+    return stored(found, "shingle-links")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -204,7 +237,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     digests = stored(_digests(docs, width), "shingle-digests")
     classes = stored(
         digests.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("class"), F.first("n_shingles").alias("n")), "shingle-classes")
+        .agg(F.min("doc_id").alias("class"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells")),
+        "shingle-classes")
     sets, largest = classes.agg(F.count("*"), F.max("n")).first()
     if not sets:
         return digests.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -215,8 +249,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 F.expr(f"lead(doc_id) over ({in_order})").alias("after"))
         .where("before is not null or after is not null").select("entry", "doc_id")
     )
-    class_of = (digests.where("n_shingles > 0 and doc_id is not null").join(classes, "set_id")
-                .select("doc_id", "class", "n"))
+    class_of = (digests.where("n_shingles > 0 and doc_id is not null").select("doc_id", "set_id")
+                .join(classes.select("set_id", "class", "n"), "set_id").select("doc_id", "class", "n"))
     members = stored(shared.join(class_of, "doc_id").select("entry", "class", "n").distinct(), "shingle-buckets")
     in_order = "partition by entry order by class"
     near = (
@@ -228,10 +262,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     fits = f"100L * least(n, m) >= {percent}L * greatest(n, m)"
     first_pairs = stored(near.where(fits).select("a", "b").distinct(), "shingle-pairs")
-    taking_part = members.select(F.col("class").alias("doc_id")).distinct()
-    shingles = stored(_sets(docs.join(taking_part, "doc_id", "left_semi"), width)
-                      .dropDuplicates(["doc_id"]), "shingle-sets")
-    links = stored(_similar(first_pairs, shingles, percent), "shingle-links")
+    links = _similar(stored(_possible(first_pairs, classes, percent), "shingle-possible"), docs, width, percent)
     groups = connected_components(links)
     labelled = (members.join(groups, F.col("class") == F.col("node"), "left")
                 .select("entry", "class", "n", F.coalesce("component", "class").alias("component")))
@@ -243,8 +274,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rest = (a.join(b, "entry").where(f"x < y and {fits}")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(first_pairs, ["a", "b"], "left_anti"))
-    more = stored(_similar(rest, shingles, percent), "shingle-links")
-    if not more.isEmpty():
+    rest = stored(_possible(rest, classes, percent), "shingle-possible")
+    more = None if rest.isEmpty() else _similar(rest, docs, width, percent)
+    if more is not None and not more.isEmpty():
         groups = connected_components(
             more.unionByName(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))))
     found = (classes.join(groups, F.col("class") == F.col("node"), "left")
