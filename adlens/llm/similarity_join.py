@@ -14,7 +14,9 @@ Sets that share a subset are compared exactly, after a cheap test that never rej
 similar pair: how often shingles fall into each of 512 cells can differ by no more than the
 sets do. Equal sets are one class from the start. In
 a bucket, each class is first compared with the one before it and with the first; of what
-remains, only classes that are not connected yet are compared with each other.
+remains, only classes that are not connected yet are compared with each other. A subset that
+many unconnected classes share, such as a piece of boilerplate, is treated like an empty one:
+only classes that cannot do without it are compared there.
 
 Defined results: a null or empty text has no shingles and links to nothing; rows that repeat
 an id are judged by their own text; a null id takes no part and has no component; other
@@ -43,6 +45,8 @@ BAND_RATIO = 1.5
 SEEDS = 4
 COMMON = 0.02
 CELLS = 512
+# Unconnected classes in a bucket from which on it is crowded.
+CROWD = 8
 # Sets sent to every task when they are picked out of the documents; more are joined by shuffle.
 MOST_SENT = 1_000_000
 
@@ -78,9 +82,9 @@ def allocation(low: int, high: int, percent: int, sets: int) -> tuple[int, int]:
     best = None
     for deletion in range(0, need // 2 + 1, max(1, need // 64)):
         segments = need - deletion
-        # Room for the empty subsets that the smallest partner is likely to have.
+        # Room for the empty subsets that the smallest partner is likely to have, and for crowded ones.
         empty = segments * math.exp(-low * percent / 100 / segments)
-        segments += math.ceil(empty + 1.5 * math.sqrt(empty))
+        segments += math.ceil(empty + 1.5 * math.sqrt(empty)) + 1
         load = size / segments
         cost = segments + deletion * load + segments * COMMON * sets * math.exp(-2 * (1 - COMMON) * load)
         if best is None or cost < best[0]:
@@ -106,9 +110,10 @@ def _mix(values: np.ndarray, salt: int) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def band_entries(shingles: np.ndarray, band: Band) -> np.ndarray:
-    """The index entries of a set for one band."""
-    segments, entries = band.exact + band.deletion, []
+def band_entries(shingles: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray]:
+    """The index entries of a set for one band, and for each how many entries of its kind
+    the set can do without; -1 if it needs all. The top byte of an entry is its kind."""
+    segments, entries, spare = band.exact + band.deletion, [], []
     for seed in range(SEEDS + 1):
         mixed = _mix(shingles, 2 * seed + 1)
         segment = ((mixed >> np.uint64(32)) % np.uint64(segments)).astype(np.int64)
@@ -120,21 +125,28 @@ def band_entries(shingles: np.ndarray, band: Band) -> np.ndarray:
         subset = low.astype(np.uint64) + (high.astype(np.uint64) << np.uint64(32))
         place = np.arange(segments, dtype=np.uint64) + np.uint64((band.number * 8 + seed) << 40)
         whole, last = _mix(place, 5), seed == SEEDS
-        entries.append(_mix(subset + whole, 9)[(size > 0) | last])
+        found = [_mix(subset + whole, 9)[(size > 0) | last]]
         if band.deletion:
             fewer = (segment >= band.exact) & ((size[segment] > 1) | last)
-            entries.append(_mix(subset[segment[fewer]] - value[fewer] + whole[segment[fewer]], 9))
-        strength = np.minimum(size[:band.exact], 1).sum() + np.minimum(size[band.exact:], 2).sum()
-        if strength > band.differences:
+            found.append(_mix(subset[segment[fewer]] - value[fewer] + whole[segment[fewer]], 9))
+        # In the last round empty subsets are indexed, too, and count in full.
+        strength = (np.minimum(size[:band.exact], 1).sum() + np.minimum(size[band.exact:], 2).sum()
+                    if not last else band.exact + 2 * band.deletion)
+        kind = np.uint64((band.number * 8 + seed) % 256 << 56)
+        entries.append(np.unique(np.concatenate(found) >> np.uint64(8) | kind))
+        left = max(-1, int(strength) - band.differences - 1)
+        spare.append(np.full(len(entries[-1]), left // 2 if band.deletion else left, np.int32))
+        if left >= 0:
             break
-    return np.unique(np.concatenate(entries))
+    return np.concatenate(entries), np.concatenate(spare)
 
 
-def index_entries(shingles: np.ndarray, percent: int, all_bands: tuple[Band, ...]) -> np.ndarray:
+def index_entries(shingles: np.ndarray, percent: int, all_bands: tuple[Band, ...]) -> tuple[np.ndarray, np.ndarray]:
     """The entries of a set in its own band and in those of possible larger partners."""
     n = len(shingles)
-    return np.concatenate([band_entries(shingles, band) for band in all_bands
-                           if band.high >= n and band.low * percent <= 100 * n])
+    found = [band_entries(shingles, band) for band in all_bands
+             if band.high >= n and band.low * percent <= 100 * n]
+    return np.concatenate([e for e, _ in found]), np.concatenate([s for _, s in found])
 
 
 def _digests(docs: DataFrame, width: int) -> DataFrame:
@@ -175,7 +187,7 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _entries(docs: DataFrame, width: int, percent: int, all_bands: tuple[Band, ...]) -> DataFrame:
-    """``(entry, doc_id)``. Of equal sets, a task indexes only the first that it meets, so a
+    """``(entry, doc_id, spare)``. Of equal sets, a task indexes only the first that it meets, so a
     hot group of copies has as many entries as there are tasks at most."""
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
@@ -190,13 +202,13 @@ def _entries(docs: DataFrame, width: int, percent: int, all_bands: tuple[Band, .
                     seen.clear()
                 seen.add(key)
                 found.append(index_entries(shingles, percent, all_bands))
-                ids.append(np.full(len(found[-1]), doc_id, np.int64))
+                ids.append(np.full(len(found[-1][0]), doc_id, np.int64))
             if ids:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids))],
-                    names=["entry", "doc_id"])
+                    [pa.array(np.concatenate([e for e, _ in found]).view(np.int64)), pa.array(np.concatenate(ids)),
+                     pa.array(np.concatenate([s for _, s in found]))], names=["entry", "doc_id", "spare"])
 
-    return docs.mapInArrow(index, "entry long, doc_id long")
+    return docs.mapInArrow(index, "entry long, doc_id long, spare int")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -245,13 +257,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     in_order = "partition by entry order by doc_id"
     shared = (
         _entries(docs, width, percent, bands(percent, 1 << sets.bit_length(), 2 * largest))
-        .select("entry", "doc_id", F.expr(f"lag(doc_id) over ({in_order})").alias("before"),
+        .select("entry", "doc_id", "spare", F.expr(f"lag(doc_id) over ({in_order})").alias("before"),
                 F.expr(f"lead(doc_id) over ({in_order})").alias("after"))
-        .where("before is not null or after is not null").select("entry", "doc_id")
+        .where("before is not null or after is not null").select("entry", "doc_id", "spare")
     )
     class_of = (digests.where("n_shingles > 0 and doc_id is not null").select("doc_id", "set_id")
                 .join(classes.select("set_id", "class", "n"), "set_id").select("doc_id", "class", "n"))
-    members = stored(shared.join(class_of, "doc_id").select("entry", "class", "n").distinct(), "shingle-buckets")
+    members = stored(shared.join(class_of, "doc_id").select("entry", "class", "n", "spare").distinct(),
+                     "shingle-buckets")
     in_order = "partition by entry order by class"
     near = (
         members.select(F.col("class").alias("b"), "n",
@@ -265,12 +278,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     links = _similar(stored(_possible(first_pairs, classes, percent), "shingle-possible"), docs, width, percent)
     groups = connected_components(links)
     labelled = (members.join(groups, F.col("class") == F.col("node"), "left")
-                .select("entry", "class", "n", F.coalesce("component", "class").alias("component")))
-    mixed = (labelled.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x < y").select("entry"))
-    open_members = stored(labelled.join(mixed, "entry", "left_semi"), "shingle-open")
-    a = open_members.select("entry", F.col("class").alias("a"), "n", F.col("component").alias("x"))
-    b = open_members.select("entry", F.col("class").alias("b"), F.col("n").alias("m"), F.col("component").alias("y"))
+                .select("entry", "class", "n", "spare", F.coalesce("component", "class").alias("component")))
+    mixed = (labelled.select("entry", "component").distinct().groupBy("entry").count().where("count > 1")
+             .select("entry", (F.col("count") > CROWD).alias("crowded")))
+    open_members = stored(labelled.join(mixed, "entry").withColumn("kind", F.shiftrightunsigned("entry", 56)),
+                          "shingle-open")
+    needy = (open_members.where("crowded").groupBy("class", "kind").agg(F.count("*").alias("n"), F.max("spare").alias("spare"))
+             .where("n > spare").select("class", "kind"))
+    compared = stored(open_members.where("not crowded").unionByName(
+        open_members.where("crowded").join(needy, ["class", "kind"], "left_semi"), allowMissingColumns=True),
+        "shingle-open")
+    a = compared.select("entry", F.col("class").alias("a"), "n", F.col("component").alias("x"))
+    b = compared.select("entry", F.col("class").alias("b"), F.col("n").alias("m"), F.col("component").alias("y"))
     rest = (a.join(b, "entry").where(f"x < y and {fits}")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(first_pairs, ["a", "b"], "left_anti"))
