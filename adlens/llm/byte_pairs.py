@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -26,6 +27,8 @@ from adlens.llm.common import blocks, lists_of, texts_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_PAIR = 1 << 62
+# Children of a node of the segment tree.
+FAN_OUT = 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,42 +41,38 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """The ids of one piece: the adjacent pair of least rank merges first, the leftmost on ties."""
     if piece in ranks:
         return (ranks[piece],)
-    n = len(piece)
-    size = 1 << (n - 1).bit_length()
-    tree = [_NO_PAIR] * (2 * size)
+    n, rank_of = len(piece), ranks.get
+    # keys[i]: rank and place of the pair whose first token starts at i.
+    keys = [_NO_PAIR if (rank := rank_of(piece[i:i + 2])) is None else rank * n + i for i in range(n - 1)]
+    tree = [keys]
+    while len(tree[-1]) > FAN_OUT:
+        tree.append([min(tree[-1][i:i + FAN_OUT]) for i in range(0, len(tree[-1]), FAN_OUT)])
     end = list(range(1, n + 1))
     before = list(range(-1, n))
-
-    def key(start: int, stop: int) -> int:
-        rank = ranks.get(piece[start:stop])
-        return _NO_PAIR if rank is None else rank * n + start
-
-    def put(start: int, value: int) -> None:
-        node = start + size
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            least = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == least:
-                break
-            tree[node] = least
-
-    for i in range(n - 1):
-        tree[size + i] = key(i, i + 2)
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    while tree[1] != _NO_PAIR:
-        left = tree[1] % n
+    while (least := min(tree[-1])) != _NO_PAIR:
+        left = least % n
         right = end[left]
         stop = end[left] = end[right]
-        put(right, _NO_PAIR)
+        keys[left] = _NO_PAIR
         if stop < n:
             before[stop] = left
-            put(left, key(left, end[stop]))
-        else:
-            put(left, _NO_PAIR)
+            keys[right] = _NO_PAIR
+            if (rank := rank_of(piece[left:end[stop]])) is not None:
+                keys[left] = rank * n + left
+        elif right < n - 1:
+            keys[right] = _NO_PAIR
+        changed = (left, right)
         if left:
-            put(before[left], key(before[left], stop))
+            first = before[left]
+            rank = rank_of(piece[first:stop])
+            keys[first] = _NO_PAIR if rank is None else rank * n + first
+            changed = (first, left, right)
+        if len(tree) > 1:
+            for place in changed:
+                for below, above in zip(tree, tree[1:]):
+                    place //= FAN_OUT
+                    if place < len(above):
+                        above[place] = min(below[place * FAN_OUT:(place + 1) * FAN_OUT])
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:end[i]]])
@@ -123,11 +122,13 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids")
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = [b"".join(map(token, ids or ())) for ids in part.column(ids_column).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
-                                                 names=[*part.schema.names, "decoded"])
+            column = batch.column(ids_column)
+            # Without nulls, whose places in the joined values are undefined.
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0))]).tolist()
+            values = column.flatten().to_numpy()
+            texts = [b"".join(map(token, values[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                             names=[*batch.schema.names, "decoded"])
 
     columns = encoded.drop("decoded")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema)
