@@ -148,10 +148,10 @@ def class_sequences(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             for text in bytes_of(batch, "text"):
                 words = [*text.lower().split(), END]
                 place = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-                frequent = place >= 0
-                logs = np.where(frequent, log_count[place], 0)
-                found.append((np.where(frequent, classes[place], -1 - place), len(words), int(frequent.sum()),
-                              logs[frequent & own[place]].sum(), logs.sum(),
+                frequent, known = place >= 0, np.maximum(place, 0)
+                logs = np.where(frequent, log_count[known], 0)
+                found.append((np.where(frequent, classes[known], -1 - place), len(words), int(frequent.sum()),
+                              logs[frequent & own[known]].sum(), logs.sum(),
                               [word_key(words[i]) for i in np.flatnonzero(~frequent).tolist()]))
             columns = list(zip(*found))
             yield pa.RecordBatch.from_arrays(

@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from functools import cache
 
 import ahocorasick
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,7 +133,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The same rows and columns with every secret in the text replaced; null stays null."""
     @F.pandas_udf("string")
-    def clean(texts: "pd.Series") -> "pd.Series":
+    def clean(texts: pd.Series) -> pd.Series:
         return texts.map(redacted, na_action="ignore")
 
     return docs.withColumn(text_column, clean(F.col(text_column)))

@@ -109,7 +109,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(),
           prior: float | None = None) -> Model:
     """Learns from ``labels (doc_id, toxic)`` and the texts of ``docs (doc_id, text)``.
 
-    Texts whose label is 1 are the toxic examples; all others are unlabelled. ``prior``
+    Texts whose label is 1 are the toxic examples; the unlabelled ones are drawn from all texts. ``prior``
     defaults to the share of toxic texts among the labelled ones.
     """
     spark = docs.sparkSession
@@ -122,12 +122,11 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(),
     prior = confirmed / total if prior is None else prior
     order = F.xxhash64("doc_id")
     toxic = marks.where("toxic").orderBy(order, "doc_id").limit(settings.most_toxic)
-    rest = (docs.select("doc_id").where("doc_id is not null")
-            .join(marks.where("toxic"), "doc_id", "left_anti")
+    # Drawn from all texts, confirmed ones included, so that the prior holds for them.
+    rest = (docs.select("doc_id", F.lit(False).alias("toxic")).where("doc_id is not null")
             .orderBy(order, "doc_id").limit(settings.most_unlabelled))
-    chosen = toxic.select("doc_id", "toxic").unionByName(rest.select("doc_id", F.lit(False).alias("toxic")))
     # At most most_toxic + most_unlabelled ids.
-    ids = spark.createDataFrame(chosen.toPandas().drop_duplicates("doc_id"), chosen.schema)
+    ids = spark.createDataFrame(toxic.unionByName(rest).toPandas().drop_duplicates(), "doc_id long, toxic boolean")
     texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     sample = _word_sets(texts).persist()
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
