@@ -8,21 +8,35 @@ versioned folders; a program reads their current version and publishes a new one
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from adlens.plans import areas, dictionary, ingest, profiles, reports
-from adlens.plans.common import LOCAL_JDBC_URL
 from adlens.operators.reports import LOCATION_KEYS
 from adlens.schema import APP_NAMES_DDL, MEASURE_NAMES
 from adlens.session import build_session
-from adlens.sources.readers import read_ad_log, read_stop_words_text
+from adlens.sources.readers import LINE_FORMATS, read_ad_log, read_stop_words_text
 from adlens.streaming import running
 
 
-def _stop_words(spark, path: str):
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("word")
-    return read_stop_words_text(spark, path)
+def _stop_words(spark, path: str, fmt: str):
+    return spark.read.parquet(path).select("word") if fmt == "parquet" else read_stop_words_text(spark, path)
+
+
+def _add_format(parser: argparse.ArgumentParser, what: str) -> None:
+    parser.add_argument("--format", default="text", choices=LINE_FORMATS, help=f"how the {what} is stored")
+
+
+def _add_database(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", required=True)
+    parser.add_argument("--jdbc-user")
+    parser.add_argument("--jdbc-password-env", metavar="NAME",
+                        help="environment variable that holds the password")
+
+
+def _credentials(args: argparse.Namespace) -> dict[str, str]:
+    found = {"user": args.jdbc_user} if args.jdbc_user else {}
+    return found | ({"password": os.environ[args.jdbc_password_env]} if args.jdbc_password_env else {})
 
 
 def _current_cache(spark, store, seed: str | None):
@@ -38,10 +52,12 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("ingest", help="raw log lines to typed Parquet")
     p.add_argument("src")
     p.add_argument("dst")
+    _add_format(p, "log")
 
     p = sub.add_parser("validate-lines", help="check field counts, quarantine rejected lines")
     p.add_argument("lines")
     p.add_argument("quarantine")
+    _add_format(p, "log")
 
     p = sub.add_parser("location-counts", help="event counts as JSON folders per province/city")
     p.add_argument("log")
@@ -49,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
 
     p = sub.add_parser("location-report", help="province/city funnel appended to a table")
     p.add_argument("log")
-    p.add_argument("--jdbc-url", default=LOCAL_JDBC_URL)
+    _add_database(p)
     p.add_argument("--table", default="procity")
 
     p = sub.add_parser("dimension-reports",
@@ -60,13 +76,15 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("media-report", help="app funnel appended to a table")
     p.add_argument("dictionary")
     p.add_argument("log")
-    p.add_argument("--jdbc-url", default=LOCAL_JDBC_URL)
-    p.add_argument("--table", default="mediacnt")
+    _add_database(p)
+    p.add_argument("--table", help="default: mediacnt, or mediacnt1 for the key appname")
     p.add_argument("--key", default="name", choices=["name", "appname"])
+    _add_format(p, "dictionary")
 
     p = sub.add_parser("publish-dictionary", help="publish the app dictionary to the name store")
     p.add_argument("dictionary")
     p.add_argument("--store", required=True, help="versioned app-name store folder")
+    _add_format(p, "dictionary")
 
     p = sub.add_parser("refresh-areas", help="resolve missing or empty cells of the area cache")
     p.add_argument("log")
@@ -78,6 +96,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("log")
     p.add_argument("stop_words")
     p.add_argument("day")
+    _add_format(p, "stop-word list")
     p.add_argument("--app-names", required=True, help="versioned app-name store folder")
     p.add_argument("--responses", required=True)
     p.add_argument("--cache-store", required=True)
@@ -96,21 +115,21 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"adlens-{args.program}")
 
     if args.program == "ingest":
-        ingest.run_ingest(spark, args.src, args.dst)
+        ingest.run_ingest(spark, args.src, args.dst, args.format)
     elif args.program == "validate-lines":
-        ingest.run_validate_lines(spark, args.lines, args.quarantine).groupBy("accepted").count().show()
+        ingest.run_validate_lines(spark, args.lines, args.quarantine, args.format).groupBy("accepted").count().show()
     elif args.program == "location-counts":
         reports.run_location_counts_json(spark, args.log, args.out)
     elif args.program == "location-report":
-        reports.run_location_report(spark, args.log, args.jdbc_url, args.table)
+        reports.run_location_report(spark, args.log, args.jdbc_url, args.table, _credentials(args))
     elif args.program == "dimension-reports":
         for name, report in reports.run_dimension_reports(spark, args.log).items():
             report.write.mode("errorifexists").parquet(f"{args.out}/{name}")
     elif args.program == "media-report":
         reports.run_media_report(spark, args.dictionary, args.log, args.jdbc_url, args.table,
-                                 key=args.key)
+                                 args.key, _credentials(args), args.format)
     elif args.program == "publish-dictionary":
-        dictionary.run_publish(spark, args.dictionary, dictionary.app_name_store(args.store))
+        dictionary.run_publish(spark, args.dictionary, dictionary.app_name_store(args.store), fmt=args.format)
     elif args.program == "refresh-areas":
         store = areas.area_cache_store(args.cache_store)
         areas.run_refresh_areas(spark, read_ad_log(spark, args.log),
@@ -121,7 +140,7 @@ def main(argv: list[str] | None = None) -> int:
         app_names = dictionary.app_name_store(args.app_names).read(spark).select(
             *[c.split()[0] for c in APP_NAMES_DDL.split(",")])
         profiles.run_build_profiles(
-            spark, read_ad_log(spark, args.log), _stop_words(spark, args.stop_words), args.day,
+            spark, read_ad_log(spark, args.log), _stop_words(spark, args.stop_words, args.format), args.day,
             app_names, _current_cache(spark, store, args.seed_cache),
             spark.read.parquet(args.responses), store, profiles.profile_store(args.profile_store))
     elif args.program == "stream-location-report":

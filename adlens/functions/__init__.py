@@ -1,7 +1,7 @@
 """Column expressions built only from Spark's own functions, so they stay inside
 whole-stage code generation: blank tests, number parsing, geohash cells and JSON areas."""
 
-from adlens.functions.geo import cell_index, geohash, geohash_from_indexes, in_country_box
+from adlens.functions.geo import cell_index, geohash_from_indexes, in_country_box
 from adlens.functions.json_areas import areas_from_response
 from adlens.functions.numbers import (
     double_text_is_valid,
@@ -15,7 +15,6 @@ __all__ = [
     "areas_from_response",
     "cell_index",
     "double_text_is_valid",
-    "geohash",
     "geohash_from_indexes",
     "in_country_box",
     "int_text_is_valid",

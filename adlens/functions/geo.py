@@ -55,21 +55,3 @@ def geohash_from_indexes_sql(x: str, y: str, precision: int = GEOHASH_PRECISION)
 def geohash_from_indexes(x: str, y: str, precision: int = GEOHASH_PRECISION) -> Column:
     """Geohash text from two columns of slice indexes."""
     return F.expr(geohash_from_indexes_sql(ident(x), ident(y), precision))
-
-
-def geohash(lon: Column, lat: Column, precision: int = GEOHASH_PRECISION) -> Column:
-    """Standard geohash text of a point: longitude and latitude bits interleaved,
-    longitude first. Prefer columns (not expressions) for ``lon`` and ``lat``."""
-    lon_bits, lat_bits = geohash_bits(precision)
-    x = cell_index(lon, -180.0, 360.0, lon_bits)
-    y = cell_index(lat, -90.0, 180.0, lat_bits)
-    chars = []
-    for k in range(precision):
-        value = None
-        for i in range(5):
-            j = 5 * k + i
-            src, width = (x, lon_bits) if j % 2 == 0 else (y, lat_bits)
-            bit = F.shiftleft(F.shiftright(src, width - 1 - j // 2).bitwiseAND(F.lit(1)), 4 - i)
-            value = bit if value is None else value.bitwiseOR(bit)
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (value + 1).cast("int"), 1))
-    return F.concat(*chars)

@@ -13,39 +13,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOP = "struct<status:string, regeocode:string>"
-_REGEOCODE = "struct<addressComponent:string>"
-_COMPONENT = "struct<businessAreas:string>"
 
 
-def _is_object_text(c: Column) -> Column:
-    return F.coalesce(F.ltrim(c).startswith("{"), F.lit(False))
+def _kind_is(value: Column, kind: str) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(False))
 
 
-def _is_array_text(c: Column) -> Column:
-    return F.coalesce(F.ltrim(c).startswith("["), F.lit(False))
+def areas_from_response(response: Column, missing_name: str = "null") -> Column:
+    """Comma-joined area names of one answer; never NULL.
 
+    The text is parsed as the only element of an array, so that anything after the answer
+    makes it invalid; the parser by itself stops after the first value.
+    """
+    answer = F.try_parse_json(F.concat(F.lit("["), response, F.lit("]")))
 
-def areas_from_response(response: Column, missing_name: str = "null") -> Column:
-    """Comma-joined area names of one answer; never NULL."""
-    top = F.from_json(response, _TOP)
-    status_zero = top["status"].rlike(r"\A\s*[+-]?0+\s*\z")
-    status_ok = top["status"].isNotNull() & ~F.coalesce(status_zero, F.lit(False))
-
-    regeocode = top["regeocode"]
-    component = F.from_json(regeocode, _REGEOCODE)["addressComponent"]
-    areas_text = F.from_json(component, _COMPONENT)["businessAreas"]
-    items = F.from_json(areas_text, "array<string>")
-    objects = F.filter(items, _is_object_text)
-    names = F.transform(
-        objects, lambda o: F.coalesce(F.get_json_object(o, "$.name"), F.lit(missing_name))
-    )
-    joined = F.array_join(names, ",")
+    def part(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get(answer, path, kind)
 
+    levels = "$[0].regeocode", "$[0].regeocode.addressComponent"
+    areas = f"{levels[1]}.businessAreas"
+    status = part("$[0].status", "string")
     usable = (
-        status_ok
-        & _is_object_text(regeocode)
-        & _is_object_text(component)
-        & _is_array_text(areas_text)
+        part("$[1]").isNull() & status.isNotNull() & ~status.rlike(r"\A\s*[+-]?0+\s*\z")
+        & _kind_is(part(levels[0]), "OBJECT") & _kind_is(part(levels[1]), "OBJECT")
+        & _kind_is(part(areas), "ARRAY")
     )
-    return F.when(usable, F.coalesce(joined, F.lit(""))).otherwise(F.lit(""))
+    objects = F.filter(part(areas, "array<variant>"), lambda item: _kind_is(item, "OBJECT"))
+    names = F.transform(
+        objects, lambda o: F.coalesce(F.try_variant_get(o, "$.name", "string"), F.lit(missing_name)))
+    return F.when(usable, F.coalesce(F.array_join(names, ","), F.lit(""))).otherwise(F.lit(""))

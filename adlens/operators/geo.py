@@ -102,12 +102,12 @@ def merge_areas(cache: DataFrame, resolved_areas: DataFrame) -> DataFrame:
     return resolved_areas.select("geohash", "areas").unionByName(kept)
 
 
-def refresh_areas(cells: DataFrame, cache: DataFrame, responses: DataFrame | None = None,
-                  resolver=None) -> DataFrame:
-    """Read-through refresh: resolve the missing or empty cells seen in ``cells``.
+def new_areas(cells: DataFrame, cache: DataFrame, responses: DataFrame | None = None,
+              resolver=None) -> DataFrame:
+    """``(geohash, areas)`` of the missing or empty cells seen in ``cells``.
 
     Answers come from stored ``responses`` or, when given, from ``resolver`` (see
-    :func:`resolve_cells_with`); store the result before reusing it.
+    :func:`resolve_cells_with`). Store them before :func:`merge_areas`, which uses them twice.
     """
     pending = unresolved_cells(cells, cache)
     if resolver is not None:
@@ -116,7 +116,7 @@ def refresh_areas(cells: DataFrame, cache: DataFrame, responses: DataFrame | Non
         resolved = resolve_cells(pending, responses)
     else:
         raise ValueError("stored responses or a resolver is needed")
-    return merge_areas(cache, extract_areas(resolved))
+    return extract_areas(resolved)
 
 
 def cache_coverage(cells: DataFrame, cache: DataFrame) -> DataFrame:

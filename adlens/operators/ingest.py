@@ -46,9 +46,12 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return split_log_lines(lines).where(F.col("n_fields") >= AD_LOG_FIELD_COUNT)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Lines ingest drops, with their position and piece count."""
-    return split_log_lines(lines).where(F.col("n_fields") < AD_LOG_FIELD_COUNT).drop("fields")
+def check_lines(lines: DataFrame) -> DataFrame:
+    """``(line_no, n_fields, accepted, rejected)``; ``rejected`` is the text of a line that
+    ingest drops, NULL for others."""
+    accepted = F.col("n_fields") >= AD_LOG_FIELD_COUNT
+    return split_log_lines(lines).select(
+        "line_no", "n_fields", accepted.alias("accepted"), F.when(~accepted, F.col("value")).alias("rejected"))
 
 
 def _typed_sql(field: T.StructField, text: str) -> str:

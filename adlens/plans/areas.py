@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import geo
 from adlens.plans import sql_text
-from adlens.plans.common import output_folder, tables
+from adlens.plans.common import materialize, output_folder, tables
 from adlens.schema import AREA_CACHE_DDL
 from adlens.sources.readers import read_ad_log
 from adlens.sources.tables import AD_LOG, AREA_CACHE, GEO_RESPONSES
@@ -24,12 +24,12 @@ def run_refresh_areas(spark: SparkSession, log: DataFrame, cache: DataFrame,
     """Resolves the missing or empty cells seen in ``log`` from ``responses`` and stores
     the whole cache as a new version of ``store``; returns that stored version.
 
-    Each cell is asked once: cells are reduced to one row before the lookup, and the
-    answers are used from the stored version, never recomputed. ``resolver`` replaces
+    The log is read once and each cell is asked once: cells are reduced to one row before
+    the lookup, and the answers are stored before they are merged. ``resolver`` replaces
     the stored answers with a live service (see :func:`adlens.operators.geo.resolve_cells_with`).
     """
-    refreshed = geo.refresh_areas(geo.event_cells(log, keep=[]), cache, responses, resolver)
-    store.commit(refreshed)
+    answers = materialize(geo.new_areas(geo.event_cells(log, keep=[]), cache, responses, resolver), "new_areas")
+    store.commit(geo.merge_areas(cache, answers))
     return store.read(spark)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.session import run_folder
+from adlens.session import is_local, run_folder
 from adlens.sources.tables import TableFolder
 
 # Database that report jobs append to when the session names none: an in-memory Derby
@@ -18,8 +18,11 @@ def tables(folder: str) -> TableFolder:
 
 
 def jdbc_url(spark: SparkSession) -> str:
-    """The report database from the session setting ``adlens.jdbc.url``."""
-    return spark.conf.get(JDBC_URL_CONF, LOCAL_JDBC_URL)
+    """The report database from the session setting ``adlens.jdbc.url``, required on a cluster."""
+    url = spark.conf.get(JDBC_URL_CONF, None)
+    if url is None and not is_local(spark.sparkContext.master):
+        raise RuntimeError(f"set {JDBC_URL_CONF} to the report database")
+    return url or LOCAL_JDBC_URL
 
 
 def materialize(df: DataFrame, name: str = "result") -> DataFrame:

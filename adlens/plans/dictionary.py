@@ -19,14 +19,14 @@ def app_name_store(root: str) -> VersionedTable:
 
 
 def run_publish(spark: SparkSession, dict_path: str, store: VersionedTable,
-                current: DataFrame | None = None) -> DataFrame:
+                current: DataFrame | None = None, fmt: str = "text") -> DataFrame:
     """Publishes the dictionary file into ``store``: every deduplicated entry replaces or
     adds its id; other ids stay. The new version is read only after it is complete.
 
     ``current`` is the store's content before publishing (default: its current version).
     """
     entries = dictionary.dedupe_dictionary(
-        dictionary.parse_app_dictionary(read_numbered_lines(spark, dict_path)))
+        dictionary.parse_app_dictionary(read_numbered_lines(spark, dict_path, fmt)))
     before = store.read(spark) if current is None else current
     store.commit(dictionary.publish_entries(before, entries))
     return store.read(spark)
@@ -34,7 +34,7 @@ def run_publish(spark: SparkSession, dict_path: str, store: VersionedTable,
 
 def parse_app_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return dictionary.parse_app_dictionary(
-        read_numbered_lines(spark, tables(folder).path(APP_DICT_LINES)))
+        read_numbered_lines(spark, tables(folder).path(APP_DICT_LINES), "parquet"))
 
 
 def dedupe_app_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def publish_app_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(folder)
     store = app_name_store(output_folder(spark, "app_names"))
     return run_publish(spark, t.path(APP_DICT_LINES), store,
-                       current=t.read(spark, APP_NAMES))
+                       current=t.read(spark, APP_NAMES), fmt="parquet")
 
 
 def app_lookup_function(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,34 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.operators import audits, ingest, reports
 from adlens.plans import sql_text
-from adlens.plans.common import output_folder, tables
+from adlens.plans.common import materialize, output_folder, tables
 from adlens.schema import AD_LOG_FIELD_COUNT, AD_LOG_SCHEMA, NUMERIC_COLUMNS, STRING_COLUMNS
-from adlens.sources.readers import read_ad_log, read_numbered_lines
+from adlens.sources.readers import read_ad_log, read_log_lines, read_numbered_lines
 from adlens.sources.tables import AD_LOG, AD_LOG_LINES
 from adlens.sources.writers import write_ad_log
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_numbered_lines(spark, tables(folder).path(AD_LOG_LINES))
+    return read_numbered_lines(spark, tables(folder).path(AD_LOG_LINES), "parquet")
 
 
-def run_ingest(spark: SparkSession, src: str, dst: str) -> None:
-    """Raw log text (or a table of numbered lines) to typed Snappy Parquet at ``dst``."""
-    lines = spark.read.text(src) if not src.rstrip("/").endswith(".parquet") \
-        else spark.read.parquet(src).select("value")
+def run_ingest(spark: SparkSession, src: str, dst: str, fmt: str = "text") -> None:
+    """Raw log text (or, with ``fmt`` "parquet", a table of numbered lines) to typed Snappy
+    Parquet at ``dst``."""
+    lines = read_log_lines(spark, src) if fmt == "text" else read_numbered_lines(spark, src, fmt)
     write_ad_log(ingest.ingest_lines(lines), dst)
 
 
-def run_validate_lines(spark: SparkSession, lines_path: str, quarantine: str) -> DataFrame:
+def run_validate_lines(spark: SparkSession, lines_path: str, quarantine: str,
+                       fmt: str = "text") -> DataFrame:
     """Checks every line and writes the rejected ones, with their position, to
-    ``quarantine`` as Parquet. Returns ``(line_no, n_fields, accepted)``."""
-    lines = read_numbered_lines(spark, lines_path)
-    ingest.rejected_lines(lines).write.mode("errorifexists").parquet(quarantine)
-    return ingest.validate_log_lines(lines)
+    ``quarantine`` as Parquet. Returns ``(line_no, n_fields, accepted)``.
+
+    The log is read once: the verdicts are stored with the text of rejected lines only.
+    """
+    checked = materialize(ingest.check_lines(read_numbered_lines(spark, lines_path, fmt)), "checked_lines")
+    (checked.where("not accepted").select("line_no", F.col("rejected").alias("value"), "n_fields")
+     .write.mode("errorifexists").parquet(quarantine))
+    return checked.select("line_no", "n_fields", "accepted")
 
 
 def ingest_ad_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +45,7 @@ def ingest_ad_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     quarantine = output_folder(spark, "rejected_log_lines")
-    return run_validate_lines(spark, tables(folder).path(AD_LOG_LINES), quarantine)
+    return run_validate_lines(spark, tables(folder).path(AD_LOG_LINES), quarantine, "parquet")
 
 
 def numeric_field_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,18 +51,20 @@ def run_build_profiles(
     day: str,
     app_names: DataFrame,
     cache: DataFrame,
-    responses: DataFrame,
+    responses: DataFrame | None,
     cache_store: VersionedTable,
     store: VersionedTable,
     base: DataFrame | None = None,
+    resolver=None,
 ) -> DataFrame:
     """The daily profile build.
 
     Refreshes the area cache first and tags with the stored refresh; then adds up tag
     weights per user, renders each profile and upserts the day into ``store``. Returns
     the day's profiles ``(user_id, day, tags)``. ``day`` is a label and filters nothing.
+    ``resolver`` asks a live geocoder instead of using stored ``responses``.
     """
-    areas = run_refresh_areas(spark, log, cache, responses, cache_store)
+    areas = run_refresh_areas(spark, log, cache, responses, cache_store, resolver)
     weights = tags.user_tag_weights(tags.event_tags(log, app_names, areas, stop_words))
     profiles = materialize(
         tags.format_profiles(weights).select("user_id", F.lit(day).alias("day"), "tags"),

@@ -33,11 +33,16 @@ def build_session(app_name: str = "adlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, visible to every executor.
 
-    When the session has none (a local run), a fresh temporary folder is registered as
-    the checkpoint folder; on a cluster, set ``spark.checkpoint.dir`` to shared storage.
+    When a local session has none, a fresh temporary folder is registered as the checkpoint
+    folder. On a cluster the setting is required: executors do not see each other's disks.
     """
     conf = spark.sparkContext.getConf()
     folder = conf.get("spark.checkpoint.dir", None)
@@ -46,6 +51,8 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not is_local(spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="adlens-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

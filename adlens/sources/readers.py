@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.schema import AD_LOG_SCHEMA
-from adlens.sources.files import total_size
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,36 +17,9 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-# Inputs up to this size (compressed) may be spread over the cores; anything larger is
-# read as it is split, never shuffled for parallelism.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread_small(df: DataFrame, min_partitions: int | None = None,
-                 max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spreads a small input with fewer splits than the session has cores over all cores.
-
-    A small table stored as one or a few row groups is read by a few tasks; the
-    per-event work that follows (parsing, tagging) then runs on a few cores. A round-robin
-    repartition fixes that. An input with at least ``min_partitions`` splits, or larger
-    than ``max_bytes``, is returned unchanged, so no shuffle is ever added at scale.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) read the input as it is split.
-        return df
-    if splits >= target:
-        return df
-    if total_size(df.inputFiles(), stop_above=max_bytes) > max_bytes:
-        return df
-    return df.repartition(target)
-
-
 def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
     """The typed 85-column log stored as Parquet."""
-    return spread_small(spark.read.schema(AD_LOG_SCHEMA).parquet(path))
+    return spark.read.schema(AD_LOG_SCHEMA).parquet(path)
 
 
 def read_text_with_position(spark: SparkSession, path: str) -> DataFrame:
@@ -72,9 +44,15 @@ def read_stop_words_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "word")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, value)`` lines: a Parquet table of them, or a text file numbered in
-    file order by :func:`read_text_with_position`."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spread_small(spark.read.schema("line_no bigint, value string").parquet(path))
+# How a file of lines is stored: as plain text, or as a Parquet table (line_no, value).
+LINE_FORMATS = ("text", "parquet")
+
+
+def read_numbered_lines(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """``(line_no, value)`` lines of a file stored in one of :data:`LINE_FORMATS`; text is
+    numbered in file order by :func:`read_text_with_position`."""
+    if fmt not in LINE_FORMATS:
+        raise ValueError(f"unknown line format {fmt!r}")
+    if fmt == "parquet":
+        return spark.read.schema("line_no bigint, value string").parquet(path)
     return read_text_with_position(spark, path)

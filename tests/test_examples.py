@@ -224,14 +224,14 @@ def test_count_by_location_orders_nulls_first(spark):
     assert got == [(2, "b", "x"), (1, None, "x"), (1, "", "x"), (1, "a", "x")]
 
 
-def test_preview_is_the_smallest_session_ids(spark, data_dir):
+def test_preview_in_order_of_a_column(spark, data_dir):
     from adlens.sources.readers import read_ad_log
 
     log = read_ad_log(spark, f"{data_dir}/odd/ad_log.parquet")
     every = sorted((r.sessionid for r in log.select("sessionid").collect()),
                    key=lambda s: (s is not None, s.encode() if s is not None else b""))
-    got = [r.sessionid for r in reports.preview(log).collect()]
-    assert got == every[:20]
+    assert [r.sessionid for r in reports.preview(log, order_by="sessionid").collect()] == every[:20]
+    assert reports.preview(log).count() == 20
 
 
 def test_caller_rules_through_the_extension_point(spark):

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from adlens.functions import (
     areas_from_response,
     double_text_is_valid,
-    geohash,
     in_country_box,
     is_blank,
     parse_double_text,
     parse_int_text,
     utf16_length,
 )
+from adlens.functions.geo import cell_index, geohash_bits, geohash_from_indexes
 from adlens.operators.ingest import log_fields
 
 
@@ -65,7 +65,14 @@ def test_utf16_length_counts_emoji_twice(spark):
 ])
 def test_geohash_of_known_points(spark, lon, lat, expected):
     df = spark.createDataFrame([(lon, lat)], "lon double, lat double")
-    assert df.select(geohash(F.col("lon"), F.col("lat"))).first()[0] == expected
+    assert geohashes(df) == [expected]
+
+
+def geohashes(df):
+    lon_bits, lat_bits = geohash_bits()
+    cells = df.select(cell_index(F.col("lon"), -180.0, 360.0, lon_bits).alias("x"),
+                      cell_index(F.col("lat"), -90.0, 180.0, lat_bits).alias("y"))
+    return [r[0] for r in cells.select(geohash_from_indexes("x", "y")).collect()]
 
 
 def test_geohash_matches_bisection(spark):
@@ -91,7 +98,7 @@ def test_geohash_matches_bisection(spark):
     rnd = random.Random(7)
     points = [(round(rnd.uniform(73, 135), 6), round(rnd.uniform(3, 54), 6)) for _ in range(300)]
     df = spark.createDataFrame(points, "lon double, lat double")
-    got = [r[0] for r in df.select(geohash(F.col("lon"), F.col("lat"))).collect()]
+    got = geohashes(df)
     assert got == [bisect(lon, lat) for lon, lat in points]
 
 
@@ -132,3 +139,17 @@ def test_line_and_paragraph_separators_are_not_blank(spark):
     values = ["\u2028", "\u2029", "\u2007", "\u205f"]
     got = [r[0] for r in one_column(spark, values).select(is_blank("v")).collect()]
     assert got == [False, False, False, True]
+
+
+@pytest.mark.parametrize("response", [
+    "{'status': 1, 'regeocode': {'addressComponent': {'businessAreas': [{'name': 'A'}]}}}",
+    '{"status": 1, "regeocode": {"addressComponent": {"businessAreas": [{"name": "A"}]}}} x',
+    '{"status": 1, "regeocode": {"addressComponent": {"businessAreas": [{"name": "A"}]}}}{"status": 1}',
+    '{"status": 1, "regeocode": {"addressComponent": {"businessAreas": [{"name": "A"}]}}}, {"status": 1}',
+    r'{"status": 1, "regeocode": {"addressComponent": {"businessAreas": ["{\"name\": \"A\"}"]}}}',
+    r'{"status": 1, "regeocode": "{\"addressComponent\": {\"businessAreas\": [{\"name\": \"A\"}]}}"}',
+])
+def test_malformed_answers_have_no_areas(spark, response):
+    # Deliberately malformed answers, made up for the test.
+    df = spark.createDataFrame([(response,)], "r string")
+    assert df.select(areas_from_response(F.col("r"))).first()[0] == ""

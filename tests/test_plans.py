@@ -40,8 +40,8 @@ def test_media_report_reduces_the_log_before_the_dictionary_join(spark, data_dir
     assert "HashAggregate" in plan[join_at:], "the log side is aggregated below the join"
 
 
-def test_preview_keeps_a_top_k_per_task(spark, data_dir):
+def test_preview_reads_no_more_than_it_shows(spark, data_dir):
     from adlens.plans import reports as report_jobs
 
     plan = plan_of(report_jobs.preview(spark, f"{data_dir}/sf0.001"))
-    assert "TakeOrderedAndProject" in plan
+    assert "CollectLimit" in plan and "Sort" not in plan and "TakeOrdered" not in plan

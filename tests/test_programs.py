@@ -1,5 +1,7 @@
 """The command-line programs, run in-process over the smallest tables."""
 
+import pytest
+
 from adlens.__main__ import main
 from adlens.plans.areas import area_cache_store
 from adlens.plans.dictionary import app_name_store
@@ -8,7 +10,7 @@ from adlens.plans.profiles import profile_store
 
 def test_ingest_then_report_programs(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
-    assert main(["ingest", f"{folder}/ad_log_lines.parquet", f"{scratch}/log"]) == 0
+    assert main(["ingest", f"{folder}/ad_log_lines.parquet", f"{scratch}/log", "--format", "parquet"]) == 0
     log = spark.read.parquet(f"{scratch}/log")
     assert len(log.columns) == 85 and log.count() > 0
     assert main(["location-counts", f"{scratch}/log", f"{scratch}/counts"]) == 0
@@ -17,12 +19,18 @@ def test_ingest_then_report_programs(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/dims/os").count() > 0
     assert main(["location-report", f"{scratch}/log", "--jdbc-url",
                  "jdbc:derby:memory:adlens_programs;create=true"]) == 0
+    database = "jdbc:derby:memory:adlens_media;create=true"
+    assert main(["media-report", f"{folder}/app_dict_lines.parquet", f"{scratch}/log", "--format", "parquet",
+                 "--key", "appname", "--jdbc-url", database]) == 0
+    assert spark.read.jdbc(database, "mediacnt1").columns[0].lower() == "appname"
+    with pytest.raises(SystemExit):
+        main(["location-report", f"{scratch}/log"])
 
 
 def test_profile_programs_publish_refresh_and_build(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     names, cache, store = f"{scratch}/names", f"{scratch}/cache", f"{scratch}/profiles"
-    assert main(["publish-dictionary", f"{folder}/app_dict_lines.parquet", "--store", names]) == 0
+    assert main(["publish-dictionary", f"{folder}/app_dict_lines.parquet", "--store", names, "--format", "parquet"]) == 0
     assert app_name_store(names).read(spark).count() > 0
     assert main(["refresh-areas", f"{folder}/ad_log.parquet", "--responses",
                  f"{folder}/geo_responses.parquet", "--cache-store", cache,
@@ -30,7 +38,7 @@ def test_profile_programs_publish_refresh_and_build(spark, data_dir, scratch):
     assert area_cache_store(cache).current_versions() == {None: 1}
     args = ["build-profiles", f"{folder}/ad_log.parquet", f"{folder}/stop_words.parquet",
             "20260501", "--app-names", names, "--responses", f"{folder}/geo_responses.parquet",
-            "--cache-store", cache, "--profile-store", store]
+            "--cache-store", cache, "--profile-store", store, "--format", "parquet"]
     assert main(args) == 0
     first = sorted(map(tuple, profile_store(store).read(spark).collect()))
     assert main(args) == 0

@@ -1,5 +1,6 @@
 """Round trips of the report sinks."""
 
+import json
 import json
 from collections import Counter
 
@@ -27,7 +28,9 @@ def test_partitioned_json_round_trip(spark, data_dir, scratch):
 
 def test_flat_json_round_trip(spark, data_dir, scratch):
     out = f"{scratch}/flat"
-    counts = reports.run_location_counts_flat_json(spark, f"{data_dir}/sf0.001/ad_log.parquet", out)
+    counts = reports.run_location_counts_flat_json(spark, f"{data_dir}/odd/ad_log.parquet", out)
+    for line in spark.read.text(out).collect():
+        assert set(json.loads(line.value)) == {"ct", "provincename", "cityname"}
     back = spark.read.schema("ct bigint, provincename string, cityname string").json(out)
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, counts.collect()))
 

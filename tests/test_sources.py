@@ -13,7 +13,7 @@ def test_last_dictionary_line_wins_across_splits(spark, scratch):
             out.write(f"x\tname{i}\tx\tx\tapp{i % 7}\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
-        lines = read_numbered_lines(spark, path)
+        lines = read_numbered_lines(spark, path, "text")
         assert lines.rdd.getNumPartitions() > 1
         got = dict(dictionary.dedupe_dictionary(dictionary.parse_app_dictionary(lines)).collect())
     finally:
@@ -59,14 +59,44 @@ def test_refresh_with_a_service_stores_a_version(spark, data_dir, scratch):
     assert set(got) == set(dict(cache.collect())) | set(asked)
 
 
-def test_spread_small_only_touches_small_inputs(spark, data_dir, scratch):
-    from adlens.sources.readers import spread_small
+def test_each_cell_is_asked_once(spark, data_dir, scratch):
+    from adlens.plans.areas import area_cache_store, run_refresh_areas
+    from adlens.sources.readers import read_ad_log
+
+    asked = f"{scratch}/asked"
+
+    def counting_service(cells):
+        with open(asked, "a", encoding="utf-8") as out:
+            out.writelines(f"{cell}\n" for cell in cells["geohash"])
+        return stub_service(cells)
+
+    folder = f"{data_dir}/sf0.001"
+    log, cache = read_ad_log(spark, f"{folder}/ad_log.parquet"), spark.read.parquet(f"{folder}/area_cache.parquet")
+    run_refresh_areas(spark, log, cache, None, area_cache_store(f"{scratch}/cache"), resolver=counting_service)
+    with open(asked, encoding="utf-8") as lines:
+        cells = lines.read().split()
+    expected = [r.geohash for r in geo.unresolved_cells(geo.event_cells(log, keep=[]), cache).collect()]
+    assert sorted(cells) == sorted(expected)
+
+
+def test_ingest_reads_text_and_tables_by_format_not_by_name(spark, data_dir, scratch):
+    from adlens.plans.ingest import run_ingest, run_validate_lines
+    from tests.oracle import rows_of
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/ad_log_lines.parquet").where("value not like '%\r%'")
+    lines.write.parquet(f"{scratch}/table")
+    lines.select("value").write.text(f"{scratch}/text.parquet")
+    run_ingest(spark, f"{scratch}/table", f"{scratch}/a", "parquet")
+    run_ingest(spark, f"{scratch}/text.parquet", f"{scratch}/b")
+    a, b = rows_of(spark.read.parquet(f"{scratch}/a")), rows_of(spark.read.parquet(f"{scratch}/b"))
+    assert a == b and a.total() > 100
+    checked = run_validate_lines(spark, f"{scratch}/table", f"{scratch}/rejected", "parquet")
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert rejected.count() == checked.where("not accepted").count() == lines.count() - a.total()
+
+
+def test_shared_storage_is_required_on_a_cluster():
+    from adlens.session import is_local
 
-    small = spark.read.parquet(f"{data_dir}/sf0.001/ad_log.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_small(small).rdd.getNumPartitions() == max(cores, small.rdd.getNumPartitions())
-    assert spread_small(small, max_bytes=0).rdd.getNumPartitions() == small.rdd.getNumPartitions()
-    many = small.repartition(cores * 2)
-    many.write.parquet(f"{scratch}/many")
-    split = spark.read.parquet(f"{scratch}/many")
-    assert spread_small(split, min_partitions=1) is split
+    assert is_local("local") and is_local("local[4]")
+    assert not is_local("local-cluster[2,1,1024]") and not is_local("yarn") and not is_local("spark://a:7077")

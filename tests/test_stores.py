@@ -51,9 +51,9 @@ def test_publish_twice_changes_nothing(spark, data_dir):
 
     folder = f"{data_dir}/sf0.001"
     store = app_name_store(output_folder(spark, "publish-test"))
-    first = rows(run_publish(spark, f"{folder}/app_dict_lines.parquet", store,
+    first = rows(run_publish(spark, f"{folder}/app_dict_lines.parquet", store, fmt="parquet",
                              current=spark.read.parquet(f"{folder}/app_names.parquet")))
-    second = rows(run_publish(spark, f"{folder}/app_dict_lines.parquet", store))
+    second = rows(run_publish(spark, f"{folder}/app_dict_lines.parquet", store, fmt="parquet"))
     assert first == second
     assert len({r[0] for r in first}) == len(first)
 
