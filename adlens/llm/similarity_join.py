@@ -43,7 +43,7 @@ from adlens.llm.shingles import WordHashes, shingle_set
 BAND_RATIO = 1.5
 # Times that a set may be hashed anew before empty subsets are indexed too.
 SEEDS = 4
-COMMON = 0.02
+COMMON = 0.002
 CELLS = 512
 # Unconnected classes in a bucket from which on it is crowded.
 CROWD = 8
@@ -81,10 +81,13 @@ def allocation(low: int, high: int, percent: int, sets: int) -> tuple[int, int]:
         return 1, 0
     best = None
     for deletion in range(0, need // 2 + 1, max(1, need // 64)):
-        segments = need - deletion
-        # Room for the empty subsets that the smallest partner is likely to have, and for crowded ones.
-        empty = segments * math.exp(-low * percent / 100 / segments)
-        segments += math.ceil(empty + 1.5 * math.sqrt(empty)) + 1
+        # Room for the empty subsets that the smallest partner is likely to have, and one crowded one.
+        wanted = segments = need - deletion
+        while segments < 3 * wanted:
+            empty = segments * math.exp(-low * percent / 100 / segments)
+            if segments - empty - 1.5 * math.sqrt(empty) >= wanted + 1:
+                break
+            segments += max(1, wanted // 50)
         load = size / segments
         cost = segments + deletion * load + segments * COMMON * sets * math.exp(-2 * (1 - COMMON) * load)
         if best is None or cost < best[0]:
