@@ -16,7 +16,9 @@ sets do. Equal sets are one class from the start. In
 a bucket, each class is first compared with the one before it and with the first; of what
 remains, only classes that are not connected yet are compared with each other. A subset that
 many unconnected classes share, such as a piece of boilerplate, is treated like an empty one:
-only classes that cannot do without it are compared there.
+only classes that cannot do without it are compared there. That join itself tests whether
+the cells hold odd or even numbers of shingles: each difference between two sets changes one
+cell, so of a crowd of texts that are alike but not similar enough, few pairs leave the join.
 
 Defined results: a null or empty text has no shingles and links to nothing; rows that repeat
 an id are judged by their own text; a null id takes no part and has no component; other
@@ -153,24 +155,34 @@ def index_entries(shingles: np.ndarray, percent: int, all_bands: tuple[Band, ...
 
 
 def _digests(docs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_id, cells)``: equal sets have equal ids; ``cells`` says how
-    many shingles, 255 at most, fall into each cell."""
+    """``(doc_id, n_shingles, set_id, cells, odd)``: equal sets have equal ids; ``cells`` says how
+    many shingles, 255 at most, fall into each cell, ``odd`` has a bit for each cell with an odd number."""
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in blocks(batches, "text"):
             sets = [shingle_set(t, hashes, width) for t in bytes_of(batch, "text")]
+            odd = [odd_cells(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array([cells_of(s) for s in sets], pa.binary())],
-                names=["doc_id", "n_shingles", "set_id", "cells"])
+                 pa.array([cells_of(s) for s in sets], pa.binary()),
+                 lists_of(np.concatenate(odd), map(len, odd), pa.int64())],
+                names=["doc_id", "n_shingles", "set_id", "cells", "odd"])
 
-    return docs.mapInArrow(digest, "doc_id long, n_shingles long, set_id binary, cells binary")
+    return docs.mapInArrow(digest, "doc_id long, n_shingles long, set_id binary, cells binary, odd array<long>")
+
+
+def _cell_counts(shingles: np.ndarray) -> np.ndarray:
+    return np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
 
 
 def cells_of(shingles: np.ndarray) -> bytes:
-    cells = np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-    return np.minimum(cells, 255).astype(np.uint8).tobytes()
+    return np.minimum(_cell_counts(shingles), 255).astype(np.uint8).tobytes()
+
+
+def odd_cells(shingles: np.ndarray) -> np.ndarray:
+    """The cells with an odd number of shingles, as bits of 64-bit words."""
+    return np.packbits((_cell_counts(shingles) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -252,7 +264,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     digests = stored(_digests(docs, width), "shingle-digests")
     classes = stored(
         digests.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("class"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells")),
+        .agg(F.min("doc_id").alias("class"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells"),
+             F.first("odd").alias("odd")),
         "shingle-classes")
     sets, largest = classes.agg(F.count("*"), F.max("n")).first()
     if not sets:
@@ -288,12 +301,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                           "shingle-open")
     needy = (open_members.where("crowded").groupBy("class", "kind").agg(F.count("*").alias("n"), F.max("spare").alias("spare"))
              .where("n > spare").select("class", "kind"))
-    compared = stored(open_members.where("not crowded").unionByName(
-        open_members.where("crowded").join(needy, ["class", "kind"], "left_semi"), allowMissingColumns=True),
-        "shingle-open")
-    a = compared.select("entry", F.col("class").alias("a"), "n", F.col("component").alias("x"))
-    b = compared.select("entry", F.col("class").alias("b"), F.col("n").alias("m"), F.col("component").alias("y"))
-    rest = (a.join(b, "entry").where(f"x < y and {fits}")
+    compared = open_members.where("not crowded").unionByName(
+        open_members.where("crowded").join(needy, ["class", "kind"], "left_semi"), allowMissingColumns=True)
+    compared = stored(compared.join(classes.select("class", "odd"), "class"), "shingle-open")
+    a = compared.select("entry", F.col("class").alias("a"), "n", F.col("component").alias("x"), F.col("odd").alias("p"))
+    b = compared.select("entry", F.col("class").alias("b"), F.col("n").alias("m"), F.col("component").alias("y"),
+                        F.col("odd").alias("q"))
+    changed = " + ".join(f"bit_count(p[{i}] ^ q[{i}])" for i in range(CELLS // 64))
+    rest = (a.join(b, "entry")
+            .where(f"x < y and {fits} and {100 + percent}L * ({changed}) <= {100 - percent}L * (n + m)")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(first_pairs, ["a", "b"], "left_anti"))
     rest = stored(_possible(rest, classes, percent), "shingle-possible")
