@@ -45,6 +45,10 @@ def _current_cache(spark, store, seed: str | None):
     return spark.read.parquet(seed)
 
 
+def _app_names(spark, store: str):
+    return dictionary.app_name_store(store).read(spark).select(*[c.split()[0] for c in APP_NAMES_DDL.split(",")])
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="adlens", description=__doc__)
     sub = parser.add_subparsers(dest="program", required=True)
@@ -111,6 +115,18 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--compact", action="store_true",
                    help="snapshot the report afterwards so later reads skip old batches")
 
+    p = sub.add_parser("stream-tag-weights", help="running tag weights per user over arriving log files")
+    p.add_argument("log_dir")
+    p.add_argument("stop_words")
+    _add_format(p, "stop-word list")
+    p.add_argument("--app-names", required=True, help="versioned app-name store folder")
+    p.add_argument("--cache-store", required=True, help="versioned area-cache folder")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--max-files", type=int, default=running.DEFAULT_MAX_FILES)
+    p.add_argument("--compact", action="store_true",
+                   help="snapshot the weights afterwards so later reads skip old batches")
+
     args = parser.parse_args(argv)
     spark = build_session(f"adlens-{args.program}")
 
@@ -137,11 +153,9 @@ def main(argv: list[str] | None = None) -> int:
                                 spark.read.parquet(args.responses), store)
     elif args.program == "build-profiles":
         store = areas.area_cache_store(args.cache_store)
-        app_names = dictionary.app_name_store(args.app_names).read(spark).select(
-            *[c.split()[0] for c in APP_NAMES_DDL.split(",")])
         profiles.run_build_profiles(
             spark, read_ad_log(spark, args.log), _stop_words(spark, args.stop_words, args.format), args.day,
-            app_names, _current_cache(spark, store, args.seed_cache),
+            _app_names(spark, args.app_names), _current_cache(spark, store, args.seed_cache),
             spark.read.parquet(args.responses), store, profiles.profile_store(args.profile_store))
     elif args.program == "stream-location-report":
         running.run_stream_location_report(spark, args.log_dir, args.checkpoint, args.output,
@@ -149,6 +163,14 @@ def main(argv: list[str] | None = None) -> int:
         if args.compact:
             running.compact_running_aggregate(spark, args.output, LOCATION_KEYS, MEASURE_NAMES,
                                               running.LOCATION_REPORT_DDL)
+    elif args.program == "stream-tag-weights":
+        running.run_stream_user_tag_weights(
+            spark, args.log_dir, _app_names(spark, args.app_names), areas.area_cache_store(args.cache_store).read(spark),
+            _stop_words(spark, args.stop_words, args.format), args.checkpoint, args.output,
+            args.max_files).awaitTermination()
+        if args.compact:
+            running.compact_running_aggregate(spark, args.output, ["user_id", "tag"], ["weight"],
+                                              running.TAG_WEIGHTS_DDL)
     return 0
 
 

@@ -19,7 +19,7 @@ from adlens.functions.text import ident, not_blank_sql, strip_trailing_sql, utf1
 from adlens.operators.dictionary import resolve_app_name
 from adlens.operators.geo import extract_areas, with_cell
 from adlens.operators.identity import with_user_id
-from adlens.operators.joins import bounded_broadcast, lookup
+from adlens.operators.joins import lookup
 from adlens.schema import (
     KEYWORD_MAX_LENGTH,
     KEYWORD_MIN_LENGTH,
@@ -226,8 +226,7 @@ def generate_tags(
     if stop_words is not None and any(g.keyword for g in chosen):
         # Repeated stop words need no de-duplication: an anti-join only asks whether a
         # match exists.
-        stops = bounded_broadcast(stop_words.select(F.col("word").alias("stop")))
-        exploded = exploded.join(stops, "stop", "left_anti")
+        exploded = lookup(exploded, stop_words.select(F.col("word").alias("stop")), "stop", how="left_anti")
     return exploded.select("user_id", "tag", F.lit(1).cast("long").alias("weight"))
 
 

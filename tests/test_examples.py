@@ -1,7 +1,7 @@
 """Hand-computed reports and profiles on small logs built here, one case per quirk."""
 
-from adlens.operators import dictionary, geo, identity, ingest, measures, reports, tags
-from adlens.schema import MEASURE_NAMES
+from adlens.operators import audits, dictionary, geo, identity, ingest, measures, reports, tags
+from adlens.schema import AD_LOG_SCHEMA, MEASURE_NAMES
 from tests.conftest import make_log
 
 
@@ -248,3 +248,52 @@ def test_caller_rules_through_the_extension_point(spark):
     ]
     got = sorted(tuple(r) for r in tags.apply_tag_rules(events, rules).collect())
     assert got == [("IM: u1", "P:North", 5), ("IM: u1", "a", 2), ("IM: u1", "b", 2), ("IM: u2", "", 2)]
+
+
+def test_blank_fields_by_hand(spark):
+    log = make_log(spark, [{"imei": None, "mac": "a"}, {"imei": " \t", "mac": "b"}, {"imei": "", "mac": "\u00a0"}])
+    got = {tuple(r) for r in audits.blank_field_audit(log, ["imei", "mac"]).collect()}
+    assert got == {("imei", 1, 3), ("mac", 0, 0)}
+
+
+def test_numeric_fields_by_hand(spark):
+    # Made-up log lines, some with a deliberately malformed integer or double.
+    int_at, double_at = AD_LOG_SCHEMA.names.index("requestmode"), AD_LOG_SCHEMA.names.index("adprice")
+    lines = []
+    for integer, double in (("7", "1.5"), ("x", "1.5"), ("3.5", "one"), ("", "")):
+        fields = ["1"] * len(AD_LOG_SCHEMA)
+        fields[int_at], fields[double_at] = integer, double
+        lines.append(",".join(fields))
+    got = {r.column_name: (r.empty, r.invalid) for r in ingest.numeric_field_audit(dictionary_lines(spark, lines)).collect()}
+    assert got.pop("requestmode") == (1, 2) and got.pop("adprice") == (1, 1)
+    assert len(got) == 35 and set(got.values()) == {(0, 0)}
+
+
+def test_cell_areas_and_coverage_by_hand(spark):
+    cells = spark.createDataFrame([("s1", "c1"), ("s2", "c1"), ("s3", "c2"), ("s4", "c3"), ("s5", "c4")],
+                                  "sessionid string, geohash string")
+    cache = spark.createDataFrame([("c1", "A,B"), ("c2", ""), ("c9", "Z")], "geohash string, areas string")
+    found = {r.sessionid: r.areas for r in geo.event_areas(cells, cache).collect()}
+    assert found == {"s1": "A,B", "s2": "A,B", "s3": "", "s4": None, "s5": None}
+    assert {tuple(r) for r in geo.cache_coverage(cells, cache).collect()} == {("hit", 2, 1), ("empty", 1, 1), ("miss", 2, 2)}
+
+
+def test_user_id_sources_by_hand(spark):
+    # Device ids are made up for the test.
+    log = make_log(spark, [{"imei": "1"}, {"imei": "1", "mac": "a"}, {"imei": "2"}, {"mac": "a"}, {}])
+    got = {tuple(r) for r in identity.user_id_source_mix(identity.user_ids(log)).collect()}
+    assert got == {("IM", 3, 2), ("MC", 1, 1)}
+
+
+def test_tag_reach_and_top_tags_by_hand(spark):
+    rows = spark.createDataFrame([("u1", "Knews"), ("u1", "Knews"), ("u2", "Knews"), ("u1", "Kfood"), ("u2", "Kcars")],
+                                 "user_id string, tag string")
+    top = audits.top_tags(audits.tag_reach(rows), k=2)
+    assert [tuple(r) for r in top.orderBy("rank").collect()] == [(1, "Knews", 3, 2), (2, "Kcars", 1, 1)]
+
+
+def test_users_per_tag_by_hand(spark):
+    stored = spark.createDataFrame([("u1", "20260501", "A,2,B,1"), ("u2", "20260501", "A,3"), ("u1", "20260502", "A,1")],
+                                   "user_id string, day string, tags string")
+    got = {tuple(r) for r in audits.users_per_tag(tags.explode_profiles(stored)).collect()}
+    assert got == {("20260501", "A", 2, 5), ("20260501", "B", 1, 1), ("20260502", "A", 1, 1)}

@@ -60,3 +60,27 @@ def test_stream_program_resumes_and_compacts(spark, data_dir, scratch):
     assert main(args) == 0
     got = rows_of(running.read_stream_location_report(spark, f"{scratch}/out"))
     assert got == rows_of(location_report(read_ad_log(spark, src)))
+
+
+def test_tag_weight_program_resumes_after_a_stop(spark, data_dir, scratch):
+    from adlens.operators import tags
+    from adlens.sources.readers import read_ad_log
+    from adlens.streaming import running
+    from tests.oracle import rows_of
+
+    folder = f"{data_dir}/sf0.001"
+    names, cache, incoming = f"{scratch}/names", f"{scratch}/cache", f"{scratch}/incoming"
+    assert main(["publish-dictionary", f"{folder}/app_dict_lines.parquet", "--store", names, "--format", "parquet"]) == 0
+    assert main(["refresh-areas", f"{folder}/ad_log.parquet", "--responses", f"{folder}/geo_responses.parquet",
+                 "--cache-store", cache, "--seed-cache", f"{folder}/area_cache.parquet"]) == 0
+    log = read_ad_log(spark, f"{folder}/ad_log.parquet")
+    args = ["stream-tag-weights", incoming, f"{folder}/stop_words.parquet", "--format", "parquet",
+            "--app-names", names, "--cache-store", cache, "--checkpoint", f"{scratch}/ck",
+            "--output", f"{scratch}/out", "--compact"]
+    early = "crc32(sessionid) % 2 = 0"
+    for part in (log.where(early), log.where(f"not ({early})")):
+        part.write.mode("append").parquet(incoming)
+        assert main(args) == 0
+    tagged = tags.event_tags(log, app_name_store(names).read(spark).select("appid", "appname"),
+                             area_cache_store(cache).read(spark), spark.read.parquet(f"{folder}/stop_words.parquet"))
+    assert rows_of(running.read_stream_user_tag_weights(spark, f"{scratch}/out")) == rows_of(tags.user_tag_weights(tagged))
