@@ -198,19 +198,13 @@ def prepare_events(
     return events
 
 
-def generate_tags(
+def _unfiltered_tags(
     log: DataFrame,
-    generators: list[str] | None = None,
-    app_names: DataFrame | None = None,
-    areas: DataFrame | None = None,
-    stop_words: DataFrame | None = None,
+    chosen: list[Generator],
+    app_names: DataFrame | None,
+    areas: DataFrame | None,
 ) -> DataFrame:
-    """``(user_id, tag, weight)`` of the chosen generators (default: all), repeats kept.
-
-    ``app_names`` is needed by the app generator, ``areas`` (geohash -> areas, one row per
-    cell) by the business-area generator; ``stop_words`` (word) is removed from keywords.
-    """
-    chosen = [GENERATORS[n] for n in (generators or list(GENERATORS))]
+    """``(user_id, tag, stop)`` before stop words are removed; see :func:`_entries_sql`."""
     if any(g.needs_app for g in chosen) and app_names is None:
         raise ValueError("the app generator needs the app name store")
     if any(g.needs_areas for g in chosen) and areas is None:
@@ -222,7 +216,23 @@ def generate_tags(
     )
     arrays = [_entries_sql(g) for g in chosen]
     all_entries = arrays[0] if len(arrays) == 1 else "concat(" + ", ".join(arrays) + ")"
-    exploded = events.selectExpr("user_id", f"inline({all_entries})")
+    return events.selectExpr("user_id", f"inline({all_entries})")
+
+
+def generate_tags(
+    log: DataFrame,
+    generators: list[str] | None = None,
+    app_names: DataFrame | None = None,
+    areas: DataFrame | None = None,
+    stop_words: DataFrame | None = None,
+) -> DataFrame:
+    """``(user_id, tag, weight)`` of the chosen generators (default: all), repeats kept.
+
+    ``app_names`` is needed by the app generator, ``areas`` (geohash -> areas, one row per
+    cell) by the business-area generator; ``stop_words`` (word) is removed from keywords.
+    """
+    chosen = [GENERATORS[n] for n in (generators or list(GENERATORS))]
+    exploded = _unfiltered_tags(log, chosen, app_names, areas)
     if stop_words is not None and any(g.keyword for g in chosen):
         # Repeated stop words need no de-duplication: an anti-join only asks whether a
         # match exists.
@@ -245,6 +255,27 @@ def user_tag_weights(tags: DataFrame) -> DataFrame:
     return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
+def event_tag_weights(log: DataFrame, app_names: DataFrame, areas: DataFrame,
+                      stop_words: DataFrame) -> DataFrame:
+    """The same rows as :func:`user_tag_weights` of :func:`event_tags`, for batch jobs.
+
+    Tags are added up first, so the stop words meet one row per (user, tag) and not every
+    tag of every event. A total keeps apart what came from keywords, because another
+    generator may give the same text, which no stop word removes.
+    """
+    totals = (
+        _unfiltered_tags(log, list(GENERATORS.values()), app_names, areas)
+        .groupBy("user_id", "tag")
+        .agg(F.count("*").alias("total"), F.count("stop").alias("from_keywords"))
+        # A keyword's tag is 'K' and the keyword.
+        .withColumn("stop", F.expr("CASE WHEN from_keywords > 0 THEN substring(tag, 2) END"))
+    )
+    words = stop_words.select(F.col("word").alias("stop"), F.lit(True).alias("stopped")).distinct()
+    weight = F.expr("total - CASE WHEN stopped THEN from_keywords ELSE 0 END")
+    return (lookup(totals, words, "stop", how="left")
+            .select("user_id", "tag", weight.alias("weight")).where("weight > 0"))
+
+
 def format_profiles(weights: DataFrame) -> DataFrame:
     """One row per user: ``tag,weight,tag,weight`` sorted by tag in code-point order.
 

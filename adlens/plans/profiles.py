@@ -65,7 +65,7 @@ def run_build_profiles(
     ``resolver`` asks a live geocoder instead of using stored ``responses``.
     """
     areas = run_refresh_areas(spark, log, cache, responses, cache_store, resolver)
-    weights = tags.user_tag_weights(tags.event_tags(log, app_names, areas, stop_words))
+    weights = tags.event_tag_weights(log, app_names, areas, stop_words)
     profiles = materialize(
         tags.format_profiles(weights).select("user_id", F.lit(day).alias("day"), "tags"),
         "profiles")
@@ -141,7 +141,8 @@ def event_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_tag_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return tags.user_tag_weights(event_tags(spark, folder))
+    return tags.event_tag_weights(_log(spark, folder), _read(spark, folder, APP_NAMES),
+                                  _areas(spark, folder), _read(spark, folder, STOP_WORDS))
 
 
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,6 +165,17 @@ def test_profile_worked_example(spark):
     assert [(r.user_id, r.tags) for r in got] == [("IM: 111", EXPECTED_PROFILE)]
 
 
+def test_stop_words_take_only_the_keywords_part_of_a_total(spark):
+    log, app_names, _, stop = profile_inputs(spark)
+    # A made-up area whose name is also the tag of a keyword that is a stop word.
+    cache = spark.createDataFrame([("wx4ew8q6", "KTV版,Market")], "geohash string, areas string")
+    got = tags.event_tag_weights(log, app_names, cache, stop.unionByName(stop))
+    weights = {(r.user_id, r.tag): r.weight for r in got.collect()}
+    assert weights["IM: 111", "KTV版"] == 1 and weights["IM: 111", "Knews"] == 3
+    one_by_one = tags.user_tag_weights(tags.event_tags(log, app_names, cache, stop))
+    assert weights == {(r.user_id, r.tag): r.weight for r in one_by_one.collect()}
+
+
 def test_profile_does_not_depend_on_partitioning(spark):
     log, app_names, cache, stop = profile_inputs(spark)
     for n in (1, 3, 7):
