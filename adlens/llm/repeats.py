@@ -143,11 +143,17 @@ def _match_lengths(a: np.ndarray, b: np.ndarray, levels: list[np.ndarray]) -> np
 def _nearest_smaller(values: np.ndarray) -> np.ndarray:
     """For each element, the index of the last smaller one before it, or -1."""
     nearest = np.arange(-1, len(values) - 1)
-    while True:
-        open_ = np.flatnonzero((nearest >= 0) & (values[nearest] > values))
-        if not len(open_):
-            return nearest
+    open_ = np.arange(1, len(values))
+    while len(open_ := open_[(nearest[open_] >= 0) & (values[nearest[open_]] > values[open_])]):
         nearest[open_] = nearest[nearest[open_]]
+    return nearest
+
+
+def _doubled(rank: np.ndarray, size: int) -> np.ndarray:
+    """Keys that order places by twice as many symbols as ``rank``, which orders them by ``size``."""
+    second = np.zeros_like(rank)
+    second[:-size] = rank[size:] + 1
+    return rank * (second.max(initial=0) + 1) + second
 
 
 def previous_factors(data: np.ndarray, length: int):
@@ -157,15 +163,13 @@ def previous_factors(data: np.ndarray, length: int):
     (-1: none), with the lengths of their matches, exact up to ``length`` at least. The
     longer match is the place's longest previous factor.
     """
-    levels, size = [np.unique(data, return_inverse=True)[1].astype(np.int64)], 1
+    levels, size = [data.astype(np.int64)], 1
     while 2 * size <= length:
-        rank = levels[-1]
-        second = np.concatenate([rank[size:] + 1, np.zeros(min(size, len(rank)), np.int64)])[:len(rank)]
-        levels.append(np.unique(rank * (len(rank) + 2) + second, return_inverse=True)[1])
+        key = _doubled(levels[-1], size)
+        # Small keys serve as ranks themselves, which saves sorting them.
+        levels.append(key if key.max(initial=0) < 1 << 30 else np.unique(key, return_inverse=True)[1])
         size *= 2
-    rank = levels[-1]
-    second = np.concatenate([rank[size:] + 1, np.zeros(min(size, len(rank)), np.int64)])[:len(rank)]
-    order = np.argsort(rank * (len(rank) + 2) + second, kind="stable")
+    order = np.argsort(_doubled(levels[-1], size))
     found = []
     for places in (order, order[::-1]):
         nearest = _nearest_smaller(places)
