@@ -2,9 +2,10 @@
 
 Words become templates: numbers, capitalised words and units turn into typed placeholders.
 Runs of template words are joined by hash with those of the benchmark. Runs of one document
-that match an item at the same distance are then taken together, and count only if the
-slots agree: each name, number or unit of the item must stand for one and the same value
-throughout. A document leaks an item when the agreeing runs make up enough of it.
+that match an item at the same distance are then taken together, and count if the slots
+agree: each name, number or unit of the item must stand for one and the same value
+throughout. Where they do not agree, the runs that equal the item's word for word still
+count. A document leaks an item when the counted runs make up enough of it.
 
 Defined results: null and empty texts match nothing; items with fewer words than a run are
 looked for as a whole; repeated documents of one id count as one; rows with a null id are
@@ -102,7 +103,10 @@ _RUN = "run long, width int, start int, words array<string>"
 
 
 def _runs(texts: DataFrame, id_column: str, widths: list[int], settings: Settings, wanted=None) -> DataFrame:
-    """``(id, run, width, start, words)``; with ``wanted``, only runs whose hash is among these."""
+    """``(id, run, width, start, words)``; with ``wanted``, only runs whose hash is among these.
+
+    Without ``wanted``, for the benchmark, words that are no slots are null.
+    """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates, known = _Templates(), None if wanted is None else wanted.value
         for batch in blocks(batches, "text", 2 << 20):
@@ -120,7 +124,9 @@ def _runs(texts: DataFrame, id_column: str, widths: list[int], settings: Setting
                         out["run"].append(run)
                         out["width"].append(width)
                         out["start"].append(start)
-                        out["words"].append([_EDGES.sub("", w).lower() for w in words[start:start + width]])
+                        out["words"].append([
+                            None if known is None and templates[w][1] == 1 else _EDGES.sub("", w).lower()
+                            for w in words[start:start + width]])
             yield pa.RecordBatch.from_pydict(out, pa.schema([
                 (id_column, pa.int64()), ("run", pa.int64()), ("width", pa.int32()), ("start", pa.int32()),
                 ("words", pa.list_(pa.string()))]))
@@ -159,15 +165,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
     if found is None:
         return spark.createDataFrame([], "doc_id long, item_id long, share double, changed int")
     item = items.select("item_id", "run", "width", F.col("start").alias("item_start"), F.col("words").alias("item_words"))
-    pairs = F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("theirs"), b.alias("ours")))
+    pairs = F.filter(F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("theirs"), b.alias("ours"))),
+                     lambda s: s["theirs"].isNotNull())
+    equal = F.forall("pairs", lambda s: s["theirs"] == s["ours"])
+    agree = F.size("slots") == F.size(F.array_distinct("slots.theirs"))
     aligned = (
-        found.distinct().join(item, ["run", "width"])
+        found.distinct().join(item, ["run", "width"]).withColumn("pairs", pairs)
         .groupBy("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("distance"))
-        .agg(F.collect_set("item_start").alias("starts"),
-             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
-        .withColumn("values", F.array_distinct("slots.theirs"))
-        .where(F.size("slots") == F.size("values"))
-        .withColumn("changed", F.size(F.filter("slots", lambda s: s["theirs"] != s["ours"])))
+        .agg(F.collect_set("item_start").alias("all"),
+             F.collect_set(F.when(equal, F.col("item_start"))).alias("equal"),
+             F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("slots"))
+        .select("doc_id", "item_id", F.when(agree, F.col("all")).otherwise(F.col("equal")).alias("starts"),
+                F.when(agree, F.size(F.filter("slots", lambda s: s["theirs"] != s["ours"]))).otherwise(0).alias("changed"))
     )
     sizes = items.groupBy("item_id").agg(F.count_distinct("start").alias("runs"))
     share = F.size(F.array_distinct(F.flatten(F.collect_list("starts")))) / F.first("runs")
