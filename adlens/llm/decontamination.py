@@ -1,11 +1,16 @@
 """Finds texts that hold benchmark questions, also with other numbers, names or units.
 
 Words become templates: numbers, capitalised words and units turn into typed placeholders.
-Runs of template words are joined by hash with those of the benchmark. Runs of one document
-that match an item at the same distance are then taken together, and count if the slots
-agree: each name, number or unit of the item must stand for one and the same value
-throughout. Where they do not agree, the runs that equal the item's word for word still
-count. A document leaks an item when the counted runs make up enough of it.
+Runs of template words are joined by hash with those of the benchmark. So that copies in any
+letter case are found, every run is also looked up with its capitalised words spelled out in
+one letter case, and with its numbers and units, too, if few other words are in it. (Where a
+text is all in capitals or has none, names cannot be told from other words, so only numbers
+and units may differ there.)
+
+Runs of one document that match an item at the same distance are then taken together, and
+count if the slots agree: each name, number or unit of the item must stand for one and the
+same value throughout. Where they do not agree, the runs that equal the item's word for word
+still count. A document leaks an item when the counted runs make up enough of it.
 
 Defined results: null and empty texts match nothing; items with fewer words than a run are
 looked for as a whole; repeated documents of one id count as one; rows with a null id are
@@ -15,6 +20,7 @@ left out of the pairs, and kept by :func:`without_leaks`; other columns are igno
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -41,8 +47,8 @@ _EDGES = re.compile(r"^\W+|\W+$")
 
 @dataclass(frozen=True)
 class Settings:
-    """``window`` words a run, of which ``least_words`` are no placeholders; a leak covers
-    ``least_share`` of an item's runs. ``block`` bounds how many runs are sent to each task."""
+    """``window`` words a run; placeholders stand only in runs with ``least_words`` other words; a leak
+    covers ``least_share`` of an item's runs. ``block`` bounds how many runs are sent to each task."""
 
     window: int = 6
     least_words: int = 2
@@ -50,10 +56,13 @@ class Settings:
     block: int = 2_000_000
 
 
+PLAIN, NAMED, COUNTED = 1, 2, 3
+
+
 def template_word(word: str) -> str:
-    """The word without outer punctuation in lower case, or its placeholder; '' for no word."""
+    """The word without outer punctuation in one letter case, or its placeholder; '' for no word."""
     bare = _EDGES.sub("", word)
-    lower = bare.lower()
+    lower = bare.casefold()
     if any(c.isdigit() for c in bare) or lower in NUMBER_WORDS:
         return NUMBER
     if lower in UNITS:
@@ -63,58 +72,72 @@ def template_word(word: str) -> str:
     return lower
 
 
-class _Templates(dict):
-    """Words, the hash of their template word and whether it is a placeholder; bounded."""
-
-    def __missing__(self, word: str) -> tuple[int, int]:
-        if len(self) > 300_000:
-            self.clear()
-        template = template_word(word)
-        found = self[word] = (xxhash.xxh3_64_intdigest(template), 0 if not template else 1 + (template[0] == "<"))
-        return found
-
-
-def template_words(text: str, templates: _Templates) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The words of a text that have letters or digits, the hashes of their template words,
-    and how many before each are no placeholders."""
-    words, found = [], []
-    for word in text.split():
-        value = templates[word]
-        if value[1]:
-            words.append(word)
-            found.append(value)
-    hashes = np.array([value for value, _ in found], np.uint64)
-    return words, hashes, np.concatenate([[0], np.cumsum([kind == 1 for _, kind in found])])
+class _Words(dict):
+    """Numbers the words that occur in texts.
 
+    By number, it has the words without outer punctuation in one letter case (``bare``), their
+    ``kinds`` (0 for no word), and three hashes of each: of its template word, of the same with
+    names spelled out, and of the bare word.
+    """
 
-def template_runs(hashes: np.ndarray, plain: np.ndarray, width: int, least_words: int):
-    """Start and hash of each run of ``width`` template words with enough plain words in it."""
-    n = len(hashes) - width + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    code = np.full(n, width, np.uint64)
-    for k in range(width):
-        code = (code ^ (code >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[k:k + n]
-    starts = np.flatnonzero(plain[width:] - plain[:n] >= min(least_words, width))
-    return starts, code[starts].view(np.int64)
+    def __init__(self):
+        super().__init__()
+        self.bare, self.kinds, self.hashes = [], array("B"), array("Q")
+
+    def __missing__(self, word: str) -> int:
+        bare, template = _EDGES.sub("", word).casefold(), template_word(word)
+        kind = {"": 0, NAME: NAMED, NUMBER: COUNTED, UNIT: COUNTED}.get(template, PLAIN)
+        self.bare.append(bare)
+        self.kinds.append(kind)
+        self.hashes.extend(xxhash.xxh3_64_intdigest(w) for w in (template, template if kind == COUNTED else bare, bare))
+        number = self[word] = len(self.bare) - 1
+        return number
+
+    def read(self, text: str) -> np.ndarray:
+        """The numbers of the words of a text that have letters or digits."""
+        words = text.split()
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return numbers[np.frombuffer(self.kinds, np.uint8)[numbers] > 0] if words else numbers
+
+    def runs(self, numbers: np.ndarray, width: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of the runs of ``width`` words: each with its names spelled out, and
+        those with names and enough plain words also as templates."""
+        n = len(numbers) - width + 1
+        if n <= 0:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        hashes = np.ascontiguousarray(np.frombuffer(self.hashes, np.uint64).reshape(-1, 3)[numbers].T)
+        code = np.full((3, n), width, np.uint64)
+        for k in range(width):
+            code = (code ^ (code >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[:, k:k + n]
+        kinds = np.frombuffer(self.kinds, np.uint8)[numbers]
+        plain, named = (np.concatenate([[0], np.cumsum(kinds == kind)]) for kind in (PLAIN, NAMED))
+        plain, named = plain[width:] - plain[:n], named[width:] - named[:n]
+        least = min(least_words, width)
+        templates = np.flatnonzero((named > 0) & (plain >= least))
+        spelled = np.where(plain + named >= least, code[1], code[2])
+        return (np.concatenate([np.arange(n), templates]),
+                np.concatenate([spelled, code[0][templates]]).view(np.int64))
 
 
 _RUN = "run long, width int, start int, words array<string>"
 
 
-def _runs(texts: DataFrame, id_column: str, widths: list[int], settings: Settings, wanted=None) -> DataFrame:
-    """``(id, run, width, start, words)``; with ``wanted``, only runs whose hash is among these.
+def _runs(texts: DataFrame, id_column: str, settings: Settings, widths: list[int] = (), wanted=None) -> DataFrame:
+    """``(id, run, width, start, words)`` of the runs of documents whose hash is among ``wanted``.
 
-    Without ``wanted``, for the benchmark, words that are no slots are null.
+    Without ``wanted``, all runs of benchmark items, with null for words that are no slots; an
+    item shorter than a run is one run of its own width.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates, known = _Templates(), None if wanted is None else wanted.value
+        table, known = _Words(), None if wanted is None else wanted.value
         for batch in blocks(batches, "text", 2 << 20):
             out = {id_column: [], "run": [], "width": [], "start": [], "words": []}
             for row, text in zip(batch.column(id_column).to_pylist(), texts_of(batch, "text")):
-                words, hashes, plain = template_words(text, templates)
-                for width in widths:
-                    starts, runs = template_runs(hashes, plain, width, settings.least_words)
+                if len(table) > 300_000:
+                    table = _Words()
+                numbers = table.read(text)
+                for width in widths if known is not None else {min(settings.window, len(numbers))} - {0}:
+                    starts, runs = table.runs(numbers, width, settings.least_words)
                     if known is not None and len(runs):
                         place = np.minimum(np.searchsorted(known, runs), len(known) - 1)
                         hit = known[place] == runs
@@ -124,9 +147,8 @@ def _runs(texts: DataFrame, id_column: str, widths: list[int], settings: Setting
                         out["run"].append(run)
                         out["width"].append(width)
                         out["start"].append(start)
-                        out["words"].append([
-                            None if known is None and templates[w][1] == 1 else _EDGES.sub("", w).lower()
-                            for w in words[start:start + width]])
+                        out["words"].append([None if known is None and table.kinds[w] == PLAIN else table.bare[w]
+                                             for w in numbers[start:start + width].tolist()])
             yield pa.RecordBatch.from_pydict(out, pa.schema([
                 (id_column, pa.int64()), ("run", pa.int64()), ("width", pa.int32()), ("start", pa.int32()),
                 ("words", pa.list_(pa.string()))]))
@@ -134,16 +156,6 @@ def _runs(texts: DataFrame, id_column: str, widths: list[int], settings: Setting
     return texts.select(F.col(id_column).cast("long"), "text").mapInArrow(cut, f"{id_column} long, {_RUN}")
 
 
-def _item_runs(benchmark: DataFrame, settings: Settings) -> DataFrame:
-    """The runs of all items; an item shorter than a run is one run of its own width."""
-    words = F.size(F.filter(F.split(F.trim("text"), r"\s+"), lambda w: F.regexp_like(w, F.lit(r"[\p{L}\p{N}]"))))
-    items = benchmark.where("item_id is not null and text is not null").withColumn("short", words < settings.window)
-    long = _runs(items.where("not short"), "item_id", [settings.window], settings)
-    short = _runs(items.where("short"), "item_id", list(range(1, settings.window)), settings)
-    whole = short.withColumn("most", F.expr("max(width) over (partition by item_id)")).where("width = most").drop("most")
-    return long.unionByName(whole)
-
-
 def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """``(doc_id, item_id, share, changed)``: the items that a document holds, how much of each,
     and how many of its slots have another value there.
@@ -153,13 +165,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
     runs, at most ``settings.block`` at a time, with a pass over the documents for each block.
     """
     spark = docs.sparkSession
-    items = _item_runs(benchmark, settings).persist()
+    items = _runs(benchmark.where("item_id is not null"), "item_id", settings).persist()
     total, widths = items.agg(F.count_distinct("run"), F.collect_set("width")).first()
     found = None
     for block in range(-(-total // settings.block)):
         part = items.where(F.pmod("run", F.lit(-(-total // settings.block))) == block)
         hashes = np.sort(np.array([r[0] for r in part.select("run").distinct().collect()], np.int64))
-        runs = _runs(docs.where("doc_id is not null"), "doc_id", sorted(widths), settings,
+        runs = _runs(docs.where("doc_id is not null"), "doc_id", settings, sorted(widths),
                      spark.sparkContext.broadcast(hashes))
         found = runs if found is None else found.unionByName(runs)
     if found is None:
@@ -178,10 +190,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
         .select("doc_id", "item_id", F.when(agree, F.col("all")).otherwise(F.col("equal")).alias("starts"),
                 F.when(agree, F.size(F.filter("slots", lambda s: s["theirs"] != s["ours"]))).otherwise(0).alias("changed"))
     )
-    sizes = items.groupBy("item_id").agg(F.count_distinct("start").alias("runs"))
-    share = F.size(F.array_distinct(F.flatten(F.collect_list("starts")))) / F.first("runs")
-    return (aligned.join(sizes, "item_id").groupBy("doc_id", "item_id")
-            .agg(share.alias("share"), F.max("changed").alias("changed"))
+    # Runs with few plain words match only if their names are the same, so the share is also
+    # taken of the other runs alone.
+    free = F.size(F.filter("words", F.isnull)) >= F.least(F.lit(settings.least_words), F.col("width"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("start").alias("runs"),
+                                         F.collect_set(F.when(free, F.col("start"))).alias("free"))
+    share = F.greatest(F.size("starts") / F.col("runs"),
+                       F.try_divide(F.size(F.array_intersect("starts", "free")), F.size("free")))
+    return (aligned.groupBy("doc_id", "item_id")
+            .agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"), F.max("changed").alias("changed"))
+            .join(sizes, "item_id").select("doc_id", "item_id", share.alias("share"), "changed")
             .where(F.col("share") >= settings.least_share))
 
 
