@@ -10,7 +10,8 @@ and units may differ there.)
 Runs of one document that match an item at the same distance are then taken together, and
 count if the slots agree: each name, number or unit of the item must stand for one and the
 same value throughout. Where they do not agree, the runs that equal the item's word for word
-still count. A document leaks an item when the counted runs make up enough of it.
+still count. A document leaks an item when the counted runs make up enough of it, or when it
+quotes a long stretch of the item word for word, however long the item is.
 
 Defined results: null and empty texts match nothing; items with fewer words than a run are
 looked for as a whole; repeated documents of one id count as one; rows with a null id are
@@ -48,11 +49,13 @@ _EDGES = re.compile(r"^\W+|\W+$")
 @dataclass(frozen=True)
 class Settings:
     """``window`` words a run; placeholders stand only in runs with ``least_words`` other words; a leak
-    covers ``least_share`` of an item's runs. ``block`` bounds how many runs are sent to each task."""
+    covers ``least_share`` of an item's runs or quotes ``quote`` of its words in a row. ``block`` bounds
+    how many runs are sent to each task."""
 
     window: int = 6
     least_words: int = 2
     least_share: float = 0.5
+    quote: int = 13
     block: int = 2_000_000
 
 
@@ -180,14 +183,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
     pairs = F.filter(F.zip_with("item_words", "words", lambda a, b: F.struct(a.alias("theirs"), b.alias("ours"))),
                      lambda s: s["theirs"].isNotNull())
     equal = F.forall("pairs", lambda s: s["theirs"] == s["ours"])
+    # A quote is a row of equal runs, each one word after the last.
+    more = max(settings.quote - settings.window, 0)
+    quoted = F.size(F.filter("equal", lambda start, i: F.get("equal", i + more) == start + more)) > 0
     agree = F.size("slots") == F.size(F.array_distinct("slots.theirs"))
     aligned = (
         found.distinct().join(item, ["run", "width"]).withColumn("pairs", pairs)
         .groupBy("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("distance"))
         .agg(F.collect_set("item_start").alias("all"),
-             F.collect_set(F.when(equal, F.col("item_start"))).alias("equal"),
+             F.array_sort(F.collect_set(F.when(equal, F.col("item_start")))).alias("equal"),
              F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("slots"))
-        .select("doc_id", "item_id", F.when(agree, F.col("all")).otherwise(F.col("equal")).alias("starts"),
+        .select("doc_id", "item_id", quoted.alias("quoted"), F.when(agree, F.col("all")).otherwise(F.col("equal")).alias("starts"),
                 F.when(agree, F.size(F.filter("slots", lambda s: s["theirs"] != s["ours"]))).otherwise(0).alias("changed"))
     )
     # Runs with few plain words match only if their names are the same, so the share is also
@@ -198,9 +204,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
     share = F.greatest(F.size("starts") / F.col("runs"),
                        F.try_divide(F.size(F.array_intersect("starts", "free")), F.size("free")))
     return (aligned.groupBy("doc_id", "item_id")
-            .agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"), F.max("changed").alias("changed"))
-            .join(sizes, "item_id").select("doc_id", "item_id", share.alias("share"), "changed")
-            .where(F.col("share") >= settings.least_share))
+            .agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"),
+                 F.max("changed").alias("changed"), F.max("quoted").alias("quoted"))
+            .join(sizes, "item_id").withColumn("share", share)
+            .where((F.col("share") >= settings.least_share) | F.col("quoted"))
+            .select("doc_id", "item_id", "share", "changed"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
