@@ -13,7 +13,9 @@ each task returns its best k, of which the best k are taken for every query.
 
 Defined results: vectors that are null, of another length than most, or hold null or
 non-finite values take no part, nor do null ids; rows that repeat an id are separate
-candidates, none of which answers a query of that id; ties go to the smaller id.
+candidates, none of which answers a query of that id; a query id on several rows gets one
+result, in which each candidate has its best score with any of these rows; ties go to the
+smaller id.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ class ImpactIndex:
         self.middle = (self.low + self.high) / 2
 
     def search(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors but those with the id ``own``."""
+        """Places and scores of the ``k`` best vectors but those with the id ``own``."""
         width, levels = self.middle.shape
         q = query[:, None].astype(np.float64)
         impact = q * self.middle
@@ -61,7 +63,7 @@ class ImpactIndex:
         other = self.ids != own
         k = min(k, int(other.sum()))
         if not k:
-            return self.ids[:0], scores[:0].astype(np.int64)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         possible = None
         step = max(1, len(order) // 8)
         for start in range(0, len(order), step):
@@ -78,7 +80,17 @@ class ImpactIndex:
                 break
         exact = self.vectors[possible] @ query
         best = np.lexsort((self.ids[possible], -exact))[:k]
-        return self.ids[possible][best], exact[best]
+        return possible[best], exact[best]
+
+    def search_any(self, queries: list[np.ndarray], k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best vectors, each by its best product with any of the queries."""
+        places, scores = map(np.concatenate, zip(*(self.search(query, k, own) for query in queries)))
+        if len(queries) > 1:
+            order = np.lexsort((places, -scores))
+            places, scores = places[order], scores[order]
+            best = np.sort(np.unique(places, return_index=True)[1])[:k]
+            places, scores = places[best], scores[best]
+        return self.ids[places], scores
 
 
 def integer_vectors(table: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -116,13 +128,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 20_00
 
 def _searcher(shared, k: int, part: int):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = shared.value
+        queries: dict[int, list[np.ndarray]] = {}
+        for query_id, query in zip(shared.value[0].tolist(), shared.value[1]):
+            queries.setdefault(query_id, []).append(query)
         for ids, vectors in _indexable(batches, part):
             index = ImpactIndex(ids, vectors)
             out = [[], [], []]
-            for query_id, query in zip(query_ids.tolist(), queries):
-                if len(query) == vectors.shape[1]:
-                    near, scores = index.search(query, k, query_id)
+            for query_id, own in queries.items():
+                fitting = [query for query in own if len(query) == vectors.shape[1]]
+                if fitting:
+                    near, scores = index.search_any(fitting, k, query_id)
                     out[0].append(np.full(len(near), query_id))
                     out[1].append(near)
                     out[2].append(scores)
