@@ -60,13 +60,12 @@ class Settings:
 
 
 PLAIN, NAMED, COUNTED = 1, 2, 3
+_KINDS = {"": 0, NAME: NAMED, NUMBER: COUNTED, UNIT: COUNTED}
 
 
-def template_word(word: str) -> str:
-    """The word without outer punctuation in one letter case, or its placeholder; '' for no word."""
-    bare = _EDGES.sub("", word)
-    lower = bare.casefold()
-    if any(c.isdigit() for c in bare) or lower in NUMBER_WORDS:
+def template_word(bare: str, lower: str) -> str:
+    """A word's placeholder, or the word in one letter case; ``bare`` has no outer punctuation."""
+    if not bare.isalpha() and any(c.isdigit() for c in bare) or lower in NUMBER_WORDS:
         return NUMBER
     if lower in UNITS:
         return UNIT
@@ -88,11 +87,15 @@ class _Words(dict):
         self.bare, self.kinds, self.hashes = [], array("B"), array("Q")
 
     def __missing__(self, word: str) -> int:
-        bare, template = _EDGES.sub("", word).casefold(), template_word(word)
-        kind = {"": 0, NAME: NAMED, NUMBER: COUNTED, UNIT: COUNTED}.get(template, PLAIN)
-        self.bare.append(bare)
+        bare = word if word.isalpha() else _EDGES.sub("", word)
+        lower = bare.casefold()
+        template = template_word(bare, lower)
+        kind = _KINDS.get(template, PLAIN)
+        self.bare.append(lower)
         self.kinds.append(kind)
-        self.hashes.extend(xxhash.xxh3_64_intdigest(w) for w in (template, template if kind == COUNTED else bare, bare))
+        own = xxhash.xxh3_64_intdigest(lower)
+        general = own if kind == PLAIN else xxhash.xxh3_64_intdigest(template)
+        self.hashes.extend((general, general if kind == COUNTED else own, own))
         number = self[word] = len(self.bare) - 1
         return number
 
