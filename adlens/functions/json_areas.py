@@ -14,18 +14,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def _kind_is(value: Column, kind: str) -> Column:
     return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(False))
 
 
-def areas_from_response(response: Column, missing_name: str = "null") -> Column:
-    """Comma-joined area names of one answer; never NULL.
+def parsed_answer(response: Column) -> Column:
+    """The answer as the only element of an array, NULL if the text is not JSON.
 
-    The text is parsed as the only element of an array, so that anything after the answer
-    makes it invalid; the parser by itself stops after the first value.
+    The parser stops after the first value, whatever follows. So the text is parsed as the
+    element of an array and as the value of an object: text that closes one of them early is
+    invalid in the other.
     """
-    answer = F.try_parse_json(F.concat(F.lit("["), response, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"answer":'), response, F.lit("}")))
+    return F.when(in_object.isNotNull(), F.try_parse_json(F.concat(F.lit("["), response, F.lit("]"))))
+
+
+def areas_from_response(response: Column, missing_name: str = "null") -> Column:
+    """Comma-joined area names of one answer; never NULL."""
+    answer = parsed_answer(response)
 
     def part(path: str, kind: str = "variant") -> Column:
         return F.try_variant_get(answer, path, kind)

@@ -9,10 +9,19 @@ from adlens.functions.text import ident, not_blank_sql
 from adlens.schema import USER_ID_PRIORITY, USER_ID_SEPARATOR
 
 
+def _written_ids(priority: list[tuple[str, str]]) -> str:
+    """Each id column as its prefix, ': ' and the id, NULL when blank."""
+    return ", ".join(f"CASE WHEN {not_blank_sql(col)} THEN concat('{prefix}{USER_ID_SEPARATOR}', {ident(col)}) END"
+                     for col, prefix in priority)
+
+
 def user_id_sql(priority: list[tuple[str, str]] = USER_ID_PRIORITY) -> str:
-    parts = [f"CASE WHEN {not_blank_sql(col)} THEN concat('{prefix}{USER_ID_SEPARATOR}', {ident(col)}) END"
-             for col, prefix in priority]
-    return "coalesce(" + ", ".join(parts) + ")"
+    return f"coalesce({_written_ids(priority)})"
+
+
+def device_ids_sql(priority: list[tuple[str, str]] = USER_ID_PRIORITY) -> str:
+    """All ids that an event carries, as an array."""
+    return f"array_compact(array({_written_ids(priority)}))"
 
 
 def has_any_id_sql(priority: list[tuple[str, str]] = USER_ID_PRIORITY) -> str:

@@ -62,12 +62,13 @@ def _typed_sql(field: T.StructField, text: str) -> str:
     return text
 
 
-def project_ad_log(fields: DataFrame) -> DataFrame:
-    """Names and types positions 0-84 of ``fields``: one projection of 85 expressions."""
+def project_ad_log(fields: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Names and types positions 0-84 of ``fields``: one projection of 85 expressions,
+    followed by the columns to ``keep``."""
     return fields.selectExpr(*[
         f"{_typed_sql(f, f'get(fields, {i})')} AS {ident(f.name)}"
         for i, f in enumerate(AD_LOG_SCHEMA.fields)
-    ])
+    ], *(keep or []))
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:

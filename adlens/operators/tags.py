@@ -3,8 +3,9 @@
 Each generator turns an identified event (one with a ``user_id``) into zero or more
 tags of weight 1. All generators run in one pass over the events: every event becomes
 one array of tags, exploded once. Side tables are joined before the explode: app names
-by app id, business areas by geohash cell, and stop words after it, against keyword
-tags only. Tag text is exact, spaces included.
+by app id and business areas by geohash cell. Keywords go a way of their own when there are
+stop words to remove, so that no other tag passes that join. Tag text is exact, spaces
+included.
 """
 
 from __future__ import annotations
@@ -232,12 +233,19 @@ def generate_tags(
     cell) by the business-area generator; ``stop_words`` (word) is removed from keywords.
     """
     chosen = [GENERATORS[n] for n in (generators or list(GENERATORS))]
-    exploded = _unfiltered_tags(log, chosen, app_names, areas)
-    if stop_words is not None and any(g.keyword for g in chosen):
-        # Repeated stop words need no de-duplication: an anti-join only asks whether a
-        # match exists.
-        exploded = lookup(exploded, stop_words.select(F.col("word").alias("stop")), "stop", how="left_anti")
-    return exploded.select("user_id", "tag", F.lit(1).cast("long").alias("weight"))
+    words = [g for g in chosen if g.keyword and stop_words is not None]
+    others = [g for g in chosen if g not in words]
+    parts = []
+    if others:
+        parts.append(_unfiltered_tags(log, others, app_names, areas).select("user_id", "tag"))
+    if words:
+        # Only keywords meet the stop words. Repeated stop words need no de-duplication: an
+        # anti-join only asks whether a match exists.
+        stops = stop_words.select(F.col("word").alias("stop"))
+        parts.append(lookup(_unfiltered_tags(log, words, None, None), stops, "stop", how="left_anti")
+                     .select("user_id", "tag"))
+    tags = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return tags.withColumn("weight", F.lit(1).cast("long"))
 
 
 def event_tags(log: DataFrame, app_names: DataFrame, areas: DataFrame,
@@ -276,17 +284,20 @@ def event_tag_weights(log: DataFrame, app_names: DataFrame, areas: DataFrame,
             .select("user_id", "tag", weight.alias("weight")).where("weight > 0"))
 
 
-def format_profiles(weights: DataFrame) -> DataFrame:
-    """One row per user: ``tag,weight,tag,weight`` sorted by tag in code-point order.
-
-    Expects one row per (user, tag), as :func:`user_tag_weights` gives.
-    """
+def format_tags(weights: DataFrame, owner: str) -> DataFrame:
+    """``(owner, tags)``: the tags of each owner as ``tag,weight,tag,weight``, sorted by tag in
+    code-point order. Expects one row per (owner, tag)."""
     pairs = F.sort_array(F.collect_list(F.struct("tag", "weight")))
     text = F.array_join(
         F.transform(pairs, lambda p: F.concat(p["tag"], F.lit(","), p["weight"].cast("string"))),
         ",",
     )
-    return weights.groupBy("user_id").agg(text.alias("tags"))
+    return weights.groupBy(owner).agg(text.alias("tags"))
+
+
+def format_profiles(weights: DataFrame) -> DataFrame:
+    """One profile text per user, from one row per (user, tag) as :func:`user_tag_weights` gives."""
+    return format_tags(weights, "user_id")
 
 
 def explode_profiles(store: DataFrame) -> DataFrame:
@@ -315,6 +326,21 @@ def explode_profiles(store: DataFrame) -> DataFrame:
     )
 
 
+def current_tag_weights(exploded: DataFrame, half_life: float = 7.0) -> DataFrame:
+    """``(user_id, tag, weight, last_day)`` from the rows of :func:`explode_profiles`: the weights
+    of all days added up, each halved for every ``half_life`` days before the latest day of all.
+
+    Rows whose day is not a calendar date ``YYYYMMDD`` are left out. No tag is dropped, however
+    small its weight.
+    """
+    date = F.expr(r"CASE WHEN day rlike r'\A[0-9]{8}\z' THEN try_to_date(day, 'yyyyMMdd') END")
+    dated = exploded.withColumn("date", date).where("date IS NOT NULL")
+    age = F.date_diff(dated.select(F.max("date")).scalar(), "date")
+    return dated.groupBy("user_id", "tag").agg(
+        F.sum(F.col("weight") * F.pow(F.lit(0.5), age / F.lit(half_life))).alias("weight"),
+        F.max("day").alias("last_day"))
+
+
 def apply_tag_rules(events: DataFrame, rules: list[Column]) -> DataFrame:
     """Extension point: each rule is a column of ``array<struct<tag, weight>>`` computed
     from an identified event; NULL arrays are skipped. Returns ``(user_id, tag, weight)``."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from adlens.session import is_local, run_folder
 from adlens.sources.tables import TableFolder
+from adlens.sources.working import materialize
 
 # Database that report jobs append to when the session names none: an in-memory Derby
 # database inside the Spark process, for local runs only.
@@ -25,19 +26,8 @@ def jdbc_url(spark: SparkSession) -> str:
     return url or LOCAL_JDBC_URL
 
 
-def materialize(df: DataFrame, name: str = "result") -> DataFrame:
-    """Computes ``df`` once into a Parquet table under the shared folder and returns a
-    scan of it.
-
-    A result that is both stored and returned is then computed once, its lineage is cut,
-    and it survives the loss of the executors that made it. (An RDD checkpoint would run
-    the plan a second time to write it.)
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def output_folder(spark: SparkSession, name: str) -> str:
     return run_folder(spark, name)
+
+
+__all__ = ["jdbc_url", "materialize", "output_folder", "tables"]

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.operators import audits, ingest, reports
+from adlens.operators import audits, daily_log, ingest, reports
 from adlens.plans import sql_text
 from adlens.plans.common import materialize, output_folder, tables
-from adlens.schema import AD_LOG_FIELD_COUNT, AD_LOG_SCHEMA, NUMERIC_COLUMNS, STRING_COLUMNS
+from adlens.schema import AD_LOG_DDL, AD_LOG_FIELD_COUNT, AD_LOG_SCHEMA, NUMERIC_COLUMNS, STRING_COLUMNS
 from adlens.sources.readers import read_ad_log, read_log_lines, read_numbered_lines
 from adlens.sources.tables import AD_LOG, AD_LOG_LINES
+from adlens.sources.versioned import VersionedTable
 from adlens.sources.writers import write_ad_log
 
 
@@ -26,6 +27,38 @@ def run_ingest(spark: SparkSession, src: str, dst: str, fmt: str = "text") -> No
     write_ad_log(ingest.ingest_lines(lines), dst)
 
 
+def daily_log_store(root: str) -> VersionedTable:
+    """The typed log by request day. A load adds files to the days it has events for."""
+    return VersionedTable(root, f"{AD_LOG_DDL}, line_no bigint, line_sha256 binary, day string", partition="day")
+
+
+def run_load_lines(spark: SparkSession, lines: DataFrame, store: VersionedTable, quarantine: str) -> None:
+    """Adds raw lines ``(line_no, value)`` to the daily log and writes the rejected ones to
+    ``quarantine``. See :mod:`adlens.operators.daily_log` for what a repeated or late line does.
+
+    Loading lines again changes nothing, so a load that failed or met another one
+    (:class:`adlens.sources.versioned.ConcurrentCommit`) is simply repeated. Only the columns
+    that identify events are read from the stored days. A day is rewritten only if a line
+    came back under a smaller number; otherwise it gets new files beside the old ones.
+    """
+    (ingest.check_lines(lines).where("not accepted").select("line_no", F.col("rejected").alias("value"), "n_fields")
+     .write.mode("errorifexists").parquet(quarantine))
+    days = [r.day for r in daily_log.with_day(lines).select("day").distinct().collect()]
+    since = store.snapshot(days)
+    changes = materialize(daily_log.unseen_events(daily_log.distinct_events(lines), store.read(spark, days)), "load")
+    per_day = changes.groupBy("day").agg(F.count("stored_no").alias("renumbered")).collect()
+    added = [r.day for r in per_day if not r.renumbered]
+    rewritten = [r.day for r in per_day if r.renumbered]
+    # Rows of a day are brought together before they are written, so a day gets few files; a
+    # day too large for one task is split.
+    new = daily_log.typed_events(changes.where("stored_no IS NULL").hint("rebalance", "day"))
+    if added:
+        store.commit(new.where(F.col("day").isin(added)), added, since, add=True)
+    if rewritten:
+        old = daily_log.renumbered(store.read(spark, rewritten), changes.where("stored_no IS NOT NULL"))
+        store.commit(old.unionByName(new.where(F.col("day").isin(rewritten))), rewritten, since)
+
+
 def run_validate_lines(spark: SparkSession, lines_path: str, quarantine: str,
                        fmt: str = "text") -> DataFrame:
     """Checks every line and writes the rejected ones, with their position, to
@@ -48,6 +81,14 @@ def validate_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return run_validate_lines(spark, tables(folder).path(AD_LOG_LINES), quarantine, "parquet")
 
 
+def load_daily_log(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_no, day, sessionid)`` of every event after loading all lines into a new daily log."""
+    run = output_folder(spark, "daily_log")
+    store = daily_log_store(f"{run}/log")
+    run_load_lines(spark, _lines(spark, folder), store, f"{run}/rejected")
+    return store.read(spark).select("line_no", "day", "sessionid")
+
+
 def numeric_field_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.numeric_field_audit(_lines(spark, folder))
 
@@ -103,6 +144,17 @@ def _numeric_audit_sql() -> str:
     return f"WITH {_ACCEPTED}\n" + "\nUNION ALL\n".join(parts)
 
 
+LOAD_DAILY_LOG_SQL = f"""
+WITH {_ACCEPTED}, events AS (
+  SELECT min(line_no) AS line_no, value, any_value(pieces) AS pieces FROM accepted GROUP BY value
+), dated AS (
+  SELECT line_no, {sql_text.line_field(0)} AS sessionid, left({sql_text.line_field(11)}, 10) AS date FROM events
+)
+SELECT line_no,
+  CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL
+       THEN replace(date, '-', '') ELSE 'unknown' END AS day, sessionid
+FROM dated
+"""
 NUMERIC_FIELD_AUDIT_SQL = _numeric_audit_sql()
 BLANK_FIELD_AUDIT_SQL = "\nUNION ALL\n".join(
     f"SELECT {sql_text.q(c)} AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) "

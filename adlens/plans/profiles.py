@@ -191,6 +191,11 @@ def explode_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return tags.explode_profiles(_read(spark, folder, PROFILE_STORE))
 
 
+def current_profiles(spark: SparkSession, folder: str, half_life: float = 7.0) -> DataFrame:
+    """One current profile per user from all stored days, in which older days count less."""
+    return tags.current_tag_weights(explode_profiles(spark, folder), half_life)
+
+
 def users_per_tag(spark: SparkSession, folder: str) -> DataFrame:
     return audits.users_per_tag(explode_profiles(spark, folder))
 
@@ -318,6 +323,15 @@ _EXPLODED = """exploded AS (
               WHERE regexp_full_match(tags, '[^,]*,[+-]?[0-9]+(,[^,]*,[+-]?[0-9]+)*')) s) p
 )"""
 EXPLODE_PROFILES_SQL = f"WITH {_EXPLODED} SELECT user_id, day, tag, weight FROM exploded"
+CURRENT_PROFILES_SQL = f"""
+WITH {_EXPLODED}, dated AS (
+  SELECT *, CASE WHEN regexp_full_match(day, '[0-9]{{8}}')
+    THEN TRY_CAST(left(day, 4) || '-' || substr(day, 5, 2) || '-' || right(day, 2) AS DATE) END AS date
+  FROM exploded
+)
+SELECT user_id, tag, sum(weight * 0.5 ** (((SELECT max(date) FROM dated) - date) / 7.0)) AS weight, max(day) AS last_day
+FROM dated WHERE date IS NOT NULL GROUP BY user_id, tag
+"""
 USERS_PER_TAG_SQL = f"""
 WITH {_EXPLODED}
 SELECT day, tag, CAST(count(DISTINCT user_id) AS BIGINT) AS users,

@@ -52,10 +52,14 @@ def double_value(expr: str) -> str:
     return f"(CASE WHEN {double_valid(expr)} THEN coalesce({num}, 0.0) ELSE 0.0 END)"
 
 
+def device_ids() -> str:
+    """Each id column as text with its prefix, NULL when blank."""
+    return ", ".join(f"CASE WHEN {not_blank(c)} THEN {q(p + USER_ID_SEPARATOR)} || {c} END"
+                     for c, p in USER_ID_PRIORITY)
+
+
 def user_id() -> str:
-    parts = [f"CASE WHEN {not_blank(c)} THEN {q(p + USER_ID_SEPARATOR)} || {c} END"
-             for c, p in USER_ID_PRIORITY]
-    return "coalesce(" + ", ".join(parts) + ")"
+    return f"coalesce({device_ids()})"
 
 
 def measure_sums() -> str:

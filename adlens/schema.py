@@ -31,7 +31,7 @@ callbackdate string, channelid string, mediatype int
 """
 
 _TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
-          "double": T.DoubleType(), "boolean": T.BooleanType()}
+          "double": T.DoubleType(), "binary": T.BinaryType(), "boolean": T.BooleanType()}
 
 
 def struct_of(ddl: str) -> T.StructType:
@@ -101,3 +101,4 @@ KEYWORD_MAX_LENGTH = 8
 PROFILE_STORE_DDL = "user_id string, day string, tags string"
 AREA_CACHE_DDL = "geohash string, areas string"
 APP_NAMES_DDL = "appid string, appname string"
+PERSON_PROFILES_DDL = "person_id string, day string, merged_ids bigint, tags string"

@@ -45,3 +45,12 @@ def test_preview_reads_no_more_than_it_shows(spark, data_dir):
 
     plan = plan_of(report_jobs.preview(spark, f"{data_dir}/sf0.001"))
     assert "CollectLimit" in plan and "Sort" not in plan and "TakeOrdered" not in plan
+
+
+def test_only_keywords_meet_the_stop_words(spark, data_dir):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        profiles.event_tags(spark, f"{data_dir}/sf0.001").explain()
+    others, keywords = out.getvalue().split("LeftAnti")
+    assert "keywords#" in keywords and "adspacetype" not in keywords
+    assert "adspacetype" in others and "keywords#" not in others.split("Union")[1].split("+- Project [user_id")[0]

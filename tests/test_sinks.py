@@ -1,13 +1,12 @@
 """Round trips of the report sinks."""
 
-import json
 import json
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from adlens.plans import reports
-from adlens.sources.writers import append_jdbc
+from adlens.sources.writers import append_jdbc, copy_staged_rows, stage_rows
 
 
 def test_partitioned_json_round_trip(spark, data_dir, scratch):
@@ -44,3 +43,15 @@ def test_jdbc_append_twice_duplicates_rows(spark, data_dir):
     assert back.count() == 2 * report.count()
     total = back.agg(F.sum("originalNumber")).first()[0]
     assert total == 2 * report.agg(F.sum("originalNumber")).first()[0]
+
+
+def test_rows_of_a_task_that_ran_twice_are_added_once(spark):
+    url = "jdbc:derby:memory:adlens_retry_test;create=true"
+    rows = spark.createDataFrame([(i, f"text {i}", i / 8) for i in range(20)], "n bigint, word string, share double").repartition(3)
+    append_jdbc(rows.limit(0), url, "retried")
+    # A task is tried again when its executor is lost after the rows arrived.
+    stage_rows(rows, url, "retried_load")
+    stage_rows(rows, url, "retried_load")
+    assert spark.read.jdbc(url, "retried_load").count() == 40
+    copy_staged_rows(spark, rows.columns, url, "retried_load", "retried")
+    assert sorted(map(tuple, spark.read.jdbc(url, "retried").collect())) == sorted(map(tuple, rows.collect()))

@@ -1,6 +1,8 @@
 """Versioned stores: new versions become visible only when complete; upserts are laws."""
 
+import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from adlens.plans.dictionary import app_name_store
 from adlens.plans.profiles import profile_store, run_upsert_profiles
@@ -32,6 +34,19 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     assert rows(store.read(spark)) == [("a1", "Three")]
 
 
+def test_two_writers_leave_one_complete_version(spark, scratch):
+    ddl = "user_id string, day string, tags string"
+    runs = [spark.createDataFrame([(f"u{i}", f"d{i % 3}", f"{run},1") for i in range(60)], ddl).repartition(4)
+            for run in ("one", "two")]
+    for attempt in range(3):
+        store = profile_store(f"{scratch}/profiles-{attempt}")
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(store.commit, runs))
+        for day in ("d0", "d1", "d2"):
+            got = rows(store.read(spark, [day]))
+            assert got in [rows(r.where(f"day = '{day}'")) for r in runs]
+
+
 def test_profile_upsert_replaces_only_written_cells(spark, scratch):
     store = profile_store(f"{scratch}/profiles")
     ddl = "user_id string, day string, tags string"
@@ -41,7 +56,7 @@ def test_profile_upsert_replaces_only_written_cells(spark, scratch):
     assert after == [("A", "d0", "z,1"), ("A", "d1", "new,2"), ("B", "d1", "y,1")]
     run_upsert_profiles(spark, spark.createDataFrame([("A", "d1", "new,2")], ddl), "d1", store, base)
     assert rows(store.read_over(spark, base)) == after
-    assert os.path.exists(f"{scratch}/profiles/day=d1/version=00000002/{MARKER}")
+    assert glob.glob(f"{scratch}/profiles/day=d1/version=00000002-*/{MARKER}")
     assert not os.path.exists(f"{scratch}/profiles/day=d0")
 
 
