@@ -7,7 +7,10 @@ that two runs can be compared cheaply.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,13 @@ from adlens.llm import (
     repeats,
     secrets,
     similarity_join,
+    token_files,
     toxicity,
     vector_search,
     warc,
 )
 from adlens.llm.common import fold, read_table
+from adlens.session import run_folder
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +114,21 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(base, more)), ",").alias("labels"),
         F.greatest(F.coalesce(F.array_max("texts.share"), F.lit(0.0)),
                    F.when(F.size("phrases") > 0, 0.5).otherwise(0.0)).alias("score"))
+
+
+def _with_checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the CRC-32 of the ids, as little-endian 32-bit integers, in place of the ids."""
+    for batch in batches:
+        ids = batch.column("ids")
+        sums = [zlib.crc32(ids[k].values.to_numpy().astype("<u4")) for k in range(len(ids))]
+        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every document's token ids to ORC files and reads them back."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as tokenizer:
+        description = tokenizer.read()
+    out = run_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), description, out)
+    return token_files.read_token_files(spark, out).mapInArrow(
+        _with_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
