@@ -12,41 +12,71 @@ columns are ignored.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adlens.llm.common import blocks, lists_of, texts_of
+from adlens.llm.common import blocks, lists_of
 
 
-class Encoder(dict):
-    """Words and their ids; starts anew when full.
+class Encoder:
+    """Encodes texts word by word with a vocabulary that drops white space and marks word ends.
 
-    For vocabularies that drop white space, such as those with word ends: there, what stands
-    between two spaces is encoded by itself.
+    Words are looked up in a table, which starts anew when full. Only words that it lacks go
+    through the tokenizer: those of letters only in one text, which the word ends cut up again.
     """
 
-    def __init__(self, description: str, most: int = 400_000):
-        super().__init__()
+    def __init__(self, description: str, most: int = 300_000):
         self.tokenizer, self.most = Tokenizer.from_str(description), most
-
-    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        """The ids of each text, with ``end_id`` after them."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({w for ws in words for w in ws} - self.keys())
-        if len(self) + len(new) > self.most:
-            self.clear()
-            new = list({w for ws in words for w in ws})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = found.ids
-        return [np.fromiter(chain(chain.from_iterable(map(self.__getitem__, ws)), (end_id,)), np.int32) for ws in words]
+        suffix = json.loads(description)["model"]["end_of_word_suffix"]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._clear()
+
+    def _clear(self) -> None:
+        self.places, self.ids, self.starts = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Adds words to the table."""
+        plain = [w for w in words if w.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.int32)
+        sizes = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        if len(sizes) != len(plain):
+            plain, ids, sizes = [], ids[:0], sizes[:0]
+        known = set(plain)
+        other = [w for w in words if w not in known]
+        found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        self.places.update(zip(plain + other, range(len(self.places), len(self.places) + len(words))))
+        self.ids = np.concatenate([self.ids, ids, *found])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([*sizes, *map(len, found)], dtype=np.int64)])
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text followed by ``end_id``, and their numbers."""
+        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        # A mark that follows a letter is encoded by itself anyway.
+        spaced = pc.replace_substring_regex(spaced, "([A-Za-zÀ-ÖØ-öø-ɏ])([.,;:!?])", r"\1 \2")
+        lists = pc.split_pattern(spaced, " ")
+        found = lists.flatten().dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.places]
+        if len(self.places) + len(new) > self.most:
+            self._clear()
+            new = distinct
+        self._learn(new)
+        place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[found.indices.to_numpy()]
+        sizes, ends = np.diff(self.starts)[place], lists.value_lengths().to_numpy().cumsum()
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.starts[place] - after[:-1], sizes) + np.arange(after[-1])]
+        return np.insert(ids, after[ends], end_id), np.diff(after[ends], prepend=0) + 1
 
 
 @lru_cache(maxsize=1)
@@ -65,14 +95,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        for batch in blocks(batches, text_column, 4 << 20):
-            rows = _encoder(description.value).encode(texts_of(batch, text_column), end_id)
-            sizes = np.array([len(r) for r in rows], np.int64)
+        for batch in blocks(batches, text_column, 2 << 20):
+            ids, sizes = _encoder(description.value).encode(batch.column(text_column), end_id)
             starts = start + np.cumsum(sizes) - sizes
             start += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.full(len(rows), part, np.int32)), pa.array(starts), pa.array(sizes),
-                 lists_of(np.concatenate(rows), sizes, pa.int32())],
+                [batch.column(0), pa.array(np.full(len(sizes), part, np.int32)), pa.array(starts), pa.array(sizes),
+                 lists_of(ids, sizes, pa.int32())],
                 names=[id_column, "part", "part_start", "n_tokens", "ids"])
 
     ordered = docs.select(id_column, text_column)
