@@ -1,9 +1,9 @@
 """Connected components of a graph too large for one machine, by randomised contraction.
 
-In every round each node moves to one node of its neighbourhood (itself included): the one
-whose hash, salted by the round, is smallest. Edges are redrawn between the nodes moved to.
-The graph shrinks by a constant share a round, whatever its shape, so a long chain takes a
-logarithmic number of rounds. Nodes with very many neighbours are safe: no step gathers a
+In every round each node moves to one node of its neighbourhood (itself included), and edges are
+redrawn between the nodes moved to. In every other round that is the least node, which folds up
+stars at once; in between it is the one of least hash, salted by the round, which shrinks a
+graph of any shape by a constant share. So a long chain takes a logarithmic number of rounds. Nodes with very many neighbours are safe: no step gathers a
 neighbourhood, minima are partly taken before each shuffle, and joins on such a node read
 stored tables, whose skewed partitions adaptive execution splits.
 """
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from adlens.sources.working import materialize
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, into)``: where each node of the graph moves in one round."""
+def _moves(edges: DataFrame, number: int) -> DataFrame:
+    """``(node, into)``: where each node of the graph moves in a round."""
     def ranked(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+        rank = F.xxhash64(F.lit(number), node) if number % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
     both = edges.select("a", ranked("b").alias("to")).unionByName(edges.select(F.col("b").alias("a"), ranked("a").alias("to")))
     nearest = both.groupBy("a").agg(F.min("to").alias("to"))
