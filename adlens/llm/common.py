@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,20 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str,
             start = stop
 
 
+def of_each_text(function: Callable[[str | None], object], kind: pa.DataType, text: Column) -> Column:
+    """A Python function of each text as a column. Of a batch, only some texts at a time are
+    turned into Python strings."""
+    sql_type = {pa.string(): "string", pa.float64(): "double"}[kind]
+
+    @F.arrow_udf(sql_type)
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([function(t) for t in part.column(0).to_pylist()], kind)
+                 for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text")]
+        return pa.concat_arrays(parts or [pa.array([], kind)])
+
+    return run(text)
+
+
 def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     """The texts of a batch, '' for null."""
     return [t or "" for t in batch.column(column).to_pylist()]

@@ -216,5 +216,4 @@ def leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    bad = leaks(docs, benchmark, settings).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(bad, F.col("doc_id") == F.col("leaking_id"), "left_anti")
+    return docs.join(leaks(docs, benchmark, settings).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -18,12 +18,11 @@ from collections.abc import Iterable, Iterator
 from functools import cache
 
 import ahocorasick
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.common import blocks, texts_of
+from adlens.llm.common import blocks, of_each_text, texts_of
 
 # Kinds in the order in which spans with the same start are listed.
 BASE_KINDS = ("assign", "access", "hex")
@@ -132,11 +131,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The same rows and columns with every secret in the text replaced; null stays null."""
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(redacted, na_action="ignore")
-
-    return docs.withColumn(text_column, clean(F.col(text_column)))
+    return docs.withColumn(text_column, of_each_text(
+        lambda text: None if text is None else redacted(text), pa.string(), F.col(text_column)))
 
 
 def span_text(spans: Column) -> Column:

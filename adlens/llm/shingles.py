@@ -10,7 +10,7 @@ class WordHashes(dict):
     """Words and their hashes; starts anew when full."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

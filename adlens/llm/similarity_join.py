@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.common import blocks, bytes_of, lists_of, stored
-from adlens.llm.components import connected_components
+from adlens.operators.components import connected_components
 from adlens.llm.shingles import WordHashes, shingle_set
 
 BAND_RATIO = 1.5
@@ -213,7 +213,7 @@ def _entries(docs: DataFrame, width: int, percent: int, all_bands: tuple[Band, .
                 key = xxhash.xxh3_128_digest(shingles.tobytes())
                 if doc_id is None or not len(shingles) or key in seen:
                     continue
-                if len(seen) > 500_000:
+                if len(seen) > 100_000:
                     seen.clear()
                 seen.add(key)
                 found.append(index_entries(shingles, percent, all_bands))
@@ -327,6 +327,5 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that link to one of smaller id, with all their columns.
     Rows that repeat the id of a document that stays do so too, as do null ids."""
-    later = (similar_groups(docs, width, percent).where("component_id < doc_id")
-             .select(F.col("doc_id").alias("later_id")).distinct())
-    return docs.join(later, F.col("doc_id") == F.col("later_id"), "left_anti")
+    later = similar_groups(docs, width, percent).where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)

@@ -21,12 +21,11 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.common import blocks, texts_of
+from adlens.llm.common import blocks, of_each_text, texts_of
 
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
@@ -158,8 +157,4 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(),
 
 def score_of(text: Column, model: Model) -> Column:
     """The toxicity of a text, from 0 to 1."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(model.score).astype("float64")
-
-    return score(text)
+    return of_each_text(model.score, pa.float64(), text)

@@ -1,18 +1,21 @@
 """Exact top-k search by inner product with an impact-ordered index, score at a time.
 
-Vectors have integer components. In the index, each component has a list of segments:
-vectors whose value there is about the same, with that quantised value. A query takes up the
-segments of all components by falling impact, the product of its own value and the
-segment's, and adds each impact to the scores of the segment's vectors. What is still to
-come is bounded by the largest impact left for each component. Once so few vectors can still
-reach the k-th best score that exact products cost less than more segments, these vectors,
-and only they, are scored exactly.
+Vectors have integer components. In the index, the values of each component are divided into
+narrow segments of equal width, and each vector is posted to one segment of every component.
+The impact of a segment is the product of the query's value and the segment's middle. Postings
+are taken up by falling impact, component by component, for many queries together, and their
+impacts are added to the scores. What is still to come is bounded for each query, and so is
+the distance between impacts and true products. A query stops once so few vectors can still
+reach its k-th best score that exact products cost less than more postings. These vectors,
+and only they, are scored exactly. Later parts of a task's vectors start from the k-th best
+score that earlier ones reached.
 
 The vectors are divided over the tasks, and every block of queries is sent to all of them;
-each task returns its best k, of which the best k are taken for every query.
+each task returns its best k, of which the best k are taken for every query. Every query is
+still compared with every vector, so the work grows with both.
 
-Defined results: vectors that are null, of another length than most, or hold null or
-non-finite values take no part, nor do null ids; rows that repeat an id are separate
+Defined results: vectors that are null or hold null or non-finite values take no part, nor do
+null ids; vectors of different lengths are never compared; rows that repeat an id are separate
 candidates, none of which answers a query of that id; a query id on several rows gets one
 result, in which each candidate has its best score with any of these rows; ties go to the
 smaller id.
@@ -21,14 +24,22 @@ smaller id.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.llm.common import stored
+
 # Segments of a component in the index.
-LEVELS = 8
+LEVELS = 64
+# Shares of the possible impact after which a search looks whether it can stop early.
+CHECKS = (0.5, 0.75)
+# Queries that are scored together.
+TOGETHER = 128
 
 
 class ImpactIndex:
@@ -37,60 +48,53 @@ class ImpactIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        n, width = vectors.shape
-        levels = min(LEVELS, n)
-        cuts = np.linspace(0, n, levels + 1).astype(int)
-        by_value = np.argsort(self.vectors, axis=0, kind="stable")
-        self.members, self.low, self.high = [], np.zeros((width, levels)), np.zeros((width, levels))
-        for c in range(width):
-            self.members.append([by_value[a:b, c] for a, b in zip(cuts[:-1], cuts[1:])])
-            values = self.vectors[by_value[:, c], c]
-            self.low[c], self.high[c] = values[cuts[:-1]], values[cuts[1:] - 1]
-        self.middle = (self.low + self.high) / 2
-
-    def search(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of the ``k`` best vectors but those with the id ``own``."""
-        width, levels = self.middle.shape
-        q = query[:, None].astype(np.float64)
-        impact = q * self.middle
-        # How far a vector's true product can be from its segment's impact.
-        error = (np.abs(q) * (self.high - self.low) / 2).max(axis=1).sum()
-        least = impact.min(axis=1)
-        gain = impact - least[:, None]
-        order = np.argsort(-gain, axis=None, kind="stable")
-        scores = np.full(len(self.ids), least.sum())
-        left = gain.max(axis=1)
-        other = self.ids != own
-        k = min(k, int(other.sum()))
-        if not k:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        possible = None
-        step = max(1, len(order) // 8)
-        for start in range(0, len(order), step):
-            for place in order[start:start + step].tolist():
-                component, level = divmod(place, levels)
-                scores[self.members[component][level]] += gain[component, level]
-            rest = order[start + step:]
-            left = np.zeros(width)
-            np.maximum.at(left, rest // levels, gain.ravel()[rest])
-            # Every vector has at least its present score; none gains more than what is left.
-            sure = np.partition(scores[other], len(scores[other]) - k)[-k] - error
-            possible = np.flatnonzero(other & (scores + left.sum() + error >= sure))
-            if len(possible) <= max(4 * k, len(scores) // 16):
+        low, high = self.vectors.min(axis=0).astype(float), self.vectors.max(axis=0).astype(float)
+        width = np.maximum((high - low) / LEVELS, 1e-9)
+        segment = np.minimum((self.vectors - low) // width, LEVELS - 1)
+        #: The middle of the segment that each vector is posted to, by component.
+        self.middle = (low + (segment + 0.5) * width).T.copy()
+        # The furthest that a value is from its segment's middle, with room for rounding.
+        self.error = np.abs(self.vectors.T - self.middle).max(axis=1) + 1e-9 * np.maximum(np.abs(low), np.abs(high))
+        self.least, self.most = self.middle.min(axis=1), self.middle.max(axis=1)
+        self.rescored = 0
+
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int, reached: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, places and scores of its ``k`` best vectors but those with the id in
+        ``own``; only scores of at least ``reached`` matter, which is updated."""
+        q = queries.astype(np.float64)
+        # Between these bounds lies the impact of each component for each query.
+        ends = np.stack([q * self.least, q * self.most])
+        low, high = ends.min(axis=0), ends.max(axis=0)
+        spread = (high - low).max(axis=0)
+        order = np.argsort(-spread, kind="stable")
+        error = np.abs(q) @ self.error + 1e-3
+        scores = np.zeros((len(q), len(self.ids)))
+        scores[own[:, None] == self.ids] = -np.inf
+        stops = [*np.searchsorted(np.cumsum(spread[order]), np.array(CHECKS) * spread.sum()), len(order)]
+        running, found, done = np.arange(len(q)), [None] * len(q), 0
+        for stop in stops:
+            taken, rest = order[done:stop], order[stop:]
+            scores[running] += q[np.ix_(running, taken)] @ self.middle[taken]
+            done = max(done, stop)
+            still = []
+            for i in running:
+                sure = reached[i]
+                if len(self.ids) > k:
+                    sure = max(sure, np.partition(scores[i], len(self.ids) - k)[-k] + low[i, rest].sum() - error[i])
+                possible = np.flatnonzero((scores[i] + high[i, rest].sum() + error[i] >= sure) & (scores[i] > -np.inf))
+                if len(rest) and len(possible) > max(4 * k, len(self.ids) // 50):
+                    still.append(i)
+                    continue
+                exact = self.vectors[possible] @ queries[i]
+                self.rescored += len(possible)
+                best = np.lexsort((self.ids[possible], -exact))[:k]
+                found[i] = possible[best], exact[best]
+                if len(best) == k:
+                    reached[i] = max(reached[i], exact[best[-1]])
+            running = np.array(still, np.int64)
+            if not len(running):
                 break
-        exact = self.vectors[possible] @ query
-        best = np.lexsort((self.ids[possible], -exact))[:k]
-        return possible[best], exact[best]
-
-    def search_any(self, queries: list[np.ndarray], k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors, each by its best product with any of the queries."""
-        places, scores = map(np.concatenate, zip(*(self.search(query, k, own) for query in queries)))
-        if len(queries) > 1:
-            order = np.lexsort((places, -scores))
-            places, scores = places[order], scores[order]
-            best = np.sort(np.unique(places, return_index=True)[1])[:k]
-            places, scores = places[best], scores[best]
-        return self.ids[places], scores
+        return found
 
 
 def integer_vectors(table: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -110,40 +114,44 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 20_00
     to the tasks at once; tasks index ``part`` vectors at a time.
     """
     spark = vectors.sparkSession
-    count = queries.count()
-    blocks = -(-count // block)
-    found = None
+    blocks = -(-queries.count() // block)
+    found = []
     for number in range(blocks):
         own = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toPandas()
         shared = spark.sparkContext.broadcast(
             (own["id"].to_numpy(np.int64), [np.asarray(v, np.int64) for v in own["vector"]]))
-        best = vectors.mapInArrow(_searcher(shared, k, part), "query_id long, id long, score long")
-        found = best if found is None else found.unionByName(best)
-    if found is None:
+        best = vectors.mapInArrow(_searcher(shared, k, part), "query_id long, id long, place long, score long")
+        # A candidate counts once for each query id, with its best score.
+        each = best.groupBy("query_id", "id", "place").agg(F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        ranked = each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        # Each block is finished before the next one is read and sent.
+        found.append(stored(ranked.select("query_id", "rank", "id", "score"), "nearest"))
+    if not found:
         return spark.createDataFrame([], "query_id long, rank int, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "id", "score"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _searcher(shared, k: int, part: int):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries: dict[int, list[np.ndarray]] = {}
-        for query_id, query in zip(shared.value[0].tolist(), shared.value[1]):
-            queries.setdefault(query_id, []).append(query)
-        for ids, vectors in _indexable(batches, part):
-            index = ImpactIndex(ids, vectors)
-            out = [[], [], []]
-            for query_id, own in queries.items():
-                fitting = [query for query in own if len(query) == vectors.shape[1]]
-                if fitting:
-                    near, scores = index.search_any(fitting, k, query_id)
-                    out[0].append(np.full(len(near), query_id))
-                    out[1].append(near)
-                    out[2].append(scores)
-            if out[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in out],
-                                                 names=["query_id", "id", "score"])
+        ids, vectors = shared.value
+        lengths = np.array([len(v) for v in vectors])
+        reached, place = np.full(len(ids), -np.inf), TaskContext.get().partitionId() << 33
+        for own_ids, own_vectors in _indexable(batches, part):
+            index = ImpactIndex(own_ids, own_vectors)
+            fitting = np.flatnonzero(lengths == own_vectors.shape[1])
+            for start in range(0, len(fitting), TOGETHER):
+                group = fitting[start:start + TOGETHER]
+                best = reached[group]
+                results = index.search(np.array([vectors[i] for i in group]), ids[group], k, best)
+                reached[group] = best
+                sizes = [len(near) for near, _ in results]
+                near = np.concatenate([near for near, _ in results])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids[group], sizes)), pa.array(index.ids[near]), pa.array(near + place),
+                     pa.array(np.concatenate([scores for _, scores in results]))],
+                    names=["query_id", "id", "place", "score"])
+            place += len(own_ids)
 
     return search
 
