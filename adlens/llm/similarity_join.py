@@ -13,8 +13,9 @@ guarantee for pairs, because both partners then do so or one of them has enough.
 Sets that share a subset are compared exactly, after a cheap test that never rejects a
 similar pair: how often shingles fall into each of 512 cells can differ by no more than the
 sets do. Equal sets are one class from the start. In
-a bucket, each class is first compared with the one before it and with the first; of what
-remains, only classes that are not connected yet are compared with each other. A subset that
+a bucket, each class is first compared with the one before it and with the first, then with
+its neighbour in other orders; of what remains, only classes that are not connected yet are
+compared with each other. A subset that
 many unconnected classes share, such as a piece of boilerplate, is treated like an empty one:
 only classes that cannot do without it are compared there. That join itself tests whether
 the cells hold odd or even numbers of shingles: each difference between two sets changes one
@@ -49,6 +50,8 @@ COMMON = 0.002
 CELLS = 512
 # Unconnected classes in a bucket from which on it is crowded.
 CROWD = 8
+# Times that classes in a bucket are compared with a neighbour in another order.
+RETRIES = 2
 # Sets sent to every task when they are picked out of the documents; more are joined by shuffle.
 MOST_SENT = 1_000_000
 
@@ -254,6 +257,20 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return stored(found, "shingle-links")
 
 
+def _joined_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The components after adding links."""
+    return connected_components(links.unionByName(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))))
+
+
+def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the buckets that hold classes of several components."""
+    labelled = (members.join(groups, F.col("class") == F.col("node"), "left")
+                .select("entry", "class", "n", "spare", F.coalesce("component", "class").alias("component")))
+    mixed = (labelled.select("entry", "component").distinct().groupBy("entry").count().where("count > 1")
+             .select("entry", (F.col("count") > CROWD).alias("crowded")))
+    return stored(labelled.join(mixed, "entry").withColumn("kind", F.shiftrightunsigned("entry", 56)), "shingle-open")
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the least id that links lead to.
 
@@ -293,12 +310,22 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     first_pairs = stored(near.where(fits).select("a", "b").distinct(), "shingle-pairs")
     links = _similar(stored(_possible(first_pairs, classes, percent), "shingle-possible"), docs, width, percent)
     groups = connected_components(links)
-    labelled = (members.join(groups, F.col("class") == F.col("node"), "left")
-                .select("entry", "class", "n", "spare", F.coalesce("component", "class").alias("component")))
-    mixed = (labelled.select("entry", "component").distinct().groupBy("entry").count().where("count > 1")
-             .select("entry", (F.col("count") > CROWD).alias("crowded")))
-    open_members = stored(labelled.join(mixed, "entry").withColumn("kind", F.shiftrightunsigned("entry", 56)),
-                          "shingle-open")
+    open_members = _open_members(members, groups)
+    for number in range(RETRIES):
+        # Most texts that their first neighbours did not connect are similar to the next ones.
+        in_order = f"partition by entry order by xxhash64({number}, class)"
+        near = (open_members.select("class", "n", "component", F.expr(
+                    f"lag(struct(class as b, n as m, component as y)) over ({in_order})").alias("near"))
+                .where(f"near.y <> component and 100L * least(n, near.m) >= {percent}L * greatest(n, near.m)")
+                .select(F.least("class", "near.b").alias("a"), F.greatest("class", "near.b").alias("b")).distinct()
+                .join(first_pairs, ["a", "b"], "left_anti"))
+        near = stored(near, "shingle-pairs")
+        first_pairs = first_pairs.unionByName(near)
+        links = _similar(stored(_possible(near, classes, percent), "shingle-possible"), docs, width, percent)
+        if links.isEmpty():
+            break
+        groups = _joined_groups(links, groups)
+        open_members = _open_members(members, groups)
     needy = (open_members.where("crowded").groupBy("class", "kind").agg(F.count("*").alias("n"), F.max("spare").alias("spare"))
              .where("n > spare").select("class", "kind"))
     compared = open_members.where("not crowded").unionByName(
@@ -315,8 +342,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rest = stored(_possible(rest, classes, percent), "shingle-possible")
     more = None if rest.isEmpty() else _similar(rest, docs, width, percent)
     if more is not None and not more.isEmpty():
-        groups = connected_components(
-            more.unionByName(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))))
+        groups = _joined_groups(more, groups)
     found = (classes.join(groups, F.col("class") == F.col("node"), "left")
              .select("set_id", F.coalesce("component", "class").alias("component")))
     return (digests.join(found, "set_id", "left")
