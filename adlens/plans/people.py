@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import people, tags
+from adlens.operators import attribution, people, tags
 from adlens.plans import sql_text
 from adlens.plans.areas import area_cache_store, run_refresh_areas
 from adlens.plans.common import materialize, output_folder, tables
@@ -75,6 +75,11 @@ def advertiser_reach_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return people.reach_frequency(_read(spark, folder, AD_LOG), _people(spark, folder))
 
 
+def click_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click with the impression that led to it and the seconds between them."""
+    return attribution.attribute_clicks(_read(spark, folder, AD_LOG), _people(spark, folder))
+
+
 def lookalike_people(spark: SparkSession, folder: str, advertiser: int = DEFAULT_ADVERTISER) -> DataFrame:
     """Everyone who has not clicked the advertiser's ads, with the similarity to those who did."""
     who = _people(spark, folder)
@@ -117,3 +122,20 @@ WITH RECURSIVE {PEOPLE_CTE}, seen AS (
 SELECT advertisersid, CAST(frequency AS BIGINT) AS frequency, count(*) AS people, CAST(sum(clicks) AS BIGINT) AS clicks
 FROM per_person GROUP BY advertisersid, frequency
 """
+_SECOND = (f"CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+           f"AND substr(requestdate, 12, 2) < '24' THEN TRY_CAST(requestdate AS TIMESTAMP) END")
+CLICK_ATTRIBUTION_SQL = f"""
+WITH RECURSIVE {PEOPLE_CTE}, ads AS (
+  SELECT row_number() OVER () AS event, sessionid, advertisersid, requestmode, person_id, {_SECOND} AS at
+  FROM (SELECT *, {sql_text.user_id()} AS device_id FROM ad_log) l LEFT JOIN people USING (device_id)
+  WHERE requestmode IN (2, 3) AND iseffective = 1
+), ranked AS (
+  SELECT c.event, i.sessionid AS impression, date_diff('second', i.at, c.at) AS seconds,
+    row_number() OVER (PARTITION BY c.event ORDER BY i.at DESC, i.sessionid ASC NULLS LAST) AS place
+  FROM ads c JOIN ads i ON c.requestmode = 3 AND i.requestmode = 2 AND i.person_id = c.person_id
+    AND i.advertisersid = c.advertisersid AND i.at <= c.at
+)
+SELECT c.sessionid, c.advertisersid, r.impression, CAST(r.seconds AS BIGINT) AS seconds
+FROM ads c LEFT JOIN ranked r ON r.event = c.event AND r.place = 1
+WHERE c.requestmode = 3
+"""

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from adlens.operators import people
+from adlens.operators.attribution import attribute_clicks
 from adlens.operators.components import connected_components
 from adlens.plans import people as jobs
 from adlens.plans import profiles
@@ -104,6 +105,26 @@ def test_reach_and_frequency(spark):
     assert sorted(map(tuple, got.collect()), key=str) == [(7, 2, 2, 1), (None, 0, 1, 1)]
 
 
+def test_clicks_go_to_the_latest_impression(spark):
+    shown, clicked = {"requestmode": 2, "iseffective": 1, "advertisersid": 7}, {"requestmode": 3, "iseffective": 1, "advertisersid": 7}
+    log = make_log(spark, [
+        {"sessionid": "i1", "imei": "1", "mac": "a", "requestdate": "2026-04-30 23:59:58", **shown},
+        {"sessionid": "i3", "mac": "a", "requestdate": "2026-05-01 10:00:05", **shown},
+        {"sessionid": "i2", "imei": "1", "requestdate": "2026-05-01 10:00:05", **shown},
+        {"sessionid": "c1", "imei": "1", "requestdate": "2026-05-01 09:00:00", **clicked},   # carried over ten hours
+        {"sessionid": "c2", "mac": "a", "requestdate": "2026-05-01 10:00:05", **clicked},
+        {"sessionid": "c2", "mac": "a", "requestdate": "2026-05-01 10:00:05", **clicked},
+        {"sessionid": "c3", "mac": "a", "requestdate": "2026-04-30 23:00:00", **clicked},
+        {"sessionid": "c4", "mac": "a", "requestdate": "2026-05-01 10:00", **clicked},
+        {"sessionid": "c5", "requestdate": "2026-05-01 10:00:05", **clicked},
+        {"sessionid": "c6", "mac": "a", "requestdate": "2026-05-01 10:00:05", **clicked, "advertisersid": None},
+    ])
+    got = attribute_clicks(log, people.link_devices(log)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("c1", 7, "i1", 32402), ("c2", 7, "i2", 0), ("c2", 7, "i2", 0), ("c3", 7, None, None), ("c4", 7, None, None),
+        ("c5", 7, None, None), ("c6", None, None, None)], key=str)
+
+
 def cosine_means(weights, seeds):
     """Mean cosine of everyone else with the seeds, pair by pair."""
     vectors, having = defaultdict(dict), Counter(t for _, t in weights)
