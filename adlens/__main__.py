@@ -11,11 +11,12 @@ import argparse
 import os
 import sys
 
-from adlens.plans import areas, dictionary, ingest, profiles, reports
+from adlens.plans import areas, dictionary, ingest, people, profiles, reports
 from adlens.operators.reports import LOCATION_KEYS
 from adlens.schema import APP_NAMES_DDL, MEASURE_NAMES
 from adlens.session import build_session
-from adlens.sources.readers import LINE_FORMATS, read_ad_log, read_stop_words_text
+from adlens.sources.readers import LINE_FORMATS, read_ad_log, read_numbered_lines, read_stop_words_text
+from adlens.sources.writers import append_jdbc
 from adlens.streaming import running
 
 
@@ -27,8 +28,8 @@ def _add_format(parser: argparse.ArgumentParser, what: str) -> None:
     parser.add_argument("--format", default="text", choices=LINE_FORMATS, help=f"how the {what} is stored")
 
 
-def _add_database(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--jdbc-url", required=True)
+def _add_database(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--jdbc-url", required=required)
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-password-env", metavar="NAME",
                         help="environment variable that holds the password")
@@ -58,6 +59,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("dst")
     _add_format(p, "log")
 
+    p = sub.add_parser("load-lines", help="add numbered raw lines (Parquet) to a typed log kept by request day")
+    p.add_argument("lines")
+    p.add_argument("quarantine")
+    p.add_argument("--store", required=True, help="versioned daily log folder")
+
     p = sub.add_parser("validate-lines", help="check field counts, quarantine rejected lines")
     p.add_argument("lines")
     p.add_argument("quarantine")
@@ -76,6 +82,7 @@ def main(argv: list[str] | None = None) -> int:
                        help="carrier, network, device and OS funnels from one scan, as Parquet")
     p.add_argument("log")
     p.add_argument("out")
+    _add_database(p, required=False)
 
     p = sub.add_parser("media-report", help="app funnel appended to a table")
     p.add_argument("dictionary")
@@ -96,16 +103,18 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--cache-store", required=True, help="versioned area-cache folder")
     p.add_argument("--seed-cache", help="initial cache when the store is still empty")
 
-    p = sub.add_parser("build-profiles", help="daily tag profiles, upserted per user and day")
-    p.add_argument("log")
-    p.add_argument("stop_words")
-    p.add_argument("day")
-    _add_format(p, "stop-word list")
-    p.add_argument("--app-names", required=True, help="versioned app-name store folder")
-    p.add_argument("--responses", required=True)
-    p.add_argument("--cache-store", required=True)
-    p.add_argument("--seed-cache")
-    p.add_argument("--profile-store", required=True, help="versioned profile store folder")
+    for name, text in (("build-profiles", "daily tag profiles, upserted per user and day"),
+                       ("build-person-profiles", "daily tag profiles of persons, whose device ids are linked by the log")):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("log")
+        p.add_argument("stop_words")
+        p.add_argument("day")
+        _add_format(p, "stop-word list")
+        p.add_argument("--app-names", required=True, help="versioned app-name store folder")
+        p.add_argument("--responses", required=True)
+        p.add_argument("--cache-store", required=True)
+        p.add_argument("--seed-cache")
+        p.add_argument("--profile-store", required=True, help="versioned profile store folder")
 
     p = sub.add_parser("stream-location-report", help="running funnel over arriving log files")
     p.add_argument("log_dir")
@@ -132,6 +141,9 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.program == "ingest":
         ingest.run_ingest(spark, args.src, args.dst, args.format)
+    elif args.program == "load-lines":
+        ingest.run_load_lines(spark, read_numbered_lines(spark, args.lines, "parquet"),
+                              ingest.daily_log_store(args.store), args.quarantine)
     elif args.program == "validate-lines":
         ingest.run_validate_lines(spark, args.lines, args.quarantine, args.format).groupBy("accepted").count().show()
     elif args.program == "location-counts":
@@ -141,6 +153,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.program == "dimension-reports":
         for name, report in reports.run_dimension_reports(spark, args.log).items():
             report.write.mode("errorifexists").parquet(f"{args.out}/{name}")
+            if args.jdbc_url:
+                append_jdbc(report, args.jdbc_url, reports.DIMENSION_TABLES[report.columns[0]], _credentials(args))
     elif args.program == "media-report":
         reports.run_media_report(spark, args.dictionary, args.log, args.jdbc_url, args.table,
                                  args.key, _credentials(args), args.format)
@@ -151,12 +165,15 @@ def main(argv: list[str] | None = None) -> int:
         areas.run_refresh_areas(spark, read_ad_log(spark, args.log),
                                 _current_cache(spark, store, args.seed_cache),
                                 spark.read.parquet(args.responses), store)
-    elif args.program == "build-profiles":
+    elif args.program in ("build-profiles", "build-person-profiles"):
         store = areas.area_cache_store(args.cache_store)
-        profiles.run_build_profiles(
-            spark, read_ad_log(spark, args.log), _stop_words(spark, args.stop_words, args.format), args.day,
-            _app_names(spark, args.app_names), _current_cache(spark, store, args.seed_cache),
-            spark.read.parquet(args.responses), store, profiles.profile_store(args.profile_store))
+        build, profile_store = {
+            "build-profiles": (profiles.run_build_profiles, profiles.profile_store),
+            "build-person-profiles": (people.run_build_person_profiles, people.person_profile_store),
+        }[args.program]
+        build(spark, read_ad_log(spark, args.log), _stop_words(spark, args.stop_words, args.format), args.day,
+              _app_names(spark, args.app_names), _current_cache(spark, store, args.seed_cache),
+              spark.read.parquet(args.responses), store, profile_store(args.profile_store))
     elif args.program == "stream-location-report":
         running.run_stream_location_report(spark, args.log_dir, args.checkpoint, args.output,
                                            args.max_files).awaitTermination()

@@ -5,6 +5,8 @@ import pytest
 from adlens.__main__ import main
 from adlens.plans.areas import area_cache_store
 from adlens.plans.dictionary import app_name_store
+from adlens.plans.ingest import daily_log_store
+from adlens.plans.people import person_profile_store
 from adlens.plans.profiles import profile_store
 
 
@@ -15,8 +17,11 @@ def test_ingest_then_report_programs(spark, data_dir, scratch):
     assert len(log.columns) == 85 and log.count() > 0
     assert main(["location-counts", f"{scratch}/log", f"{scratch}/counts"]) == 0
     assert spark.read.json(f"{scratch}/counts").count() > 0
-    assert main(["dimension-reports", f"{scratch}/log", f"{scratch}/dims"]) == 0
-    assert spark.read.parquet(f"{scratch}/dims/os").count() > 0
+    assert main(["dimension-reports", f"{scratch}/log", f"{scratch}/dims", "--jdbc-url",
+                 "jdbc:derby:memory:adlens_dims;create=true"]) == 0
+    assert spark.read.jdbc("jdbc:derby:memory:adlens_dims", "clientct").count() == spark.read.parquet(f"{scratch}/dims/os").count() > 0
+    assert main(["load-lines", f"{folder}/ad_log_lines.parquet", f"{scratch}/rejected", "--store", f"{scratch}/daily"]) == 0
+    assert 0 < daily_log_store(f"{scratch}/daily").read(spark).count() <= log.count()
     assert main(["location-report", f"{scratch}/log", "--jdbc-url",
                  "jdbc:derby:memory:adlens_programs;create=true"]) == 0
     database = "jdbc:derby:memory:adlens_media;create=true"
@@ -44,6 +49,8 @@ def test_profile_programs_publish_refresh_and_build(spark, data_dir, scratch):
     assert main(args) == 0
     assert sorted(map(tuple, profile_store(store).read(spark).collect())) == first
     assert {r[1] for r in first} == {"20260501"}
+    assert main(["build-person-profiles", *args[1:-3], f"{scratch}/persons", "--format", "parquet"]) == 0
+    assert 0 < person_profile_store(f"{scratch}/persons").read(spark).count() <= len(first)
 
 
 def test_stream_program_resumes_and_compacts(spark, data_dir, scratch):
