@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import os
+import pkgutil
 import sys
 
 from adlens.plans import areas, dictionary, ingest, people, profiles, reports
@@ -103,6 +104,16 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--cache-store", required=True, help="versioned area-cache folder")
     p.add_argument("--seed-cache", help="initial cache when the store is still empty")
 
+    p = sub.add_parser("geocode-backlog", help="ask a geocoder about unresolved cells within its quota")
+    p.add_argument("log")
+    p.add_argument("--quota", type=int, default=300, help="cells that this run may ask about")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--responses", help="stored geocoder answers")
+    source.add_argument("--geocoder", metavar="MODULE:FUNCTION", type=pkgutil.resolve_name,
+                        help="live service: a function from a pandas frame of geohash, lon, lat to response texts")
+    p.add_argument("--cache-store", required=True, help="versioned area-cache folder")
+    p.add_argument("--seed-cache", help="initial cache when the store is still empty")
+
     for name, text in (("build-profiles", "daily tag profiles, upserted per user and day"),
                        ("build-person-profiles", "daily tag profiles of persons, whose device ids are linked by the log")):
         p = sub.add_parser(name, help=text)
@@ -165,6 +176,12 @@ def main(argv: list[str] | None = None) -> int:
         areas.run_refresh_areas(spark, read_ad_log(spark, args.log),
                                 _current_cache(spark, store, args.seed_cache),
                                 spark.read.parquet(args.responses), store)
+    elif args.program == "geocode-backlog":
+        store = areas.area_cache_store(args.cache_store)
+        areas.run_geocode_backlog(
+            spark, read_ad_log(spark, args.log), _current_cache(spark, store, args.seed_cache),
+            spark.read.parquet(args.responses) if args.responses else None, store, args.quota, args.geocoder,
+        ).groupBy("outcome").count().show()
     elif args.program in ("build-profiles", "build-person-profiles"):
         store = areas.area_cache_store(args.cache_store)
         build, profile_store = {

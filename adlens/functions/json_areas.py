@@ -29,6 +29,17 @@ def parsed_answer(response: Column) -> Column:
     return F.when(in_object.isNotNull(), F.try_parse_json(F.concat(F.lit("["), response, F.lit("]"))))
 
 
+def _status_is_good(answer: Column) -> Column:
+    status = F.try_variant_get(answer, "$[0].status", "string")
+    return (F.try_variant_get(answer, "$[1]", "variant").isNull() & status.isNotNull()
+            & ~status.rlike(r"\A\s*[+-]?0+\s*\z"))
+
+
+def is_answered(response: Column) -> Column:
+    """Whether the service answered, even if it names no area; never NULL."""
+    return F.coalesce(_status_is_good(parsed_answer(response)), F.lit(False))
+
+
 def areas_from_response(response: Column, missing_name: str = "null") -> Column:
     """Comma-joined area names of one answer; never NULL."""
     answer = parsed_answer(response)
@@ -38,10 +49,8 @@ def areas_from_response(response: Column, missing_name: str = "null") -> Column:
 
     levels = "$[0].regeocode", "$[0].regeocode.addressComponent"
     areas = f"{levels[1]}.businessAreas"
-    status = part("$[0].status", "string")
     usable = (
-        part("$[1]").isNull() & status.isNotNull() & ~status.rlike(r"\A\s*[+-]?0+\s*\z")
-        & _kind_is(part(levels[0]), "OBJECT") & _kind_is(part(levels[1]), "OBJECT")
+        _status_is_good(answer) & _kind_is(part(levels[0]), "OBJECT") & _kind_is(part(levels[1]), "OBJECT")
         & _kind_is(part(areas), "ARRAY")
     )
     objects = F.filter(part(areas, "array<variant>"), lambda item: _kind_is(item, "OBJECT"))

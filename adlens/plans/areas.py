@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import geo
+from adlens.operators import backlog, geo
 from adlens.plans import sql_text
 from adlens.plans.common import materialize, output_folder, tables
 from adlens.schema import AREA_CACHE_DDL
@@ -33,6 +33,18 @@ def run_refresh_areas(spark: SparkSession, log: DataFrame, cache: DataFrame,
     return store.read(spark)
 
 
+def run_geocode_backlog(spark: SparkSession, log: DataFrame, cache: DataFrame, responses: DataFrame | None,
+                        store: VersionedTable, quota: int = 300, resolver=None) -> DataFrame:
+    """Asks about at most ``quota`` unresolved cells of ``log`` and stores the areas of those
+    answered, empty ones included, in a new version of the cache; failed calls store nothing
+    and are left for a later run. Returns one row per unresolved cell with its outcome.
+    """
+    cells = backlog.backlog(geo.event_cells(log, keep=[]), cache)
+    report = materialize(backlog.ask_within_quota(cells, quota, responses, resolver), "backlog")
+    store.commit(geo.merge_areas(cache, geo.extract_areas(report.where("outcome = 'answered'"))))
+    return report.drop("response")
+
+
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_ad_log(spark, tables(folder).path(AD_LOG))
 
@@ -78,6 +90,11 @@ def refresh_area_cache(spark: SparkSession, folder: str) -> DataFrame:
                              _responses(spark, folder), store)
 
 
+def geocode_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    store = area_cache_store(output_folder(spark, "area_cache"))
+    return run_geocode_backlog(spark, _log(spark, folder), _cache(spark, folder), _responses(spark, folder), store)
+
+
 # ---- expected results as SQL over the same tables --------------------------------
 
 EVENT_CELLS_SQL = f"""
@@ -118,3 +135,16 @@ REFRESH_AREA_CACHE_SQL = f"""
 WITH {sql_text.event_cells_cte()}, {sql_text.refreshed_cache_cte()}
 SELECT geohash, areas FROM refreshed
 """
+GEOCODE_BACKLOG_SQL = f"""
+WITH {sql_text.event_cells_cte()}, pending AS (
+  SELECT c.geohash, min({{'lon': lon_v, 'lat': lat_v}}) AS p, count(*) AS events,
+         bool_or(a.geohash IS NOT NULL) AS known
+  FROM cells c LEFT JOIN area_cache a ON c.geohash = a.geohash
+  WHERE coalesce(a.areas, '') = '' GROUP BY c.geohash
+), placed AS (
+  SELECT *, row_number() OVER (ORDER BY known, events DESC, geohash) AS position FROM pending
+)
+SELECT p.geohash, p.p.lon AS lon, p.p.lat AS lat, p.events, p.position,
+       CASE WHEN p.position > 300 THEN 'waiting' WHEN {sql_text.ANSWERED} THEN 'answered' ELSE 'failed' END AS outcome
+FROM placed p LEFT JOIN geo_responses r ON p.geohash = r.geohash
+"""

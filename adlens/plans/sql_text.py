@@ -125,6 +125,11 @@ def event_cells_cte(source: str = "ad_log") -> str:
 )"""
 
 
+# Whether a stored ``response`` is an answer of the service, with or without areas.
+ANSWERED = ("coalesce(json_valid(response) AND json_extract_string(response, '$.status') IS NOT NULL "
+            "AND NOT regexp_full_match(json_extract_string(response, '$.status'), '\\s*[+-]?0+\\s*'), false)")
+
+
 def extracted_areas(source: str = "geo_responses") -> str:
     """``(geohash, areas)`` of stored answers."""
     base = "'$.regeocode.addressComponent.businessAreas'"
