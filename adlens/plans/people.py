@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import attribution, people, tags
+from adlens.operators import attribution, clicks, erasure, people, segments, tags
 from adlens.plans import sql_text
 from adlens.plans.areas import area_cache_store, run_refresh_areas
 from adlens.plans.common import materialize, output_folder, tables
-from adlens.plans.profiles import DEFAULT_DAY
-from adlens.schema import PERSON_PROFILES_DDL
-from adlens.sources.tables import AD_LOG, APP_NAMES, AREA_CACHE, GEO_RESPONSES, STOP_WORDS
+from adlens.plans.profiles import DEFAULT_DAY, profile_store
+from adlens.schema import PERSON_PROFILES_DDL, USER_ID_PRIORITY
+from adlens.sources.tables import (
+    AD_LOG,
+    AD_LOG_LINES,
+    APP_NAMES,
+    AREA_CACHE,
+    GEO_RESPONSES,
+    PROFILE_STORE,
+    STOP_WORDS,
+)
 from adlens.sources.versioned import VersionedTable
+from adlens.sources.writers import write_ad_log
 
 DEFAULT_ADVERTISER = 1000
+# Stands in for real erasure requests: everyone with a profile of this day.
+DEFAULT_ERASED_DAY = "20260424"
 
 
 def person_profile_store(root: str) -> VersionedTable:
@@ -38,6 +49,47 @@ def run_build_person_profiles(
     return store.read(spark, [day])
 
 
+def run_erase_people(spark: SparkSession, requests: DataFrame, log: DataFrame, lines: DataFrame,
+                     profiles: DataFrame, out: str) -> DataFrame:
+    """Writes copies of the typed log, the raw lines ``(line_no, value)`` and the profiles without
+    the people behind ``requests`` (``user_id``) to ``log``, ``lines`` and ``profiles`` under
+    ``out``, the last as a profile store. Returns what was left out for each request.
+
+    The inputs still hold these people. Once readers use the copies, delete the inputs with all
+    their older versions. Run on the copies, the same requests find nothing.
+    """
+    who = materialize(people.link_devices(log), "people")
+    covered = materialize(erasure.covered_ids(requests, who), "covered_ids")
+    found = materialize(erasure.lines_of(lines, covered), "covered_lines")
+    write_ad_log(erasure.log_without(log, covered), f"{out}/log")
+    erasure.lines_without(lines, found).write.mode("errorifexists").parquet(f"{out}/lines")
+    profile_store(f"{out}/profiles").commit(erasure.profiles_without(profiles, covered))
+    return materialize(erasure.erasure_report(requests, who, log, found, profiles, covered), "erased")
+
+
+def run_segment_people(spark: SparkSession, weights: DataFrame, k: int, out: str) -> DataFrame:
+    """Divides the people of ``weights`` (``person_id, tag, weight``) into ``k`` segments, and writes
+    the size and the most typical tags of each to ``out``."""
+    persons, sums = segments.segment_people(weights, k)
+    segments.describe_segments(persons, sums).write.mode("errorifexists").parquet(out)
+    return persons
+
+
+def run_predict_clicks(spark: SparkSession, log: DataFrame, model_path: str) -> DataFrame:
+    """Learns from all days but the latest which ads are clicked, and scores the latest day's.
+
+    The model is saved to ``model_path``; ``PipelineModel.load`` reads it back for
+    :func:`adlens.operators.clicks.score_clicks`. Ads without a request day are learned from.
+    """
+    ads = materialize(clicks.shown_ads(log), "shown_ads")
+    latest = F.lit(clicks.latest_day(ads))
+    model = clicks.learn_clicks(ads.where(~F.col("day").eqNullSafe(latest)))
+    if model is None:
+        return ads.select("sessionid", "clicked", F.lit(0.0).alias("score")).limit(0)
+    model.save(model_path)
+    return clicks.score_clicks(ads.where(F.col("day") == latest), model)
+
+
 # ---- jobs over a table folder --------------------------------------------------------
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,6 +139,27 @@ def lookalike_people(spark: SparkSession, folder: str, advertiser: int = DEFAULT
     return people.lookalikes(_person_tag_weights(spark, folder, who), seeds)
 
 
+def erase_people(spark: SparkSession, folder: str, requests: list[str] | None = None) -> DataFrame:
+    """How many rows of the log, the raw lines and the profiles were left out of the new copies
+    for each request; by default, everyone with a profile of :data:`DEFAULT_ERASED_DAY` asks."""
+    stored = _read(spark, folder, PROFILE_STORE)
+    asked = (stored.where(F.col("day") == DEFAULT_ERASED_DAY).select("user_id") if requests is None
+             else spark.createDataFrame([(r,) for r in requests], "user_id string"))
+    return run_erase_people(spark, asked, _read(spark, folder, AD_LOG), _read(spark, folder, AD_LOG_LINES), stored,
+                            output_folder(spark, "without_erased"))
+
+
+def person_segments(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Everyone's segment, and how close they are to its mean."""
+    weights = _person_tag_weights(spark, folder, _people(spark, folder))
+    return run_segment_people(spark, weights, k, output_folder(spark, "segment_descriptions"))
+
+
+def click_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest day's impressions and clicks with the estimated chance of a click."""
+    return run_predict_clicks(spark, _read(spark, folder, AD_LOG), output_folder(spark, "click_model"))
+
+
 # ---- expected results as SQL over the same tables --------------------------------
 
 # Follows links from every id. This is for small tables only: it lists all pairs of a person.
@@ -139,3 +212,25 @@ SELECT c.sessionid, c.advertisersid, r.impression, CAST(r.seconds AS BIGINT) AS
 FROM ads c LEFT JOIN ranked r ON r.event = c.event AND r.place = 1
 WHERE c.requestmode = 3
 """
+ERASE_PEOPLE_SQL = f"""
+WITH RECURSIVE {PEOPLE_CTE}, requests AS (
+  SELECT DISTINCT user_id FROM profile_store WHERE day = '{DEFAULT_ERASED_DAY}'
+), covered AS (
+  SELECT r.user_id, coalesce(q.device_id, r.user_id) AS device_id
+  FROM requests r LEFT JOIN people p ON p.device_id = r.user_id LEFT JOIN people q ON q.person_id = p.person_id
+), bare AS (
+  SELECT DISTINCT user_id, substr(device_id, strpos(device_id, ': ') + 2) AS id FROM covered
+  WHERE split_part(device_id, ': ', 1) IN ({", ".join(sql_text.q(p) for _, p in USER_ID_PRIORITY)})
+), fields AS (
+  SELECT line_no, unnest(string_split(value, ',')) AS id FROM ad_log_lines
+), log_rows AS (
+  SELECT user_id, count(DISTINCT event) AS n FROM covered JOIN carried USING (device_id) GROUP BY user_id
+), lines AS (
+  SELECT user_id, count(DISTINCT line_no) AS n FROM bare JOIN fields USING (id)
+  WHERE {sql_text.not_blank("id")} GROUP BY user_id
+), profiles AS (
+  SELECT c.user_id, count(*) AS n FROM covered c JOIN profile_store s ON s.user_id = c.device_id GROUP BY c.user_id
+)
+SELECT r.user_id, coalesce(g.n, 0) AS log_rows, coalesce(l.n, 0) AS lines, coalesce(p.n, 0) AS profiles
+FROM requests r LEFT JOIN log_rows g USING (user_id) LEFT JOIN lines l USING (user_id) LEFT JOIN profiles p USING (user_id)
+"""
