@@ -19,6 +19,8 @@ many unconnected classes share, such as a piece of boilerplate, is treated like
 only classes that cannot do without it are compared there. That join itself tests whether
 the cells hold odd or even numbers of shingles: each difference between two sets changes one
 cell, so of a crowd of texts that are alike but not similar enough, few pairs leave the join.
+Such texts share many subsets. Each class carries its first few, and a pair that has one of them
+in common leaves the join only at the first of these.
 
 Defined results: a null or empty text has no shingles and links to nothing; rows that repeat
 an id are judged by their own text; a null id takes no part and has no component; other
@@ -49,6 +51,10 @@ COMMON = 0.002
 CELLS = 512
 # Unconnected classes in a bucket from which on it is crowded.
 CROWD = 8
+# Entries kept with each class to see where a pair meets first.
+LEAST = 8
+# An entry with its kind moved to the low byte, so that the order does not depend on the kind.
+BY_HASH = "shiftleft(entry, 8) | shiftrightunsigned(entry, 56)"
 # Sets sent to every task when they are picked out of the documents; more are joined by shuffle.
 MOST_SENT = 1_000_000
 
@@ -303,13 +309,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
              .where("n > spare").select("class", "kind"))
     compared = open_members.where("not crowded").unionByName(
         open_members.where("crowded").join(needy, ["class", "kind"], "left_semi"), allowMissingColumns=True)
-    compared = stored(compared.join(classes.select("class", "odd"), "class"), "shingle-open")
-    a = compared.select("entry", F.col("class").alias("a"), "n", F.col("component").alias("x"), F.col("odd").alias("p"))
+    compared = stored(compared.withColumn("entry", F.expr(BY_HASH)), "shingle-open")
+    least = compared.groupBy("class").agg(F.slice(F.sort_array(F.collect_set("entry")), 1, LEAST).alias("least"))
+    compared = stored(compared.join(classes.select("class", "odd"), "class").join(least, "class"), "shingle-open")
+    a = compared.select("entry", F.col("class").alias("a"), "n", F.col("component").alias("x"), F.col("odd").alias("p"),
+                        F.col("least").alias("u"))
     b = compared.select("entry", F.col("class").alias("b"), F.col("n").alias("m"), F.col("component").alias("y"),
-                        F.col("odd").alias("q"))
+                        F.col("odd").alias("q"), F.col("least").alias("v"))
     changed = " + ".join(f"bit_count(p[{i}] ^ q[{i}])" for i in range(CELLS // 64))
     rest = (a.join(b, "entry")
-            .where(f"x < y and {fits} and {100 + percent}L * ({changed}) <= {100 - percent}L * (n + m)")
+            .where(f"x < y and {fits} and {100 + percent}L * ({changed}) <= {100 - percent}L * (n + m) "
+                   "and coalesce(array_min(array_intersect(u, v)) = entry, true)")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(first_pairs, ["a", "b"], "left_anti"))
     rest = stored(_possible(rest, classes, percent), "shingle-possible")
