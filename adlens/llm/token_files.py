@@ -26,11 +26,15 @@ from tokenizers import Tokenizer
 
 from adlens.llm.common import blocks, lists_of
 
+# A digit or mark that follows a letter is encoded apart from it anyway. Cut there, words with
+# different marks are one word to learn. (The lower case of İ ends in a mark that is no letter.)
+LETTER_AND_MARK = r"([A-Za-zÀ-ÖØ-öø-įı-ɏ])([!-@\[-`{-~])"
+
 
 class Encoder:
     """Encodes texts word by word with a vocabulary that drops white space and marks word ends.
 
-    Words are looked up in a table, which starts anew when full. Only words that it lacks go
+    Words are looked up in a table, which keeps only the words at hand when full. Only words that it lacks go
     through the tokenizer: those of letters only in one text, which the word ends cut up again.
     """
 
@@ -40,11 +44,18 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._clear()
-
-    def _clear(self) -> None:
         self.places, self.ids, self.starts = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _ids_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places of the table, in a row, and where each word starts."""
+        starts = np.concatenate([[0], np.cumsum(np.diff(self.starts)[places])])
+        return self.ids[np.repeat(self.starts[places] - starts[:-1], np.diff(starts)) + np.arange(starts[-1])], starts
+
+    def _keep(self, words: list[str]) -> None:
+        """Drops all other words from the table."""
+        self.ids, self.starts = self._ids_of(np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)))
+        self.places = dict(zip(words, range(len(words))))
+
     def _learn(self, words: list[str]) -> None:
         """Adds words to the table."""
         plain = [w for w in words if w.isalpha()]
@@ -62,20 +73,20 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and their numbers."""
         spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        # A mark that follows a letter is encoded by itself anyway.
-        spaced = pc.replace_substring_regex(spaced, "([A-Za-zÀ-ÖØ-öø-ɏ])([.,;:!?])", r"\1 \2")
+        spaced = pc.replace_substring_regex(spaced, LETTER_AND_MARK, r"\1 \2")
+        # The vocabulary is in lower case. Some accents only join a small letter, so their texts wait for the tokenizer.
+        if not pc.any(pc.match_substring_regex(spaced, r"[A-Z]\pM")).as_py():
+            spaced = pc.ascii_lower(spaced)
         lists = pc.split_pattern(spaced, " ")
         found = lists.flatten().dictionary_encode()
         distinct = found.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.places]
         if len(self.places) + len(new) > self.most:
-            self._clear()
-            new = distinct
+            self._keep([w for w in distinct if w in self.places])
         self._learn(new)
         place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[found.indices.to_numpy()]
-        sizes, ends = np.diff(self.starts)[place], lists.value_lengths().to_numpy().cumsum()
-        after = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.starts[place] - after[:-1], sizes) + np.arange(after[-1])]
+        ids, after = self._ids_of(place)
+        ends = lists.value_lengths().to_numpy().cumsum()
         return np.insert(ids, after[ends], end_id), np.diff(after[ends], prepend=0) + 1
 
 
@@ -95,7 +106,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        for batch in blocks(batches, text_column, 2 << 20):
+        for batch in blocks(batches, text_column, 3 << 20):
             ids, sizes = _encoder(description.value).encode(batch.column(text_column), end_id)
             starts = start + np.cumsum(sizes) - sizes
             start += int(sizes.sum())

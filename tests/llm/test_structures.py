@@ -41,6 +41,34 @@ def test_token_files_match_the_tokenizer(spark, scratch, vocabulary):
     assert "orc" in " ".join(os.listdir(f"{scratch}/ids"))
 
 
+def test_words_with_different_marks_are_learned_once(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        description = file.read()
+    encoder, tokenizer = token_files.Encoder(description), Tokenizer.from_str(description)
+    marks = [chr(c) for c in range(33, 127) if not chr(c).isalpha()]
+    texts = [" ".join(word + mark + tail for mark in marks for tail in ("", "s", "'ll", mark))
+             for word in ("house", "été", "Aİ", "don't", "i̇")]
+    ids, sizes = encoder.encode(pa.array(texts), 1)
+    assert ids.tolist() == [i for t in texts for i in [*tokenizer.encode(t, add_special_tokens=False).ids, 1]]
+    assert sum(sizes) == len(ids)
+    assert [word for word in encoder.places if word.startswith("house")] == ["house"]
+    accents = ["H\u0331 h\u0331 J\u030c E\u0301 HOUSE House", "HOUSE"]
+    assert encoder.encode(pa.array(accents), 1)[0].tolist() == [
+        i for t in accents for i in [*tokenizer.encode(t, add_special_tokens=False).ids, 1]]
+
+
+def test_a_full_table_keeps_the_words_at_hand(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        description = file.read()
+    encoder, tokenizer, learned = token_files.Encoder(description, most=5), Tokenizer.from_str(description), []
+    learn = encoder._learn
+    encoder._learn = lambda words: (learned.extend(words), learn(words))
+    for text in ("one two three four", "two unbelievable three houses", "houses two", "one"):
+        ids, _ = encoder.encode(pa.array([text]), 1)
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert learned == ["one", "two", "three", "four", "unbelievable", "houses", "one"]
+
+
 def test_token_files_of_an_empty_table(spark, scratch, vocabulary):
     with open(vocabulary, encoding="utf-8") as file:
         token_files.write_token_files(spark.createDataFrame([], DOCS), file.read(), f"{scratch}/ids")
