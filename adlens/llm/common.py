@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.session import run_folder
+from adlens.sources.working import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,9 +24,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps start from the files, so a lost executor costs no recomputation and
     steps that use the rows twice compute them once.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialize(df, name)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str,

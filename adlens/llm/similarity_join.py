@@ -55,6 +55,8 @@ CROWD = 8
 LEAST = 8
 # An entry with its kind moved to the low byte, so that the order does not depend on the kind.
 BY_HASH = "shiftleft(entry, 8) | shiftrightunsigned(entry, 56)"
+# Pairs whose cells a task compares at once.
+PAIRS_AT_ONCE = 1_000
 # Sets sent to every task when they are picked out of the documents; more are joined by shuffle.
 MOST_SENT = 1_000_000
 
@@ -82,7 +84,9 @@ def allocation(low: int, high: int, percent: int, sets: int) -> tuple[int, int]:
 
     The cost is the number of index entries of a set and the number of unrelated sets that
     it meets by chance: those whose subset is, like its own, made of common shingles only.
-    COMMON is the share of such shingles that is assumed; it affects the cost alone.
+    COMMON is the share of such shingles that is assumed; it affects the cost alone. A set meets
+    no more than CROWD others at a subset, since it does without crowded ones. So the index of
+    a set stops growing with the number of sets.
     """
     need, size = most_differences(2 * high, percent) + 1, (low + high) / 2
     if need == 1:
@@ -97,7 +101,8 @@ def allocation(low: int, high: int, percent: int, sets: int) -> tuple[int, int]:
                 break
             segments += max(1, wanted // 50)
         load = size / segments
-        cost = segments + deletion * load + segments * COMMON * sets * math.exp(-2 * (1 - COMMON) * load)
+        common = math.exp(-(1 - COMMON) * load)
+        cost = segments + deletion * load + segments * common * min(CROWD, COMMON * sets * common)
         if best is None or cost < best[0]:
             best = cost, segments - deletion, deletion
     return best[1], best[2]
@@ -165,7 +170,7 @@ def _digests(docs: DataFrame, width: int) -> DataFrame:
     many shingles, 255 at most, fall into each cell, ``odd`` has a bit for each cell with an odd number."""
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", 1 << 20):
             sets = [shingle_set(t, hashes, width) for t in bytes_of(batch, "text")]
             odd = [odd_cells(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -194,7 +199,7 @@ def odd_cells(shingles: np.ndarray) -> np.ndarray:
 def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs whose cells do not show that the sets differ too much."""
     def test(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, PAIRS_AT_ONCE) for b in batches for k in range(0, b.num_rows, PAIRS_AT_ONCE)):
             cells = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
                      for c in ("cells_a", "cells_b")]
             sizes = batch.column("n").to_numpy() + batch.column("m").to_numpy()

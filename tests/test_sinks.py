@@ -1,11 +1,14 @@
 """Round trips of the report sinks."""
 
 import json
+import time
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from adlens.plans import reports
+from adlens.sources.working import materialize
 from adlens.sources.writers import append_jdbc, copy_staged_rows, stage_rows
 
 
@@ -55,3 +58,19 @@ def test_rows_of_a_task_that_ran_twice_are_added_once(spark):
     assert spark.read.jdbc(url, "retried_load").count() == 40
     copy_staged_rows(spark, rows.columns, url, "retried_load", "retried")
     assert sorted(map(tuple, spark.read.jdbc(url, "retried").collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_working_tables_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(str(folder)).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    counts = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(100):  # Spark deletes them in the background
+        if shuffle_files() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert counts.agg(F.sum("count")).first()[0] == 1000
