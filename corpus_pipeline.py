@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from adlens.llm import byte_pairs, decontamination, secrets, similarity_join, toxicity
 from adlens.llm.common import read_table, stored
 from adlens.llm.queries import vocabulary
+from adlens.sources.working import BATCH_BYTES, session_setting
+
+# Enough texts for a Python worker to work on; more at once only take memory.
+TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of a folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
+    with session_setting(spark, BATCH_BYTES, str(TEXT_BYTES_AT_ONCE)):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
