Search fewer device ids for links and count erased events once (erase_people)

Symptom: erase_people read the log three times and the table of people four times, and searched every linked device id for chains, although most ids always appear with the same partner.
Evidence: On 0.07 GB it read 5,209,740 rows and shuffled 288 MB; most of both went into the search for chains. Counting a person's events took a scan of the log of its own.
Fix: An id goes to its least partner in one aggregation, and only partners tied together by an id seen with several of them are searched. Events are counted while ids are linked, and the requests' owners are looked up once and stored.
Effect: at 1 GB of input CPU 1018 -> 890 s, shuffle 2.97 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.38 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 152 -> 153 MB; at 6 GB of input CPU 3956 -> 2975 s, shuffle 34.73 -> 27.91 GB, spill 0.00 -> 0.00 GB, read 20.15 -> 14.24 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 947 -> 745 s, shuffle 2.97 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.38 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 152 -> 153 MB.

@@ -17,33 +17,33 @@ from adlens.operators.joins import lookup
 from adlens.schema import USER_ID_PRIORITY, USER_ID_SEPARATOR
 
 
-def _owners(requests: DataFrame, people: DataFrame) -> DataFrame:
-    """``(user_id, owner)`` of each distinct request: its person, or the id itself if unknown."""
-    known = people.select(F.col("device_id").alias("user_id"), "person_id")
-    return (requests.select("user_id").where("user_id IS NOT NULL").distinct().join(known, "user_id", "left")
-            .select("user_id", F.coalesce("person_id", "user_id").alias("owner")))
+def owners_of(requests: DataFrame, people: DataFrame) -> DataFrame:
+    """``(user_id, owner, known)`` of each distinct request: its person, or the id itself if the log
+    does not know it."""
+    persons = people.select(F.col("device_id").alias("user_id"), "person_id")
+    return (requests.select("user_id").where("user_id IS NOT NULL").distinct().join(persons, "user_id", "left")
+            .select("user_id", F.coalesce("person_id", "user_id").alias("owner"), F.expr("person_id IS NOT NULL").alias("known")))
 
 
-def covered_ids(requests: DataFrame, people: DataFrame) -> DataFrame:
-    """``(owner, device_id, bare)``: the ids that the requests ``(user_id)`` cover.
+def covered_ids(owners: DataFrame, people: DataFrame) -> DataFrame:
+    """``(owner, device_id, events, bare)``: the ids that the requests of :func:`owners_of` cover.
 
-    ``bare`` is the id without its prefix, as raw lines hold it; NULL if the text is no device id.
+    ``people`` comes with its ``events``, which add up to those of a person. ``bare`` is the id
+    without its prefix, as raw lines hold it; NULL if the text is no device id.
     """
-    owners = _owners(requests, people)
-    linked = people.join(owners.select(F.col("owner").alias("person_id")).distinct(), "person_id", "left_semi")
-    unknown = owners.join(people, F.col("user_id") == F.col("device_id"), "left_anti")
-    ids = linked.select(F.col("person_id").alias("owner"), "device_id").unionByName(
-        unknown.select("owner", F.col("user_id").alias("device_id")))
+    persons = owners.where("known").select(F.col("owner").alias("person_id")).distinct()
+    linked = lookup(people, persons, "person_id", how="left_semi")
+    ids = linked.select(F.col("person_id").alias("owner"), "device_id", "events").unionByName(
+        owners.where("NOT known").select("owner", F.col("user_id").alias("device_id"), F.lit(0).cast("long").alias("events")))
     prefixes = "|".join(prefix for _, prefix in USER_ID_PRIORITY)
     bare = ids.withColumn("bare", F.expr(f"regexp_extract(device_id, r'(?s)\\A(?:{prefixes}){USER_ID_SEPARATOR}(.*)\\z', 1)"))
     return bare.withColumn("bare", F.expr(f"CASE WHEN {not_blank_sql('bare')} THEN bare END"))
 
 
-def log_rows_of(log: DataFrame, covered: DataFrame) -> DataFrame:
-    """``(owner, log_rows)``. All ids of an event belong to one person, so its first id tells whose it is."""
-    ids = log.select(user_id_column().alias("device_id")).where("device_id IS NOT NULL")
-    return (lookup(ids, covered.select("device_id", "owner"), "device_id", how="inner")
-            .groupBy("owner").agg(F.count("*").alias("log_rows")))
+def log_rows_of(covered: DataFrame) -> DataFrame:
+    """``(owner, log_rows)``. All ids of an event belong to one person, so the events counted at
+    its ids are all of its rows."""
+    return covered.groupBy("owner").agg(F.sum("events").alias("log_rows"))
 
 
 def lines_of(lines: DataFrame, covered: DataFrame) -> DataFrame:
@@ -64,12 +64,11 @@ def profiles_of(profiles: DataFrame, covered: DataFrame) -> DataFrame:
             .groupBy("owner").agg(F.count("*").alias("profiles")))
 
 
-def erasure_report(requests: DataFrame, people: DataFrame, log: DataFrame, found_lines: DataFrame,
-                   profiles: DataFrame, covered: DataFrame) -> DataFrame:
+def erasure_report(owners: DataFrame, found_lines: DataFrame, profiles: DataFrame, covered: DataFrame) -> DataFrame:
     """``(user_id, log_rows, lines, profiles)``: what is stored about each request's person.
     ``found_lines`` comes from :func:`lines_of`. Two requests by one person show equal numbers."""
-    report = _owners(requests, people)
-    for counts in (log_rows_of(log, covered),
+    report = owners.select("user_id", "owner")
+    for counts in (log_rows_of(covered),
                    found_lines.groupBy("owner").agg(F.count("*").alias("lines")), profiles_of(profiles, covered)):
         report = report.join(counts, "owner", "left")
     return report.select("user_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("log_rows", "lines", "profiles")])

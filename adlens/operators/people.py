@@ -22,19 +22,24 @@ IMPRESSION = MEASURE_CONDITIONS["showNumber"]
 CLICK = MEASURE_CONDITIONS["clickNumber"]
 
 
-def link_devices(log: DataFrame) -> DataFrame:
+def link_devices(log: DataFrame, count_events: bool = False) -> DataFrame:
     """``(device_id, person_id)`` for every id in the log; a person is named after the least of
     its ids in code-point order.
 
     An event links its ids to the least of them. Equal links are dropped before the shuffle, so
-    a device costs one row for each id it was seen with, however many events it has.
+    a device costs one row for each id it was seen with, however many events it has. With
+    ``count_events``, a column ``events`` counts each event once, at its least id.
     """
     ids = log.select(F.expr(device_ids_sql()).alias("ids"))
-    links = materialize(ids.select(F.array_min("ids").alias("b"), F.explode("ids").alias("a")).distinct(), "id_links")
-    linked = connected_components(links)
-    alone = F.coalesce("component", "device_id").alias("person_id")
-    return (links.select(F.col("a").alias("device_id")).distinct()
-            .join(linked.withColumnRenamed("node", "device_id"), "device_id", "left").select("device_id", alone))
+    links = ids.select(F.array_min("ids").alias("b"), F.explode("ids").alias("a"))
+    counts = [F.sum(F.when(F.col("a") == F.col("b"), F.col("events")).otherwise(0)).alias("events")] if count_events else []
+    links = materialize(links.groupBy("a", "b").agg(F.count("*").alias("events")) if counts else links.distinct(), "id_links")
+    nearest = materialize(links.groupBy("a").agg(F.min("b").alias("least"), *counts), "nearest_ids")
+    # Only an id seen with several least ids ties these together, so the graph holds no others.
+    ties = links.join(nearest.select("a", "least"), "a").where("b <> least").select(F.col("least").alias("a"), "b")
+    linked = connected_components(ties).withColumnRenamed("node", "least")
+    return (nearest.join(linked, "least", "left").withColumn("person_id", F.coalesce("component", "least"))
+            .select(F.col("a").alias("device_id"), "person_id", *nearest.columns[2:]))
 
 
 def with_person(events: DataFrame, people: DataFrame) -> DataFrame:

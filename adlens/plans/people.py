@@ -58,13 +58,14 @@ def run_erase_people(spark: SparkSession, requests: DataFrame, log: DataFrame, l
     The inputs still hold these people. Once readers use the copies, delete the inputs with all
     their older versions. Run on the copies, the same requests find nothing.
     """
-    who = materialize(people.link_devices(log), "people")
-    covered = materialize(erasure.covered_ids(requests, who), "covered_ids")
+    who = materialize(people.link_devices(log, count_events=True), "people")
+    owners = materialize(erasure.owners_of(requests, who), "owners")
+    covered = materialize(erasure.covered_ids(owners, who), "covered_ids")
     found = materialize(erasure.lines_of(lines, covered), "covered_lines")
     write_ad_log(erasure.log_without(log, covered), f"{out}/log")
     erasure.lines_without(lines, found).write.mode("errorifexists").parquet(f"{out}/lines")
     profile_store(f"{out}/profiles").commit(erasure.profiles_without(profiles, covered))
-    return materialize(erasure.erasure_report(requests, who, log, found, profiles, covered), "erased")
+    return materialize(erasure.erasure_report(owners, found, profiles, covered), "erased")
 
 
 def run_segment_people(spark: SparkSession, weights: DataFrame, k: int, out: str) -> DataFrame:

@@ -62,6 +62,31 @@ def test_ids_are_linked_through_chains(spark):
     assert people.link_devices(log.where("false")).count() == 0
 
 
+def test_only_ids_with_several_partners_are_searched_for_chains(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(people, "connected_components", lambda edges: searched.append(edges) or connected_components(edges))
+    steady = [{"imei": str(i), "mac": f"m{i}", "idfa": f"x{i}"} for i in range(5)] * 2  # always carry the same ids
+    linked = people.link_devices(make_log(spark, [*steady, {"imei": "7", "mac": "a"}, {"imei": "8", "mac": "a"}])).collect()
+    assert len(linked) == 18 and len({r.person_id for r in linked}) == 6
+    assert [tuple(r) for r in searched[0].collect()] == [("IM: 7", "IM: 8")]
+
+
+def test_people_and_their_events_match_brute_force(spark):
+    chance = random.Random(8)
+    columns = {"imei": "IM", "mac": "MC", "androidid": "AD"}
+    rows = [{c: chance.choice([None, "", " ", *map(str, range(40))]) for c in columns} for _ in range(60)] * 2
+    carried = [[f"{columns[c]}: {v}" for c, v in r.items() if v and v.strip()] for r in rows]
+    expected = least_reachable([(ids[0], i) for ids in carried for i in ids])
+    log = make_log(spark, rows)
+    counted = people.link_devices(log, count_events=True).collect()
+    assert {r.device_id: r.person_id for r in counted} == expected and len(counted) == len(expected)
+    assert sorted(map(tuple, people.link_devices(log).collect())) == sorted(expected.items())
+    events = Counter()
+    for r in counted:
+        events[r.person_id] += r.events
+    assert events == Counter(expected[ids[0]] for ids in carried if ids)
+
+
 def test_profiles_merge_the_ids_of_a_person(spark):
     who = spark.createDataFrame([("IM: 1", "IM: 1"), ("MC: a", "IM: 1"), ("MC: b", "MC: b")], "device_id string, person_id string")
     weights = spark.createDataFrame([("IM: 1", "CN7", 2), ("MC: a", "CN7", 1), ("MC: a", "ZPNorth", 1), ("MC: b", "CN7", 4)],
